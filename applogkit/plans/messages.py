@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from applogkit.config import BATCH_MS
 from applogkit.functions.timecols import use_utc_session
-from applogkit.operators import activity, logs
+from applogkit.functions.payloads import HEADER, PARSED, is_object, parse_payload
+from applogkit.operators import activity, delivery, logs, pages, routing
+from applogkit.session import new_run_dir
 from applogkit.sources.tables import read_table
 
 # First batch folded into the counter snapshot: the batch starting
@@ -91,8 +93,40 @@ def counter_snapshot_compaction(spark: SparkSession, base_dir: str) -> DataFrame
     return activity.counter_snapshot(deltas, SNAPSHOT_CUTOFF_MS // BATCH_MS)
 
 
-def route_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records per route in one pass (see ``operators.routing``)."""
-    from applogkit.operators import routing
+def error_counts_by_major_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pages.error_counts_by_major_daily(logs.decode_error_logs(records(spark, base_dir)))
 
-    return routing.route_counts(records(spark, base_dir))
+
+def top_error_signatures(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pages.top_error_signatures(logs.decode_error_logs(records(spark, base_dir)), 20)
+
+
+def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Arrival lag per local arrival hour and kind for records that carry an event time."""
+    recs = records(spark, base_dir)
+    stages = logs.startup_stages(recs)
+    startups = stages.where(F.col("valid") & F.col("reason").isNull()).select(
+        "msg_id", F.lit("startup").alias("kind"), "arrival_ms", F.col("start_time_ms").alias("event_ms"))
+    page = logs.page_rows(recs).where(F.col("create_time_ms") > 0).select(
+        "msg_id", F.lit("page").alias("kind"), "arrival_ms", F.col("create_time_ms").alias("event_ms"))
+    err = logs.error_rows(recs).where(F.col("create_time_ms").isNotNull()).select(
+        "msg_id", F.lit("error").alias("kind"), "arrival_ms", F.col("create_time_ms").alias("event_ms"))
+    return delivery.late_arrival_report(startups.unionByName(page).unionByName(err))
+
+
+def hot_user_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten users sending most records (strict JSON objects with a userId) and their share."""
+    recs = records(spark, base_dir).where(F.col("message").isNotNull())
+    parsed = parse_payload(recs.select("msg_id", "message"), HEADER[:1])
+    p = F.col(PARSED)
+    with_user = parsed.where(is_object(F.col("message"), p) & p.getField("userId").isNotNull()).select(
+        "msg_id", p.getField("userId").alias("user_id"))
+    return delivery.hot_user_share(with_user, 10)
+
+
+def route_log_kinds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest every record into typed startup, quarantine, page, error and dropped tables
+    (one folder per route under a fresh run folder), then count records per route."""
+    out_dir = new_run_dir(spark, "ingest")
+    routing.ingest(spark, records(spark, base_dir), out_dir)
+    return routing.route_counts_from(spark, out_dir)
