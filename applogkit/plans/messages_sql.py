@@ -330,3 +330,45 @@ SELECT arrival_hour, kind, count(*) AS records,
        max(lag) AS max_lag_ms
 FROM lagged GROUP BY ALL
 """
+
+STREAM_HOURLY_LAUNCHES_SQL = f"""
+WITH {_STARTUP_STAGES}
+SELECT hour, app_id, count(DISTINCT msg_id) AS launches, count(DISTINCT user_num) AS users
+FROM keyed GROUP BY ALL
+"""
+
+CITY_COUNTER_UPSERT_SQL = f"""
+WITH {_STARTUP_STAGES},
+per_key AS (
+  SELECT arrival_ms // 5000 AS batch_id, user_num, hour, app_id,
+         arg_min(city, (arrival_ms, msg_id)) AS city
+  FROM keyed GROUP BY batch_id, user_num, hour, app_id
+)
+SELECT city, count(*) AS user_count, count(DISTINCT batch_id) AS batches FROM per_key GROUP BY city
+"""
+
+_ARCHIVE = """
+archived AS (
+  SELECT DISTINCT msg_id, message AS value,
+         strftime(epoch_ms(epoch_ms(arrival_ts) + 28800000), '%Y%m') AS ym,
+         strftime(epoch_ms(epoch_ms(arrival_ts) + 28800000), '%d') AS dd,
+         strftime(epoch_ms(epoch_ms(arrival_ts) + 28800000), '%H%M') AS hm,
+         epoch_ms(arrival_ts) AS arrival_ms
+  FROM log_messages WHERE contains(message, 'appVersion')
+)"""
+
+STREAM_RAW_ARCHIVE_SQL = f"""
+WITH {_ARCHIVE}
+SELECT value, ym, dd, hm FROM archived
+"""
+
+BACKFILL_RAW_ARCHIVE_SQL = f"""
+WITH {_ARCHIVE}
+SELECT value, ym, dd, hm FROM archived WHERE arrival_ms >= 1488297600000 AND arrival_ms < 1488384000000
+"""
+
+ARCHIVE_HOUR_READBACK_SQL = f"""
+WITH {_ARCHIVE}
+SELECT hm, count(*) AS lines FROM archived WHERE ym = '201703' AND dd = '01' AND hm BETWEEN '1000' AND '1059'
+GROUP BY hm
+"""
