@@ -8,7 +8,7 @@ null, 0 or no row, as each function states.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from applogkit.config import ID_WIDTH
@@ -44,29 +44,37 @@ def explode_json_arrays(reports: DataFrame, col: str = "installed_apps", out: st
         .select("report_id", F.col("pos").cast("int").alias("pos"), out)
 
 
-def json_object_map(spark: SparkSession, text: Column) -> Column:
-    """A JSON object as a map of name to value text; the last of a repeated name wins.
+def json_object_entries(text: Column) -> Column:
+    """A JSON object's top-level (key, value) entries, one per name, the last occurrence winning.
 
-    String values keep their text; numbers, booleans, objects and arrays keep
-    their JSON text without white space.
+    Single quotes are accepted. String values keep their text; numbers, booleans,
+    objects and arrays keep their JSON text without white space. A text that is
+    not a JSON object gives null. The parsed map keeps repeated names in input
+    order, so an entry is kept only when no later entry has its name.
     """
-    if spark.conf.get("spark.sql.mapKeyDedupPolicy") != "LAST_WIN":
-        spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
-    return F.from_json(text, "map<string,string>", LENIENT_JSON)
+    entries = F.map_entries(F.from_json(text, "map<string,string>", LENIENT_JSON))
+    return F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)),
+                                                     lambda later: later.getField("key") == e.getField("key")))
 
 
-def flatten_json_objects(spark: SparkSession, reports: DataFrame, col: str = "settings") -> DataFrame:
-    """One row per top-level name of a JSON-object column: name and value text."""
-    return reports.select("report_id", F.explode(json_object_map(spark, F.col(col))).alias("name", "value"))
+def flatten_json_objects(reports: DataFrame, col: str = "settings") -> DataFrame:
+    """One row per distinct top-level name of a JSON-object column: name and value text."""
+    return reports.select("report_id", F.inline(json_object_entries(F.col(col)))).select(
+        "report_id", F.col("key").alias("name"), "value")
 
 
-def lift_json_fields(spark: SparkSession, reports: DataFrame, names: dict[str, str], col: str = "settings") -> DataFrame:
+def lift_json_fields(reports: DataFrame, names: dict[str, str], col: str = "settings") -> DataFrame:
     """Chosen top-level names of a JSON-object column as columns; missing or bad JSON gives null.
 
     ``names`` maps a JSON name (taken whole, dots included) to an output column.
     """
-    m = json_object_map(spark, F.col(col))
-    return reports.select("report_id", *[F.element_at(m, F.lit(name)).alias(out) for name, out in names.items()])
+    entries = json_object_entries(F.col(col))
+
+    def value_of(name: str) -> Column:
+        match = F.filter(entries, lambda e: e.getField("key") == F.lit(name))
+        return F.try_element_at(match, F.lit(1)).getField("value")
+
+    return reports.select("report_id", *[value_of(name).alias(out) for name, out in names.items()])
 
 
 # JSON export options: null fields are written, not omitted.

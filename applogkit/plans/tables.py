@@ -97,11 +97,11 @@ def explode_json_arrays(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def flatten_json_objects(spark: SparkSession, base_dir: str) -> DataFrame:
-    return devices.flatten_json_objects(spark, reports(spark, base_dir), "settings")
+    return devices.flatten_json_objects(reports(spark, base_dir), "settings")
 
 
 def settings_columns(spark: SparkSession, base_dir: str) -> DataFrame:
-    return devices.lift_json_fields(spark, reports(spark, base_dir), SETTINGS_COLUMNS, "settings")
+    return devices.lift_json_fields(reports(spark, base_dir), SETTINGS_COLUMNS, "settings")
 
 
 def normalize_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
