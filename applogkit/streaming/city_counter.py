@@ -27,6 +27,9 @@ from applogkit.functions.timecols import ts_to_ms
 from applogkit.operators import delivery, logs
 from applogkit.operators.activity import KEY
 
+# How long copies of one bus record may trail each other in arrival order.
+DEDUP_DELAY = "10 minutes"
+
 KEY_COLUMNS = ["batch_id", *KEY, "first_arrival_ms", "first_msg_id", "city"]
 LEDGER_COLUMNS = ["batch_id", "topic", "kafka_partition", "from_offset", "until_offset", "records"]
 QUARANTINE_COLUMNS = ["msg_id", "reason", "message"]
@@ -66,12 +69,16 @@ def start_city_counter(bus_stream: DataFrame, store_dir: str, checkpoint_dir: st
                        tz: str = DEFAULT_TZ) -> StreamingQuery:
     """Start the counter over a stream of bus records.
 
+    Copies of a record (same ``msg_id`` and arrival time) are dropped across
+    micro-batches while the arrival watermark can still see them.
+
     ``trigger`` is passed to ``DataStreamWriter.trigger``; the default is a
     5-second processing-time trigger, ``{"availableNow": True}`` drains what is
     there and stops.
     """
     trig = trigger or {"processingTime": f"{batch_ms // 1000} seconds"}
-    return (bus_stream.writeStream
+    once = bus_stream.withWatermark("arrival_ts", DEDUP_DELAY).dropDuplicatesWithinWatermark(["msg_id"])
+    return (once.writeStream
             .foreachBatch(lambda df, epoch_id: write_batch(df, epoch_id, store_dir, batch_ms, tz))
             .option("checkpointLocation", checkpoint_dir)
             .trigger(**trig)
