@@ -83,14 +83,56 @@ def text_schema(fields: tuple[PayloadField, ...]) -> StructType:
                       + [StructField(CORRUPT, StringType())])
 
 
-def parse_payload(df: DataFrame, fields: tuple[PayloadField, ...], message: str = "message") -> DataFrame:
-    """Add a struct column ``_parsed`` holding the text-typed payload fields.
+def materialize(df: DataFrame, *columns: Column) -> DataFrame:
+    """Add computed columns through a generator so each is evaluated once per row.
 
-    The struct comes out of a generator so it is computed once per row.
+    Filters on generator outputs cannot be pushed below the generator, so the
+    optimizer never copies an expensive expression (JSON parsing, regular
+    expressions) into a pushed-down predicate.
     """
-    parsed = F.from_json(F.col(message), text_schema(fields), JSON_OPTIONS)
     carried = [F.col(c) for c in df.columns]
-    return df.select(F.inline(F.array(F.struct(*carried, parsed.alias(PARSED)))))
+    return df.select(F.inline(F.array(F.struct(*carried, *columns))))
+
+
+def parse_payload(df: DataFrame, fields: tuple[PayloadField, ...], message: str = "message") -> DataFrame:
+    """Add a struct column ``_parsed`` holding the text-typed payload fields, parsed once per row."""
+    parsed = F.from_json(F.col(message), text_schema(fields), JSON_OPTIONS)
+    return materialize(df, parsed.alias(PARSED))
+
+
+def decode_payload(df: DataFrame, fields: tuple[PayloadField, ...], message: str = "message",
+                   number_default: int | None = None, extra: tuple[Column, ...] = (),
+                   keep_texts: bool = False) -> DataFrame:
+    """Parse the payload and add its typed fields plus ``object_ok`` and ``numbers_ok``.
+
+    ``object_ok``: the text is one strict JSON object. ``numbers_ok``: no present
+    number field holds text that is not a number. Typed values and flags come out
+    of a generator, each computed once; ``extra`` columns may use ``_parsed``.
+    With ``keep_texts`` the raw text of each number field stays as ``_txt_<column>``.
+    """
+    parsed = parse_payload(df, fields, message)
+    p = F.col(PARSED)
+    carried = [c for c in df.columns]
+    texts = [p.getField(f.json_name).alias("_txt_" + f.column) for f in fields if f.numeric]
+    typed = materialize(
+        parsed.select(*carried, PARSED),
+        is_object(F.col(message), p).alias("object_ok"),
+        *typed_fields(p, fields, None),
+        *texts,
+        *extra,
+    ).drop(PARSED)
+    ok = F.lit(True)
+    for f in fields:
+        if f.numeric:
+            ok = ok & (F.col("_txt_" + f.column).isNull() | F.col(f.column).isNotNull())
+    out = typed.withColumn("numbers_ok", ok)
+    if number_default is not None:
+        for f in fields:
+            if f.numeric:
+                out = out.withColumn(f.column, F.coalesce(F.col(f.column), F.lit(number_default).cast(f.numeric)))
+    if keep_texts:
+        return out
+    return out.drop(*["_txt_" + f.column for f in fields if f.numeric])
 
 
 def is_object(message: Column, parsed: Column) -> Column:

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from applogkit.config import (CURRENT_PAGE_MARKER, DEFAULT_TZ, ERROR_MARKER, NULL_CITY, PAGE_MARKER,
                               STARTUP_MARKER, USER_PREFIX_LEN, VERSION_MARKER)
-from applogkit.functions.payloads import (ERROR_FIELDS, PAGE_FIELDS, PARSED, STARTUP_FIELDS, is_object,
-                                          numbers_ok, parse_payload, typed_fields)
+from applogkit.functions.payloads import ERROR_FIELDS, PAGE_FIELDS, PARSED, STARTUP_FIELDS, decode_payload
 from applogkit.functions.text import is_blank, strict_long
 from applogkit.functions.timecols import hour_key, ts_to_ms
 
@@ -81,29 +80,33 @@ def startup_stages(records: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     ``user_num``, ``hour``, ``city_key`` (city, 'null' when missing) and
     ``reason`` ('malformed_json', 'bad_user_id', 'bad_start_time' or null).
     A row is keyed when ``valid`` and ``reason`` is null. Copies of a record are
-    not removed here.
+    not removed here. Parsing, number conversion, the blank test and the user
+    number are each evaluated once per row.
     """
     cands = records.where(startup_candidate_predicate(F.col("message"))).select("msg_id", "arrival_ms", "message")
-    parsed = parse_payload(cands, STARTUP_FIELDS)
     p = F.col(PARSED)
-    decoded = is_object(F.col("message"), p) & numbers_ok(p, STARTUP_FIELDS)
-    staged = parsed.select(
-        "msg_id", "arrival_ms", "message",
-        decoded.alias("decoded"), *typed_fields(p, STARTUP_FIELDS))
-    valid = (F.col("decoded") & ~is_blank(F.col("user_id")) & ~is_blank(F.col("app_id"))
-             & ~is_blank(F.col("app_version")))
-    user_num = F.when(F.length("user_id") > USER_PREFIX_LEN,
-                      strict_long(F.substring("user_id", USER_PREFIX_LEN + 1, 1 << 30)))
+    user_id = p.getField("userId")
+    extra = (
+        F.when(F.length(user_id) > USER_PREFIX_LEN,
+               strict_long(F.substring(user_id, USER_PREFIX_LEN + 1, 1 << 30))).alias("_user_num"),
+        (is_blank(user_id) | is_blank(p.getField("appId")) | is_blank(p.getField("appVersion"))).alias("_blank"),
+    )
+    dec = decode_payload(cands, STARTUP_FIELDS, extra=extra)
+    decoded = F.col("object_ok") & F.col("numbers_ok")
+    staged = dec.select("msg_id", "arrival_ms", "message", decoded.alias("decoded"),
+                        *[f.column for f in STARTUP_FIELDS], "_user_num", "_blank")
+    valid = F.col("decoded") & ~F.col("_blank")
     reason = (F.when(~F.col("decoded"), F.lit("malformed_json"))
               .when(~F.col("valid"), F.lit(None))
               .when(F.col("user_num").isNull(), F.lit("bad_user_id"))
               .when(F.col("start_time_ms").isNull(), F.lit("bad_start_time")))
     return (staged
             .withColumn("valid", valid)
-            .withColumn("user_num", F.when(F.col("valid"), user_num))
+            .withColumn("user_num", F.when(F.col("valid"), F.col("_user_num")))
             .withColumn("hour", F.when(F.col("valid"), hour_key("start_time_ms", tz)))
             .withColumn("city_key", F.coalesce(F.col("city"), F.lit(NULL_CITY)))
-            .withColumn("reason", reason.cast("string")))
+            .withColumn("reason", reason.cast("string"))
+            .drop("_user_num", "_blank"))
 
 
 def keyed_startups(records: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -150,19 +153,17 @@ ERROR_COLUMNS = ["msg_id", "user_id", "app_id", "app_platform", "error_major", "
 def page_rows(records: DataFrame) -> DataFrame:
     """Decoded page-visit logs with arrival_ms, copies included; numbers default to 0."""
     pages = records.where(F.col("message").isNotNull() & (kind_of(F.col("message")) == "page"))
-    parsed = parse_payload(pages.select("msg_id", "arrival_ms", "message"), PAGE_FIELDS)
-    p = F.col(PARSED)
-    ok = is_object(F.col("message"), p) & numbers_ok(p, PAGE_FIELDS)
-    return parsed.where(ok).select("msg_id", "arrival_ms", *typed_fields(p, PAGE_FIELDS, number_default=0))
+    dec = decode_payload(pages.select("msg_id", "arrival_ms", "message"), PAGE_FIELDS, number_default=0)
+    return dec.where(F.col("object_ok") & F.col("numbers_ok")).select(
+        "msg_id", "arrival_ms", *[f.column for f in PAGE_FIELDS])
 
 
 def error_rows(records: DataFrame) -> DataFrame:
     """Decoded error logs with arrival_ms, copies included; detail kept whole."""
     errors = records.where(F.col("message").isNotNull() & (kind_of(F.col("message")) == "error"))
-    parsed = parse_payload(errors.select("msg_id", "arrival_ms", "message"), ERROR_FIELDS)
-    p = F.col(PARSED)
-    ok = is_object(F.col("message"), p) & numbers_ok(p, ERROR_FIELDS)
-    return parsed.where(ok).select("msg_id", "arrival_ms", *typed_fields(p, ERROR_FIELDS))
+    dec = decode_payload(errors.select("msg_id", "arrival_ms", "message"), ERROR_FIELDS)
+    return dec.where(F.col("object_ok") & F.col("numbers_ok")).select(
+        "msg_id", "arrival_ms", *[f.column for f in ERROR_FIELDS])
 
 
 def decode_page_logs(records: DataFrame) -> DataFrame:

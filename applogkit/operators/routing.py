@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from applogkit.config import DEFAULT_TZ, NULL_CITY, USER_PREFIX_LEN
 from applogkit.functions.payloads import (ERROR_FIELDS, PAGE_FIELDS, PARSED, STARTUP_FIELDS, PayloadField,
-                                          is_object, numbers_ok, parse_payload, typed_fields)
+                                          decode_payload, materialize)
 from applogkit.functions.text import is_blank, strict_long
 from applogkit.functions.timecols import hour_key
 from applogkit.operators.logs import kind_of, startup_candidate_predicate
@@ -47,61 +47,69 @@ ROUTE_COLUMNS = {
 }
 
 
+def _numbers_ok(fields) -> F.Column:
+    ok = F.lit(True)
+    for f in fields:
+        if f.numeric:
+            ok = ok & (F.col("_txt_" + f.column).isNull() | F.col(f.column).isNotNull())
+    return ok
+
+
 def route_records(records: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Every record with its route and the typed columns of that route (copies kept)."""
+    """Every record with its route and the typed columns of the routes (copies kept).
+
+    The payload is decoded once with the union of the three schemas; page
+    numbers are typed as the page table wants them when the page table is read.
+    """
     msg = F.col("message")
     base = records.select("msg_id", "arrival_ms", "message",
                           F.when(msg.isNotNull(), kind_of(msg)).alias("kind"),
                           F.coalesce(startup_candidate_predicate(msg), F.lit(False)).alias("candidate"))
-    parsed = parse_payload(base, ALL_FIELDS)
     p = F.col(PARSED)
-    obj = is_object(msg, p)
-    s_cols = typed_fields(p, STARTUP_FIELDS)
-    pg_cols = typed_fields(p, PAGE_FIELDS, number_default=0)
-    e_cols = typed_fields(p, ERROR_FIELDS)
-    staged = parsed.select(
-        "msg_id", "arrival_ms", "message", "kind", "candidate",
-        (obj & numbers_ok(p, STARTUP_FIELDS)).alias("s_ok"),
-        (obj & numbers_ok(p, PAGE_FIELDS)).alias("p_ok"),
-        (obj & numbers_ok(p, ERROR_FIELDS)).alias("e_ok"),
-        *s_cols,
-        *[c.alias("p_" + n) for c, n in zip(pg_cols, [f.column for f in PAGE_FIELDS])],
-        *[c.alias("e_" + n) for c, n in zip(e_cols, [f.column for f in ERROR_FIELDS])],
+    user_id = p.getField("userId")
+    extra = (
+        F.when(F.length(user_id) > USER_PREFIX_LEN,
+               strict_long(F.substring(user_id, USER_PREFIX_LEN + 1, 1 << 30))).alias("user_num"),
+        (is_blank(user_id) | is_blank(p.getField("appId")) | is_blank(p.getField("appVersion"))).alias("_blank"),
     )
-    blank = is_blank(F.col("user_id")) | is_blank(F.col("app_id")) | is_blank(F.col("app_version"))
-    user_num = F.when(F.length("user_id") > USER_PREFIX_LEN,
-                      strict_long(F.substring("user_id", USER_PREFIX_LEN + 1, 1 << 30)))
-    staged = staged.withColumn("user_num", user_num)
-    reason = (F.when(~F.col("s_ok"), F.lit("malformed_json"))
+    dec = decode_payload(base, ALL_FIELDS, extra=extra, keep_texts=True)
+    s_ok = F.col("object_ok") & _numbers_ok(STARTUP_FIELDS)
+    p_ok = F.col("object_ok") & _numbers_ok(PAGE_FIELDS)
+    e_ok = F.col("object_ok") & _numbers_ok(ERROR_FIELDS)
+    reason = (F.when(~s_ok, F.lit("malformed_json"))
               .when(F.col("user_num").isNull(), F.lit("bad_user_id"))
               .when(F.col("start_time_ms").isNull(), F.lit("bad_start_time")))
+    cand = F.col("candidate")
     route = (F.when(F.col("kind").isNull(), F.lit("dropped"))
-             .when(F.col("candidate") & F.col("s_ok") & blank, F.lit("dropped"))
-             .when(F.col("candidate") & reason.isNull(), F.lit("startup"))
-             .when(F.col("candidate"), F.lit("quarantine"))
-             .when((F.col("kind") == "page") & F.col("p_ok"), F.lit("page"))
-             .when((F.col("kind") == "error") & F.col("e_ok"), F.lit("error"))
+             .when(cand & s_ok & F.col("_blank"), F.lit("dropped"))
+             .when(cand & reason.isNull(), F.lit("startup"))
+             .when(cand, F.lit("quarantine"))
+             .when((F.col("kind") == "page") & p_ok, F.lit("page"))
+             .when((F.col("kind") == "error") & e_ok, F.lit("error"))
              .otherwise(F.lit("dropped")))
-    keep_message = F.col("route").isin("quarantine", "dropped")
-    return staged.select(
-        "msg_id", route.alias("route"), reason.alias("reason"),
-        *[F.col(f.column) for f in STARTUP_FIELDS], "user_num",
-        *[F.col("p_" + f.column) for f in PAGE_FIELDS],
-        *[F.col("e_" + f.column) for f in ERROR_FIELDS],
-        "message",
-    ).withColumn("hour", F.when(F.col("route") == "startup", hour_key("start_time_ms", tz))) \
-     .withColumn("city", F.when(F.col("route") == "startup", F.coalesce("city", F.lit(NULL_CITY))).otherwise(F.col("city"))) \
-     .withColumn("message", F.when(keep_message, F.col("message"))) \
-     .withColumn("reason", F.when(F.col("route") == "quarantine", F.col("reason")))
+    routed = materialize(dec.drop(PARSED), route.alias("route"), reason.alias("_reason"))
+
+    def is_route(name: str) -> F.Column:
+        return F.col("route") == name
+
+    return routed.select(
+        "msg_id", "route",
+        F.when(is_route("quarantine"), F.col("_reason")).alias("reason"),
+        *[F.col(f.column) for f in ALL_FIELDS if f.column not in ("city", "user_num")],
+        F.when(is_route("startup"), F.coalesce("city", F.lit(NULL_CITY))).otherwise(F.col("city")).alias("city"),
+        F.when(is_route("startup"), F.col("user_num")).alias("user_num"),
+        F.when(is_route("startup"), hour_key("start_time_ms", tz)).alias("hour"),
+        F.when(F.col("route").isin("quarantine", "dropped"), F.col("message")).alias("message"),
+    )
 
 
 def route_table(routed: DataFrame, route: str) -> DataFrame:
     """The typed table of one route out of routed rows."""
     rows = routed.where(F.col("route") == route)
     if route == "page":
-        rows = rows.select("msg_id", *[F.col("p_" + f.column).alias(f.column) for f in PAGE_FIELDS])
-    elif route == "error":
-        rows = rows.select("msg_id", *[F.col("e_" + f.column).alias(f.column) for f in ERROR_FIELDS])
+        rows = rows.select("msg_id", *[
+            F.coalesce(F.col(f.column).cast(f.numeric), F.lit(0).cast(f.numeric)).alias(f.column) if f.numeric
+            else F.col(f.column) for f in PAGE_FIELDS])
     return rows.select(*ROUTE_COLUMNS[route])
 
 
