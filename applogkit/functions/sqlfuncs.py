@@ -64,12 +64,18 @@ def register_period_functions(spark: SparkSession, tz: str = DEFAULT_TZ) -> None
 
 
 def weekly_app_report_sql(view: str, month_ms: int) -> str:
-    """Launches and users per Sunday week and app over the local month holding ``month_ms``."""
+    """Launches and users per Sunday week and app over the local month holding ``month_ms``.
+
+    ``view`` may hold a launch twice (identical rows); the month filter comes
+    first so it reaches the scan, and DISTINCT then keeps one row per launch.
+    """
     return f"""
         SELECT week_begin(start_time_ms) AS week_begin_ms, app_id,
                count(*) AS launches, count(DISTINCT user_id) AS users
-        FROM {view}
-        WHERE start_time_ms >= month_begin({month_ms}L)
-          AND start_time_ms < month_begin({month_ms}L, 1)
+        FROM (
+          SELECT DISTINCT log_id, start_time_ms, app_id, user_id FROM {view}
+          WHERE start_time_ms >= month_begin({month_ms}L)
+            AND start_time_ms < month_begin({month_ms}L, 1)
+        ) AS month_launches
         GROUP BY week_begin(start_time_ms), app_id
     """

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from applogkit.functions import sqlfuncs
 from applogkit.functions.timecols import use_utc_session
 from applogkit.operators import devices, engagement, periods, timeline
-from applogkit.sources.tables import TABLE_COLUMNS, read_distinct
+from applogkit.sources.tables import TABLE_COLUMNS, read_distinct, read_table
 
 # Reference time of the span report: 2018-03-01 00:00 local (UTC+8).
 SPANS_AS_OF_MS = 1519833600000
@@ -57,7 +57,8 @@ def assign_next_periods(spark: SparkSession, base_dir: str) -> DataFrame:
 def sql_period_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly launches per app for one local month, written in SQL with the period functions."""
     sqlfuncs.register_period_functions(spark)
-    launches(spark, base_dir, ["start_time_ms", "app_id", "user_id"]).createOrReplaceTempView("launch_history")
+    use_utc_session(spark)
+    read_table(spark, base_dir, "startup_history").createOrReplaceTempView("launch_history")
     return spark.sql(sqlfuncs.weekly_app_report_sql("launch_history", REPORT_MONTH_MS))
 
 

@@ -141,3 +141,44 @@ def test_counter_store_rewrite_replaces_and_compaction_keeps_totals(spark, scrat
     after = {r.city: (r.snapshot_count, r.later_count, r.user_count, r.last_batch_id)
              for r in counter_store.totals(spark, store).collect()}
     assert after == {"A": (2, 0, 2, 2), "B": (0, 4, 4, 2)}
+
+
+class FileCounterClient:
+    """A stand-in for a key-value store client, made up for the test: appends calls to a file."""
+
+    def __init__(self, folder):
+        import uuid
+
+        self.path = os.path.join(folder, f"calls-{uuid.uuid4().hex}.jsonl")
+        self.fh = open(self.path, "a")
+
+    def increment(self, row_key, amount, batch_id):
+        import json
+
+        self.fh.write(json.dumps([row_key, amount, batch_id]) + "\n")
+
+    def close(self):
+        self.fh.close()
+
+
+def test_kv_sink_pushes_one_call_per_city_and_batch(spark, scratch):
+    import json
+
+    from applogkit.operators import logs
+    from applogkit.sources import kv_sink
+
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])  # ship the stand-in client to the workers
+    calls_dir = f"{scratch}/calls"
+    os.makedirs(calls_dir)
+    bus = spark.createDataFrame(bus_rows(LANDINGS[0] + LANDINGS[1]), BUS_SCHEMA)
+    keyed = logs.keyed_startups(logs.log_records(bus))
+    for _ in range(2):  # the second push replays the batch
+        kv_sink.push_city_increments(keyed, 7, lambda: FileCounterClient(calls_dir))
+    calls = [json.loads(line) for f in os.listdir(calls_dir) for line in open(os.path.join(calls_dir, f))]
+    applied = {(row, batch): amount for row, amount, batch in calls}  # a conditional store applies a batch once
+    assert applied == {("A", 7): 2, ("Alpha", 7): 1}  # user1's key is credited to its first city only
+    assert len(calls) == 4
