@@ -14,7 +14,7 @@ from applogkit.functions.timecols import use_utc_session
 from applogkit.functions.payloads import HEADER, PARSED, is_object, parse_payload
 from applogkit.operators import activity, delivery, logs, pages, routing
 from applogkit.session import new_run_dir
-from applogkit.sources.tables import read_table
+from applogkit.sources.tables import read_table, spread
 
 # First batch folded into the counter snapshot: the batch starting
 # 2017-03-06 00:00 local (UTC+8).
@@ -24,7 +24,7 @@ SNAPSHOT_CUTOFF_MS = 1488729600000
 def records(spark: SparkSession, base_dir: str) -> DataFrame:
     """The records frame (msg_id, arrival_ms, message) of the bus-message table."""
     use_utc_session(spark)
-    return logs.log_records(read_table(spark, base_dir, "log_messages"))
+    return logs.log_records(spread(read_table(spark, base_dir, "log_messages")))
 
 
 def filter_known_logs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -31,6 +31,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it has fewer input splits than slots.
+
+    A table stored as a few large Parquet row groups reads in a few tasks; the
+    per-row work after it (JSON parsing) would then run on a few cores. A
+    round-robin exchange fixes that; filters and column pruning still move below
+    it to the scan. A large table already has more splits than slots and is left
+    as it is.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_distinct(spark: SparkSession, base_dir: str, name: str, key: str, columns: list[str]) -> DataFrame:
     """One row per ``key`` of a table whose rows equal in ``key`` are copies.
 
