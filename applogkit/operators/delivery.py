@@ -103,7 +103,7 @@ def stream_resume(spark: SparkSession, messages: DataFrame, commits: DataFrame,
     recs = messages.select("msg_id", *PARTITION, "kafka_offset")
     joined = join_small(recs, positions, PARTITION, "left")
     pending = joined.where(F.col("resume_offset").isNull() | (F.col("kafka_offset") >= F.col("resume_offset")))
-    return pending.select("msg_id", *PARTITION, "kafka_offset").dropDuplicates(["msg_id"])
+    return pending.select("msg_id", *PARTITION, "kafka_offset").distinct()
 
 
 def offset_ledger(messages: DataFrame, batch_ms: int = BATCH_MS) -> DataFrame:
@@ -143,7 +143,7 @@ def archive_folders(arrival_ms: F.Column, tz: str = DEFAULT_TZ) -> list[F.Column
 
 def archive_partitions(messages: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Archive folder of every record from its local arrival minute; one row per msg_id."""
-    return messages.select("msg_id", *archive_folders(T.ts_to_ms("arrival_ts"), tz)).dropDuplicates(["msg_id"])
+    return messages.select("msg_id", *archive_folders(T.ts_to_ms("arrival_ts"), tz)).distinct()
 
 
 def late_arrival_report(events: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -151,7 +151,7 @@ def late_arrival_report(events: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
 
     Input: (msg_id, kind, arrival_ms, event_ms), copies allowed.
     """
-    once = events.dropDuplicates(["msg_id"])
+    once = events.distinct()
     lag = F.col("arrival_ms") - F.col("event_ms")
     return once.groupBy(T.hour_key(F.col("arrival_ms"), tz).alias("arrival_hour"), "kind").agg(
         F.count(F.lit(1)).alias("records"),

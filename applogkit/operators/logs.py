@@ -2,9 +2,9 @@
 
 Input of every job here is a *records* frame: one row per bus delivery with
 ``msg_id``, ``arrival_ms`` (epoch ms of arrival) and ``message``. A record
-delivered twice appears twice with the same ``msg_id``; jobs that return one row
-per record drop the copies after parsing, on compact rows, so the raw payloads
-are never shuffled.
+delivered twice appears twice with the same ``msg_id`` and identical content;
+jobs that return one row per record drop the copies with ``distinct`` on their
+output columns (a hash aggregation combined map-side), after parsing.
 
 The substring gates are part of the semantics: a marker may sit anywhere in
 the text, values included, and nothing is parsed before the gate.
@@ -53,20 +53,20 @@ def kind_of(message: Column) -> Column:
 def filter_known_logs(records: DataFrame) -> DataFrame:
     """Messages that look like one of the three kinds; one row per msg_id."""
     return (records.where(known_kind_predicate(F.col("message")))
-            .select("msg_id", "message").dropDuplicates(["msg_id"]))
+            .select("msg_id", "message").distinct())
 
 
 def filter_startup_candidates(records: DataFrame) -> DataFrame:
     """Messages holding both startup markers; one row per msg_id."""
     return (records.where(startup_candidate_predicate(F.col("message")))
-            .select("msg_id", "message").dropDuplicates(["msg_id"]))
+            .select("msg_id", "message").distinct())
 
 
 def classify_logs(records: DataFrame) -> DataFrame:
     """kind of every non-null message; one row per msg_id."""
     return (records.where(F.col("message").isNotNull())
             .select("msg_id", kind_of(F.col("message")).alias("kind"))
-            .dropDuplicates(["msg_id"]))
+            .distinct())
 
 
 # --- startup pipeline --------------------------------------------------------
@@ -120,26 +120,26 @@ def keyed_startups(records: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
 def decode_startup_logs(records: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Typed startup table of the candidates that decode; one row per msg_id."""
     stages = startup_stages(records, tz)
-    return stages.where("decoded").select(*STARTUP_COLUMNS).dropDuplicates(["msg_id"])
+    return stages.where("decoded").select(*STARTUP_COLUMNS).distinct()
 
 
 def filter_valid_startups(records: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Decoded startups whose user, app and version are present and not blank."""
     stages = startup_stages(records, tz)
-    return stages.where("valid").select(*STARTUP_COLUMNS).dropDuplicates(["msg_id"])
+    return stages.where("valid").select(*STARTUP_COLUMNS).distinct()
 
 
 def activity_keys(records: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """One activity key per keyed startup: msg_id, user_num, hour, app_id, city."""
     return (keyed_startups(records, tz).select("msg_id", "user_num", "hour", "app_id", "city")
-            .dropDuplicates(["msg_id"]))
+            .distinct())
 
 
 def quarantine_bad_logs(records: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Candidates that cannot be decoded or keyed, with the first failing reason."""
     stages = startup_stages(records, tz)
     return (stages.where(F.col("reason").isNotNull()).select("msg_id", "reason", "message")
-            .dropDuplicates(["msg_id"]))
+            .distinct())
 
 
 # --- page and error logs ----------------------------------------------------
@@ -168,9 +168,9 @@ def error_rows(records: DataFrame) -> DataFrame:
 
 def decode_page_logs(records: DataFrame) -> DataFrame:
     """Typed page-visit table; one row per msg_id."""
-    return page_rows(records).select(*PAGE_COLUMNS).dropDuplicates(["msg_id"])
+    return page_rows(records).select(*PAGE_COLUMNS).distinct()
 
 
 def decode_error_logs(records: DataFrame) -> DataFrame:
     """Typed error table; one row per msg_id."""
-    return error_rows(records).select(*ERROR_COLUMNS).dropDuplicates(["msg_id"])
+    return error_rows(records).select(*ERROR_COLUMNS).distinct()

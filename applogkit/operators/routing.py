@@ -119,7 +119,7 @@ def ingest(spark: SparkSession, records: DataFrame, out_dir: str, tz: str = DEFA
     Copies of a record are removed on the routed rows, which carry the raw
     message only for quarantined and dropped records.
     """
-    routed = route_records(records, tz).dropDuplicates(["msg_id"])
+    routed = route_records(records, tz).distinct()
     routed.write.mode("overwrite").partitionBy("route").parquet(out_dir)
     return out_dir
 
@@ -140,5 +140,5 @@ def route_counts_from(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def route_counts(records: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Records per route computed without writing (one row per route present)."""
-    routed = route_records(records, tz).select("msg_id", "route").dropDuplicates(["msg_id"])
+    routed = route_records(records, tz).select("msg_id", "route").distinct()
     return routed.groupBy("route").agg(F.count(F.lit(1)).alias("records"))

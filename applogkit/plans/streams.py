@@ -119,14 +119,14 @@ def stream_raw_archive(spark: SparkSession, base_dir: str) -> DataFrame:
 def _batch_archive(spark: SparkSession, base_dir: str, archive_dir: str) -> None:
     use_utc_session(spark)
     bus = read_table(spark, base_dir, "log_messages").select("msg_id", "arrival_ts", "message")
-    archive.write_archive(archive.archive_lines(bus.dropDuplicates(["msg_id"])), archive_dir)
+    archive.write_archive(archive.archive_lines(bus.distinct()), archive_dir)
 
 
 def backfill_day(spark: SparkSession, base_dir: str, archive_dir: str, from_ms: int, to_ms: int) -> None:
     """Rebuild the archive folders of arrivals in [from_ms, to_ms), replacing only those folders."""
     bus = read_table(spark, base_dir, "log_messages").select("msg_id", "arrival_ts", "message")
     ms = F.unix_millis("arrival_ts")
-    day = bus.where((ms >= F.lit(from_ms)) & (ms < F.lit(to_ms))).dropDuplicates(["msg_id"])
+    day = bus.where((ms >= F.lit(from_ms)) & (ms < F.lit(to_ms))).distinct()
     archive.write_archive(archive.archive_lines(day), archive_dir, replace_folders=True)
 
 

@@ -49,8 +49,10 @@ def spread(df: DataFrame) -> DataFrame:
 def read_distinct(spark: SparkSession, base_dir: str, name: str, key: str, columns: list[str]) -> DataFrame:
     """One row per ``key`` of a table whose rows equal in ``key`` are copies.
 
-    Only ``columns`` are read and shuffled; the copies are removed with a
-    map-side partial aggregation before the shuffle.
+    Only ``columns`` are read and shuffled. Since copies are equal in every
+    column, ``distinct`` over the projection keeps one row per key; it plans as a
+    hash aggregation combined map-side, and filters on its columns move below it
+    to the scan.
     """
     cols = columns if key in columns else [key] + columns
-    return read_table(spark, base_dir, name).select(*cols).dropDuplicates([key])
+    return read_table(spark, base_dir, name).select(*cols).distinct()

@@ -49,7 +49,7 @@ def batch_outputs(bus: DataFrame, batch_ms: int = BATCH_MS, tz: str = DEFAULT_TZ
         F.col("_first.city").alias("city"))
     ledger = delivery.offset_ledger(bus, batch_ms).select(F.lit("ledger").alias("kind"), *LEDGER_COLUMNS)
     quarantine = stages.where(F.col("reason").isNotNull()).select(
-        F.lit("quarantine").alias("kind"), *QUARANTINE_COLUMNS).dropDuplicates(["msg_id"])
+        F.lit("quarantine").alias("kind"), *QUARANTINE_COLUMNS).distinct()
     return keys.unionByName(ledger, allowMissingColumns=True).unionByName(quarantine, allowMissingColumns=True)
 
 
@@ -120,4 +120,4 @@ def offset_ledger(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def quarantined(spark: SparkSession, store_dir: str) -> DataFrame:
     """Quarantined startup candidates, one row per record."""
-    return read_store(spark, store_dir, "quarantine").select(*QUARANTINE_COLUMNS).dropDuplicates(["msg_id"])
+    return read_store(spark, store_dir, "quarantine").select(*QUARANTINE_COLUMNS).distinct()
