@@ -8,7 +8,6 @@ without it gets a fresh private folder, which is what tests use.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,16 +50,16 @@ def shared_root(spark: SparkSession) -> str:
     cluster an unset setting is an error: a machine-local folder would be lost
     with its executor.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running durable jobs")
-    root = tempfile.mkdtemp(prefix="applogkit-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+        if not _is_local(spark):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running durable jobs")
+        root = tempfile.mkdtemp(prefix="applogkit-")
+        spark.conf.set(CHECKPOINT_CONF, root)
+    root = root.rstrip("/")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{root}/rdd")
     return root
 
 

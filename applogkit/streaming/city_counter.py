@@ -9,7 +9,7 @@ single commit, partitioned by kind:
 * ``ledger`` - consumed offsets per arrival window and bus partition;
 * ``quarantine`` - candidates that cannot be decoded or keyed, with a reason.
 
-The output folder is named by the micro-batch id and overwritten when a batch
+The output folder (``epochs/epoch=<id>``) is named by the micro-batch id and overwritten when a batch
 is replayed after a failure, so a retry never counts twice; a failed write
 raises and stops the query, so nothing is silently lost. The counters are the
 per-window keys folded by city: a key adds 1 to its city once per arrival
@@ -26,6 +26,7 @@ from applogkit.config import BATCH_MS, DEFAULT_TZ
 from applogkit.functions.timecols import ts_to_ms
 from applogkit.operators import delivery, logs
 from applogkit.operators.activity import KEY
+from applogkit.sources import counter_store
 
 # How long copies of one bus record may trail each other in arrival order.
 DEDUP_DELAY = "10 minutes"
@@ -55,11 +56,11 @@ def batch_outputs(bus: DataFrame, batch_ms: int = BATCH_MS, tz: str = DEFAULT_TZ
 
 def write_batch(bus: DataFrame, epoch_id: int, store_dir: str, batch_ms: int = BATCH_MS,
                 tz: str = DEFAULT_TZ) -> None:
-    """Write one micro-batch's outputs under ``store_dir/epoch=<id>``, replacing an earlier attempt."""
+    """Write one micro-batch's outputs under ``store_dir/epochs/epoch=<id>``, replacing an earlier attempt."""
     bus.persist()
     try:
         out = batch_outputs(bus, batch_ms, tz)
-        out.write.mode("overwrite").partitionBy("kind").parquet(f"{store_dir}/epoch={epoch_id}")
+        out.write.mode("overwrite").partitionBy("kind").parquet(f"{store_dir}/epochs/epoch={epoch_id}")
     finally:
         bus.unpersist()
 
@@ -93,21 +94,57 @@ _STORE_SCHEMA = ("epoch BIGINT, kind STRING, batch_id BIGINT, user_num BIGINT, h
 
 def read_store(spark: SparkSession, store_dir: str, kind: str) -> DataFrame:
     """Rows of one kind from the counter store (partition pruning on ``kind``)."""
-    rows = spark.read.schema(_STORE_SCHEMA).parquet(store_dir)
+    rows = spark.read.schema(_STORE_SCHEMA).parquet(f"{store_dir}/epochs")
     return rows.where(F.col("kind") == kind)
 
 
-def window_deltas(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Per (arrival window, city): keys the window credits to the city."""
+def _folded_dir(store_dir: str) -> str:
+    return f"{store_dir}/folded"
+
+
+def folded_cutoff(spark: SparkSession, store_dir: str) -> int | None:
+    """Last arrival window already folded into the snapshot, or None."""
+    return counter_store.latest_snapshot_cutoff(spark, _folded_dir(store_dir))
+
+
+def window_deltas(spark: SparkSession, store_dir: str, after_batch: int | None = None,
+                  before_batch: int | None = None) -> DataFrame:
+    """Per (arrival window, city): keys the window credits to the city, from the key rows."""
     keys = read_store(spark, store_dir, "key")
+    if after_batch is not None:
+        keys = keys.where(F.col("batch_id") > F.lit(after_batch))
+    if before_batch is not None:
+        keys = keys.where(F.col("batch_id") < F.lit(before_batch))
     per_key = keys.groupBy("batch_id", *KEY).agg(
         F.min(F.struct("first_arrival_ms", "first_msg_id", "city")).getField("city").alias("city"))
     return per_key.groupBy("batch_id", "city").agg(F.count(F.lit(1)).alias("delta"))
 
 
+def fold_closed_windows(spark: SparkSession, store_dir: str, before_batch: int) -> None:
+    """Fold the key rows of every window before ``before_batch`` into a per-city snapshot.
+
+    Call it for windows no record can still arrive in (older than the arrival
+    watermark). The windows' deltas and then the snapshot are committed before
+    any reader relies on them; readers then take the snapshot plus key rows of
+    later windows, and the folded epochs can be retired by retention.
+    """
+    previous = folded_cutoff(spark, store_dir)
+    deltas = window_deltas(spark, store_dir, after_batch=previous, before_batch=before_batch)
+    counter_store.write_deltas(deltas, _folded_dir(store_dir))
+    counter_store.compact(spark, _folded_dir(store_dir), before_batch - 1)
+
+
 def city_counters(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Current counter of every city with a count above 0."""
-    return window_deltas(spark, store_dir).groupBy("city").agg(F.sum("delta").cast("bigint").alias("user_count"))
+    """Current counter of every city with a count above 0: folded snapshot plus later windows."""
+    cutoff = folded_cutoff(spark, store_dir)
+    live = window_deltas(spark, store_dir, after_batch=cutoff).groupBy("city").agg(
+        F.sum("delta").cast("bigint").alias("user_count"))
+    if cutoff is None:
+        return live
+    snap = counter_store.totals(spark, _folded_dir(store_dir)).select(
+        "city", F.col("snapshot_count").alias("user_count"))
+    both = snap.unionByName(live).groupBy("city").agg(F.sum("user_count").cast("bigint").alias("user_count"))
+    return both.where(F.col("user_count") > 0)
 
 
 def offset_ledger(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -74,6 +74,19 @@ def test_city_counter_across_restart_equals_batch_replay(spark, scratch):
     assert [(r.from_offset, r.until_offset, r.records) for r in ledger] == [(1, 4, 3), (4, 7, 3), (7, 10, 3)]
 
 
+def test_folding_closed_windows_keeps_counters(spark, scratch):
+    landing, store, cp = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/cp"
+    for i in range(5):
+        land(spark, landing, i)
+    run(city_counter.start_city_counter(bus_file_stream(spark, landing, 1), store, cp, DRAIN))
+    before = {r.city: r.user_count for r in city_counter.city_counters(spark, store).collect()}
+    first_window = (T0 // W)
+    city_counter.fold_closed_windows(spark, store, first_window + 1)
+    assert city_counter.folded_cutoff(spark, store) == first_window
+    city_counter.fold_closed_windows(spark, store, first_window + 2)
+    assert {r.city: r.user_count for r in city_counter.city_counters(spark, store).collect()} == before
+
+
 def test_replayed_batch_counts_once(spark, scratch):
     df = spark.createDataFrame(bus_rows(LANDINGS[0]), BUS_SCHEMA)
     store = f"{scratch}/store"
