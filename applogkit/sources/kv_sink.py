@@ -17,6 +17,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from applogkit.functions.timecols import ts_to_ms
+from applogkit.operators import logs
 from applogkit.operators.activity import batch_city_deltas
 
 
@@ -47,3 +49,21 @@ def push_city_increments(keyed: DataFrame, batch_id: int, make_client: Callable[
     """
     deltas = batch_city_deltas(keyed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
     deltas.foreachPartition(lambda rows: _push_partition(rows, make_client))
+
+
+def start_kv_counter(bus_stream: DataFrame, make_client: Callable[[], CounterClient], checkpoint_dir: str,
+                     trigger: dict | None = None):
+    """Stream the live counter into a key-value store: each micro-batch is one counter batch.
+
+    Per micro-batch the keyed startups are reduced to one increment per city and
+    pushed with the micro-batch id, so a replayed micro-batch is skipped by a
+    client that applies each batch id once.
+    """
+    def push(df: DataFrame, epoch_id: int) -> None:
+        recs = df.select("msg_id", ts_to_ms("arrival_ts").alias("arrival_ms"), "message")
+        push_city_increments(logs.keyed_startups(recs), epoch_id, make_client)
+
+    return (bus_stream.writeStream.foreachBatch(push)
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(**(trigger or {"processingTime": "5 seconds"}))
+            .start())

@@ -195,3 +195,23 @@ def test_kv_sink_pushes_one_call_per_city_and_batch(spark, scratch):
     applied = {(row, batch): amount for row, amount, batch in calls}  # a conditional store applies a batch once
     assert applied == {("A", 7): 2, ("Alpha", 7): 1}  # user1's key is credited to its first city only
     assert len(calls) == 4
+
+
+def test_kv_counter_stream_pushes_each_micro_batch(spark, scratch):
+    import json
+    import sys
+
+    from pyspark import cloudpickle
+
+    from applogkit.sources import kv_sink
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    landing, calls_dir = f"{scratch}/landing", f"{scratch}/calls"
+    os.makedirs(calls_dir)
+    land(spark, landing, 0)
+    land(spark, landing, 1)
+    run(kv_sink.start_kv_counter(bus_file_stream(spark, landing, 1), lambda: FileCounterClient(calls_dir),
+                                 f"{scratch}/cp", DRAIN))
+    calls = sorted(tuple(json.loads(line)) for f in os.listdir(calls_dir) for line in open(os.path.join(calls_dir, f)))
+    # micro-batch 0: user1 and user2 in A; micro-batch 1: the copy of record 3 again, user1 in C, user3
+    assert calls == [("A", 1, 1), ("A", 2, 0), ("Alpha", 1, 1), ("C", 1, 1)]
