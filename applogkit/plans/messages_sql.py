@@ -372,3 +372,11 @@ WITH {_ARCHIVE}
 SELECT hm, count(*) AS lines FROM archived WHERE ym = '201703' AND dd = '01' AND hm BETWEEN '1000' AND '1059'
 GROUP BY hm
 """
+
+SOURCE_LOG_STREAM_SQL = """
+SELECT msg_id, topic, kafka_partition, kafka_offset, epoch_ms(arrival_ts) AS arrival_ms, message FROM log_messages
+"""
+
+SINK_RAW_ARCHIVE_SQL = STREAM_RAW_ARCHIVE_SQL
+
+SINK_CITY_COUNTERS_SQL = STREAM_CITY_USERS_SQL

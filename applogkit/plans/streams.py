@@ -146,3 +146,33 @@ def archive_hour_readback(spark: SparkSession, base_dir: str) -> DataFrame:
     hour = archive.read_archive(spark, f"{run}/archive", ym=READBACK_YM, dd=READBACK_DD,
                                 hm_from=READBACK_HM_FROM, hm_to=READBACK_HM_TO)
     return hour.groupBy("hm").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def source_log_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Read the bus table through the stream source (explicit schema) and land what it delivered.
+
+    The landed records are read back, one row per delivery (arrival as epoch
+    ms), so the source can be compared with the table it replays.
+    """
+    run = new_run_dir(spark, "log-stream")
+    query = (_bus(spark, base_dir).writeStream.format("parquet")
+             .option("path", f"{run}/landed").option("checkpointLocation", f"{run}/checkpoint")
+             .trigger(availableNow=True).start())
+    _drain(query)
+    landed = spark.read.parquet(f"{run}/landed")
+    return landed.select("msg_id", "topic", "kafka_partition", "kafka_offset",
+                         F.unix_millis("arrival_ts").alias("arrival_ms"), "message")
+
+
+def sink_raw_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the raw startup-kind archive in batch (CRLF lines in minute folders) and read it back."""
+    run = new_run_dir(spark, "raw-archive-batch")
+    _batch_archive(spark, base_dir, f"{run}/archive")
+    return archive.read_archive(spark, f"{run}/archive")
+
+
+def sink_city_counters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store every batch's per-city increments in the counter store and read the city totals back."""
+    store = new_run_dir(spark, "counter-store")
+    counter_store.write_deltas(_batch_deltas(spark, base_dir), store)
+    return counter_store.batch_totals(spark, store).select("city", "user_count")
