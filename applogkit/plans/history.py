@@ -21,37 +21,37 @@ SPANS_AS_OF_MS = 1519833600000
 REPORT_MONTH_MS = 1488326400000
 
 
-def launches(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
+def _launches(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
     use_utc_session(spark)
     return read_distinct(spark, base_dir, "startup_history", "log_id", columns)
 
 
 def bucket_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    return periods.bucket_by_day(launches(spark, base_dir, ["start_time_ms", "user_id"]))
+    return periods.bucket_by_day(_launches(spark, base_dir, ["start_time_ms", "user_id"]))
 
 
 def bucket_by_week(spark: SparkSession, base_dir: str) -> DataFrame:
-    return periods.bucket_by_week(launches(spark, base_dir, ["start_time_ms", "user_id"]))
+    return periods.bucket_by_week(_launches(spark, base_dir, ["start_time_ms", "user_id"]))
 
 
 def bucket_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return periods.bucket_by_month(launches(spark, base_dir, ["start_time_ms", "user_id"]))
+    return periods.bucket_by_month(_launches(spark, base_dir, ["start_time_ms", "user_id"]))
 
 
 def bucket_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
-    return periods.bucket_by_label(launches(spark, base_dir, ["start_time_ms"]), "yyyy.MM.dd")
+    return periods.bucket_by_label(_launches(spark, base_dir, ["start_time_ms"]), "yyyy.MM.dd")
 
 
 def bucket_by_week_label(spark: SparkSession, base_dir: str) -> DataFrame:
-    return periods.bucket_by_week_label(launches(spark, base_dir, ["start_time_ms", "user_id"]))
+    return periods.bucket_by_week_label(_launches(spark, base_dir, ["start_time_ms", "user_id"]))
 
 
 def bucket_by_week_number(spark: SparkSession, base_dir: str) -> DataFrame:
-    return periods.bucket_by_week_number(launches(spark, base_dir, ["start_time_ms", "user_id"]))
+    return periods.bucket_by_week_number(_launches(spark, base_dir, ["start_time_ms", "user_id"]))
 
 
 def assign_next_periods(spark: SparkSession, base_dir: str) -> DataFrame:
-    return periods.assign_next_periods(launches(spark, base_dir, ["start_time_ms"]))
+    return periods.assign_next_periods(_launches(spark, base_dir, ["start_time_ms"]))
 
 
 def sql_period_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,56 +63,56 @@ def sql_period_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_active_users_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
-    return engagement.daily_active_users_by_city(launches(spark, base_dir, ["start_time_ms", "user_id", "city"]))
+    return engagement.daily_active_users_by_city(_launches(spark, base_dir, ["start_time_ms", "user_id", "city"]))
 
 
 def weekly_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    return engagement.weekly_active_users(launches(spark, base_dir, ["start_time_ms", "user_id", "app_id"]))
+    return engagement.weekly_active_users(_launches(spark, base_dir, ["start_time_ms", "user_id", "app_id"]))
 
 
 def monthly_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    return engagement.monthly_active_users(launches(spark, base_dir, ["start_time_ms", "user_id", "app_platform"]))
+    return engagement.monthly_active_users(_launches(spark, base_dir, ["start_time_ms", "user_id", "app_platform"]))
 
 
 def app_version_adoption(spark: SparkSession, base_dir: str) -> DataFrame:
     return engagement.app_version_adoption(
-        launches(spark, base_dir, ["start_time_ms", "user_id", "app_id", "app_version"]))
+        _launches(spark, base_dir, ["start_time_ms", "user_id", "app_id", "app_version"]))
 
 
 def platform_mix_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return engagement.platform_mix_daily(
-        launches(spark, base_dir, ["start_time_ms", "app_platform", "active_time_ms"]))
+        _launches(spark, base_dir, ["start_time_ms", "app_platform", "active_time_ms"]))
 
 
 def weekly_retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return engagement.weekly_retention_cohorts(launches(spark, base_dir, ["start_time_ms", "user_id"]))
+    return engagement.weekly_retention_cohorts(_launches(spark, base_dir, ["start_time_ms", "user_id"]))
 
 
 def new_vs_returning_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    return engagement.new_vs_returning_daily(launches(spark, base_dir, ["start_time_ms", "user_id"]))
+    return engagement.new_vs_returning_daily(_launches(spark, base_dir, ["start_time_ms", "user_id"]))
 
 
 def city_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
-    return engagement.city_spelling_variants(launches(spark, base_dir, ["city"]))
+    return engagement.city_spelling_variants(_launches(spark, base_dir, ["city"]))
 
 
 def approx_distinct_users_by_city_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return engagement.approx_distinct_users_by_city_day(
-        launches(spark, base_dir, ["start_time_ms", "user_id", "city"]))
+        _launches(spark, base_dir, ["start_time_ms", "user_id", "city"]))
 
 
 def approx_active_time_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return engagement.approx_active_time_quantiles(launches(spark, base_dir, ["app_id", "active_time_ms"]))
+    return engagement.approx_active_time_quantiles(_launches(spark, base_dir, ["app_id", "active_time_ms"]))
 
 
 def shift_event_times(spark: SparkSession, base_dir: str) -> DataFrame:
-    return timeline.shift_event_times(launches(spark, base_dir, ["start_time_ms"]), 90, "m", -1)
+    return timeline.shift_event_times(_launches(spark, base_dir, ["start_time_ms"]), 90, "m", -1)
 
 
 def measure_time_spans(spark: SparkSession, base_dir: str) -> DataFrame:
-    return timeline.measure_time_spans(launches(spark, base_dir, ["start_time_ms", "user_id"]), SPANS_AS_OF_MS)
+    return timeline.measure_time_spans(_launches(spark, base_dir, ["start_time_ms", "user_id"]), SPANS_AS_OF_MS)
 
 
 def export_json_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     cols = TABLE_COLUMNS["startup_history"]
-    return devices.export_json_lines(launches(spark, base_dir, cols), cols, "log_id")
+    return devices.export_json_lines(_launches(spark, base_dir, cols), cols, "log_id")

@@ -21,59 +21,59 @@ from applogkit.sources.tables import read_table, spread
 SNAPSHOT_CUTOFF_MS = 1488729600000
 
 
-def records(spark: SparkSession, base_dir: str) -> DataFrame:
+def _records(spark: SparkSession, base_dir: str) -> DataFrame:
     """The records frame (msg_id, arrival_ms, message) of the bus-message table."""
     use_utc_session(spark)
     return logs.log_records(spread(read_table(spark, base_dir, "log_messages")))
 
 
 def filter_known_logs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return logs.filter_known_logs(records(spark, base_dir))
+    return logs.filter_known_logs(_records(spark, base_dir))
 
 
 def filter_startup_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return logs.filter_startup_candidates(records(spark, base_dir))
+    return logs.filter_startup_candidates(_records(spark, base_dir))
 
 
 def classify_logs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return logs.classify_logs(records(spark, base_dir))
+    return logs.classify_logs(_records(spark, base_dir))
 
 
 def decode_startup_logs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return logs.decode_startup_logs(records(spark, base_dir))
+    return logs.decode_startup_logs(_records(spark, base_dir))
 
 
 def filter_valid_startups(spark: SparkSession, base_dir: str) -> DataFrame:
-    return logs.filter_valid_startups(records(spark, base_dir))
+    return logs.filter_valid_startups(_records(spark, base_dir))
 
 
 def quarantine_bad_logs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return logs.quarantine_bad_logs(records(spark, base_dir))
+    return logs.quarantine_bad_logs(_records(spark, base_dir))
 
 
 def decode_page_logs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return logs.decode_page_logs(records(spark, base_dir))
+    return logs.decode_page_logs(_records(spark, base_dir))
 
 
 def decode_error_logs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return logs.decode_error_logs(records(spark, base_dir))
+    return logs.decode_error_logs(_records(spark, base_dir))
 
 
 def activity_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    return logs.activity_keys(records(spark, base_dir))
+    return logs.activity_keys(_records(spark, base_dir))
 
 
 def user_hour_app_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return activity.user_hour_app_counts(logs.keyed_startups(records(spark, base_dir)))
+    return activity.user_hour_app_counts(logs.keyed_startups(_records(spark, base_dir)))
 
 
 def city_activation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Activation keys per city, the whole table taken as one batch (the flagship report)."""
-    return activity.city_activation_counts(logs.keyed_startups(records(spark, base_dir)))
+    return activity.city_activation_counts(logs.keyed_startups(_records(spark, base_dir)))
 
 
 def city_users_by_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    return activity.city_users_by_batch(logs.keyed_startups(records(spark, base_dir)))
+    return activity.city_users_by_batch(logs.keyed_startups(_records(spark, base_dir)))
 
 
 def behavior_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,25 +85,25 @@ def sort_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keys_in_several_cities(spark: SparkSession, base_dir: str) -> DataFrame:
-    return activity.keys_in_several_cities(logs.keyed_startups(records(spark, base_dir)))
+    return activity.keys_in_several_cities(logs.keyed_startups(_records(spark, base_dir)))
 
 
 def counter_snapshot_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
-    deltas = activity.batch_city_deltas(activity.with_batch_id(logs.keyed_startups(records(spark, base_dir))))
+    deltas = activity.batch_city_deltas(activity.with_batch_id(logs.keyed_startups(_records(spark, base_dir))))
     return activity.counter_snapshot(deltas, SNAPSHOT_CUTOFF_MS // BATCH_MS)
 
 
 def error_counts_by_major_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pages.error_counts_by_major_daily(logs.decode_error_logs(records(spark, base_dir)))
+    return pages.error_counts_by_major_daily(logs.decode_error_logs(_records(spark, base_dir)))
 
 
 def top_error_signatures(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pages.top_error_signatures(logs.decode_error_logs(records(spark, base_dir)), 20)
+    return pages.top_error_signatures(logs.decode_error_logs(_records(spark, base_dir)), 20)
 
 
 def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Arrival lag per local arrival hour and kind for records that carry an event time."""
-    recs = records(spark, base_dir)
+    recs = _records(spark, base_dir)
     stages = logs.startup_stages(recs)
     startups = stages.where(F.col("valid") & F.col("reason").isNull()).select(
         "msg_id", F.lit("startup").alias("kind"), "arrival_ms", F.col("start_time_ms").alias("event_ms"))
@@ -116,7 +116,7 @@ def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hot_user_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten users sending most records (strict JSON objects with a userId) and their share."""
-    recs = records(spark, base_dir).where(F.col("message").isNotNull())
+    recs = _records(spark, base_dir).where(F.col("message").isNotNull())
     parsed = parse_payload(recs.select("msg_id", "message"), HEADER[:1])
     p = F.col(PARSED)
     with_user = parsed.where(is_object(F.col("message"), p) & p.getField("userId").isNotNull()).select(
@@ -128,5 +128,5 @@ def route_log_kinds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest every record into typed startup, quarantine, page, error and dropped tables
     (one folder per route under a fresh run folder), then count records per route."""
     out_dir = new_run_dir(spark, "ingest")
-    routing.ingest(spark, records(spark, base_dir), out_dir)
+    routing.ingest(spark, _records(spark, base_dir), out_dir)
     return routing.route_counts_from(spark, out_dir)

@@ -27,17 +27,17 @@ RESUME_GROUP = "city-counter"
 SETTINGS_COLUMNS = {"theme": "theme", "lang": "lang", "data.saver": "data_saver", "push": "push"}
 
 
-def visits(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
+def _visits(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
     use_utc_session(spark)
     return read_distinct(spark, base_dir, "page_visits", "visit_id", columns)
 
 
-def reports(spark: SparkSession, base_dir: str) -> DataFrame:
+def _reports(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc_session(spark)
     return read_table(spark, base_dir, "device_reports")
 
 
-def counters(spark: SparkSession, base_dir: str) -> DataFrame:
+def _counters(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc_session(spark)
     return read_table(spark, base_dir, "minute_counters")
 
@@ -45,34 +45,34 @@ def counters(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- page visits ---------------------------------------------------------------
 
 def page_transition_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pages.page_transition_counts(visits(spark, base_dir, ["app_id", "current_page", "next_page", "user_id"]))
+    return pages.page_transition_counts(_visits(spark, base_dir, ["app_id", "current_page", "next_page", "user_id"]))
 
 
 def page_stay_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pages.page_stay_stats(visits(spark, base_dir, ["current_page", "stay_duration_secs"]))
+    return pages.page_stay_stats(_visits(spark, base_dir, ["current_page", "stay_duration_secs"]))
 
 
 def session_depth_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return pages.session_depth_distribution(
-        visits(spark, base_dir, ["app_id", "page_visit_index", "page_view_cnt_in_session"]))
+        _visits(spark, base_dir, ["app_id", "page_visit_index", "page_view_cnt_in_session"]))
 
 
 def duration_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return timeline.duration_minutes(visits(spark, base_dir, ["stay_duration_secs"]))
+    return timeline.duration_minutes(_visits(spark, base_dir, ["stay_duration_secs"]))
 
 
 def align_to_day_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
-    return timeline.align_to_day_bounds(visits(spark, base_dir, ["create_time_ms"]))
+    return timeline.align_to_day_bounds(_visits(spark, base_dir, ["create_time_ms"]))
 
 
 def filter_time_range(spark: SparkSession, base_dir: str) -> DataFrame:
-    return timeline.filter_time_range(visits(spark, base_dir, ["create_time_ms"]),
+    return timeline.filter_time_range(_visits(spark, base_dir, ["create_time_ms"]),
                                       VISIT_RANGE_START_MS, VISIT_RANGE_END_MS, VISIT_ANCHOR_MS)
 
 
 def export_json_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each user's visits per app and local day, in time order, packed into one envelope."""
-    rows = visits(spark, base_dir, ["user_id", "app_id", "create_time_ms", "page_visit_index", "current_page",
+    rows = _visits(spark, base_dir, ["user_id", "app_id", "create_time_ms", "page_visit_index", "current_page",
                                     "next_page", "stay_duration_secs"])
     rows = rows.where(F.col("create_time_ms").isNotNull())
     out = devices.export_json_envelopes(
@@ -85,27 +85,27 @@ def export_json_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- device reports --------------------------------------------------------------
 
 def normalize_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    return devices.normalize_ids(reports(spark, base_dir))
+    return devices.normalize_ids(_reports(spark, base_dir))
 
 
 def coerce_numeric_columns(spark: SparkSession, base_dir: str) -> DataFrame:
-    return devices.coerce_numeric_columns(reports(spark, base_dir), {"battery_text": "battery"})
+    return devices.coerce_numeric_columns(_reports(spark, base_dir), {"battery_text": "battery"})
 
 
 def explode_json_arrays(spark: SparkSession, base_dir: str) -> DataFrame:
-    return devices.explode_json_arrays(reports(spark, base_dir), "installed_apps", "app_id")
+    return devices.explode_json_arrays(_reports(spark, base_dir), "installed_apps", "app_id")
 
 
 def flatten_json_objects(spark: SparkSession, base_dir: str) -> DataFrame:
-    return devices.flatten_json_objects(reports(spark, base_dir), "settings")
+    return devices.flatten_json_objects(_reports(spark, base_dir), "settings")
 
 
 def settings_columns(spark: SparkSession, base_dir: str) -> DataFrame:
-    return devices.lift_json_fields(reports(spark, base_dir), SETTINGS_COLUMNS, "settings")
+    return devices.lift_json_fields(_reports(spark, base_dir), SETTINGS_COLUMNS, "settings")
 
 
 def normalize_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
-    return timeline.normalize_timestamps(reports(spark, base_dir), {
+    return timeline.normalize_timestamps(_reports(spark, base_dir), {
         "report_day": ("yyyy-MM-dd", "day_ms", "day_bad"),
         "reported_at": ("yyyy-MM-dd HH:mm:ss", "at_ms", "at_bad"),
     })
@@ -114,44 +114,44 @@ def normalize_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- minute counters ------------------------------------------------------------
 
 def rollup_time_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    return periods.rollup_time_keys(counters(spark, base_dir))
+    return periods.rollup_time_keys(_counters(spark, base_dir))
 
 
 def rekey_periods(spark: SparkSession, base_dir: str) -> DataFrame:
-    return timeline.rekey_periods(counters(spark, base_dir), -1, 1)
+    return timeline.rekey_periods(_counters(spark, base_dir), -1, 1)
 
 
 # --- bus offsets and delivery ----------------------------------------------------
 
-def bus_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+def _bus_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc_session(spark)
     return read_table(spark, base_dir, "log_messages")
 
 
-def commits(spark: SparkSession, base_dir: str) -> DataFrame:
+def _commits(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc_session(spark)
     return read_table(spark, base_dir, "offset_commits")
 
 
 def duplicate_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return delivery.duplicate_delivery_report(bus_messages(spark, base_dir).select("topic", "msg_id", "message"))
+    return delivery.duplicate_delivery_report(_bus_messages(spark, base_dir).select("topic", "msg_id", "message"))
 
 
 def consumer_lag_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return delivery.consumer_lag_report(spark, commits(spark, base_dir), bus_messages(spark, base_dir))
+    return delivery.consumer_lag_report(spark, _commits(spark, base_dir), _bus_messages(spark, base_dir))
 
 
 def stream_resume(spark: SparkSession, base_dir: str) -> DataFrame:
-    return delivery.stream_resume(spark, bus_messages(spark, base_dir), commits(spark, base_dir), RESUME_GROUP)
+    return delivery.stream_resume(spark, _bus_messages(spark, base_dir), _commits(spark, base_dir), RESUME_GROUP)
 
 
 def stream_offset_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
-    return delivery.offset_ledger(bus_messages(spark, base_dir))
+    return delivery.offset_ledger(_bus_messages(spark, base_dir))
 
 
 def stream_bounded_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
-    return delivery.bounded_backfill(spark, bus_messages(spark, base_dir))
+    return delivery.bounded_backfill(spark, _bus_messages(spark, base_dir))
 
 
 def archive_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return delivery.archive_partitions(bus_messages(spark, base_dir))
+    return delivery.archive_partitions(_bus_messages(spark, base_dir))
