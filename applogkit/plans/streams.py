@@ -176,3 +176,10 @@ def sink_city_counters(spark: SparkSession, base_dir: str) -> DataFrame:
     store = new_run_dir(spark, "counter-store")
     counter_store.write_deltas(_batch_deltas(spark, base_dir), store)
     return counter_store.batch_totals(spark, store).select("city", "user_count")
+
+
+def stream_offset_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the streaming city counter and read back the consumed-offset ledger it wrote with its counters."""
+    run = new_run_dir(spark, "city-counter")
+    _drain(city_counter.start_city_counter(_bus(spark, base_dir), f"{run}/store", f"{run}/checkpoint", DRAIN))
+    return city_counter.offset_ledger(spark, f"{run}/store")
