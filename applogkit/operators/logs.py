@@ -174,3 +174,25 @@ def decode_page_logs(records: DataFrame) -> DataFrame:
 def decode_error_logs(records: DataFrame) -> DataFrame:
     """Typed error table; one row per msg_id."""
     return error_rows(records).select(*ERROR_COLUMNS).distinct()
+
+
+QUARANTINE_REASONS = ("malformed_json", "bad_user_id", "bad_start_time")
+
+
+def quarantine_rates_by_hour(records: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Per local arrival hour and reason: quarantined candidates and their share of the hour's candidates.
+
+    One aggregation per hour counts candidates and each reason together; the
+    reason counts are then unpivoted, so no join is needed.
+    """
+    stages = startup_stages(records, tz).select(
+        "msg_id", hour_key(F.col("arrival_ms"), tz).alias("arrival_hour"), "reason").distinct()
+    per_hour = stages.groupBy("arrival_hour").agg(
+        F.count(F.lit(1)).alias("candidates"),
+        *[F.sum((F.col("reason") == F.lit(r)).cast("bigint")).alias(r) for r in QUARANTINE_REASONS])
+    rows = per_hour.select("arrival_hour", "candidates", F.explode(F.array(*[
+        F.struct(F.lit(r).alias("reason"), F.coalesce(F.col(r), F.lit(0)).alias("quarantined"))
+        for r in QUARANTINE_REASONS])).alias("_r"))
+    return rows.where(F.col("_r.quarantined") > 0).select(
+        "arrival_hour", F.col("_r.reason").alias("reason"), F.col("_r.quarantined").alias("quarantined"),
+        "candidates", (F.col("_r.quarantined") / F.col("candidates")).alias("share"))

@@ -130,3 +130,8 @@ def route_log_kinds(spark: SparkSession, base_dir: str) -> DataFrame:
     out_dir = new_run_dir(spark, "ingest")
     routing.ingest(spark, _records(spark, base_dir), out_dir)
     return routing.route_counts_from(spark, out_dir)
+
+
+def quarantine_rates_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of startup candidates quarantined per local arrival hour and reason."""
+    return logs.quarantine_rates_by_hour(_records(spark, base_dir))

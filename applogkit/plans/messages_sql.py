@@ -380,3 +380,19 @@ SELECT msg_id, topic, kafka_partition, kafka_offset, epoch_ms(arrival_ts) AS arr
 SINK_RAW_ARCHIVE_SQL = STREAM_RAW_ARCHIVE_SQL
 
 SINK_CITY_COUNTERS_SQL = STREAM_CITY_USERS_SQL
+
+QUARANTINE_RATES_BY_HOUR_SQL = f"""
+WITH {_STARTUP_STAGES},
+reasons AS (
+  SELECT msg_id, 'malformed_json' AS reason FROM stages WHERE NOT decoded
+  UNION ALL
+  SELECT msg_id, CASE WHEN user_num IS NULL THEN 'bad_user_id' ELSE 'bad_start_time' END
+  FROM valid WHERE user_num IS NULL OR start_time_ms IS NULL
+),
+c AS (SELECT DISTINCT msg_id, strftime(epoch_ms(arrival_ms + 28800000), '%Y%m%d%H') AS arrival_hour FROM cand),
+per_hour AS (SELECT arrival_hour, count(*) AS candidates FROM c GROUP BY ALL),
+q AS (SELECT c.arrival_hour, r.reason, count(DISTINCT r.msg_id) AS quarantined
+      FROM reasons r JOIN c USING (msg_id) GROUP BY ALL)
+SELECT q.arrival_hour, q.reason, q.quarantined, per_hour.candidates, q.quarantined / per_hour.candidates AS share
+FROM q JOIN per_hour USING (arrival_hour)
+"""
