@@ -25,12 +25,23 @@ def normalize_ids(reports: DataFrame, ref_col: str = "device_ref", width: int =
 
 
 def coerce_numeric_columns(reports: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Text columns to 64-bit integers; anything but a plain signed integer becomes 0.
+    """Dirty columns to 64-bit integers; anything but a plain signed integer becomes 0.
 
-    ``columns`` maps a source text column to its output name.
+    ``columns`` maps a source column to its output name. The rule follows the
+    column's type: integral columns keep their values (null becomes 0), text must
+    be an optional sign and ASCII digits, and any other type is judged by its
+    text form (so 2.5 and 2.0 both become 0).
     """
-    return reports.select("report_id", *[
-        F.coalesce(strict_long(F.col(src)), F.lit(0).cast("bigint")).alias(dst) for src, dst in columns.items()])
+    types = dict(reports.dtypes)
+
+    def as_long(src: str) -> Column:
+        if types[src] in ("tinyint", "smallint", "int", "bigint"):
+            value = F.col(src).cast("bigint")
+        else:
+            value = strict_long(F.col(src).cast("string"))
+        return F.coalesce(value, F.lit(0).cast("bigint"))
+
+    return reports.select("report_id", *[as_long(src).alias(dst) for src, dst in columns.items()])
 
 
 def json_string_array(text: Column) -> Column:

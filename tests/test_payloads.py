@@ -85,3 +85,9 @@ def test_export_json_envelopes_order(spark):
     assert got["u"] == ('{data:[{"visit_id":2,"current_page":"p2"},{"visit_id":1,"current_page":"p1"},'
                         '{"visit_id":3,"current_page":"p3"}]}', 3)
     assert got["v"] == ('{data:[{"visit_id":4,"current_page":null}]}', 1)
+
+
+def test_coerce_dispatches_on_type(spark):
+    rows = spark.createDataFrame([(1, 5, 2.0, "7"), (2, None, 2.5, None)], "report_id bigint, a int, b double, c string")
+    got = {r.report_id: (r.a, r.b, r.c) for r in devices.coerce_numeric_columns(rows, {"a": "a", "b": "b", "c": "c"}).collect()}
+    assert got == {1: (5, 0, 7), 2: (0, 0, 0)}

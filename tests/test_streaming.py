@@ -215,3 +215,21 @@ def test_kv_counter_stream_pushes_each_micro_batch(spark, scratch):
     calls = sorted(tuple(json.loads(line)) for f in os.listdir(calls_dir) for line in open(os.path.join(calls_dir, f)))
     # micro-batch 0: user1 and user2 in A; micro-batch 1: the copy of record 3 again, user1 in C, user3
     assert calls == [("A", 1, 1), ("A", 2, 0), ("Alpha", 1, 1), ("C", 1, 1)]
+
+
+def test_sketch_and_error_counts_survive_restart(spark, scratch):
+    landing = f"{scratch}/landing"
+    for step in ((0, 1), (2, 3, 4)):
+        for i in step:
+            land(spark, landing, i)
+        run(aggregates.start_update_query(aggregates.approx_hourly_users_stream(bus_file_stream(spark, landing, 1)),
+                                          f"{scratch}/sk", f"{scratch}/skcp", DRAIN))
+        run(aggregates.start_update_query(aggregates.error_counts_stream(bus_file_stream(spark, landing, 1)),
+                                          f"{scratch}/err", f"{scratch}/errcp", DRAIN))
+    sketches = aggregates.read_latest(spark, f"{scratch}/sk", ["hour"], ["launches", "users_sketch"])
+    got = {r.hour: (r.launches, r.est) for r in sketches.select(
+        "hour", "launches", aggregates.sketch_estimate(F.col("users_sketch")).alias("est")).collect()}
+    assert got == {"2017030108": (6, 3.0), "2017022716": (1, 1.0)}
+    errors = {(r.hour, r.error_major): r.errors
+              for r in aggregates.read_latest(spark, f"{scratch}/err", ["hour", "error_major"], ["errors"]).collect()}
+    assert errors == {("1970010108", "E"): 1}
