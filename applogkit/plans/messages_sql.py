@@ -396,3 +396,20 @@ q AS (SELECT c.arrival_hour, r.reason, count(DISTINCT r.msg_id) AS quarantined
 SELECT q.arrival_hour, q.reason, q.quarantined, per_hour.candidates, q.quarantined / per_hour.candidates AS share
 FROM q JOIN per_hour USING (arrival_hour)
 """
+
+HOT_USER_SHARE_SQL = """
+WITH m AS (SELECT DISTINCT msg_id, message FROM log_messages WHERE message IS NOT NULL),
+o AS (
+  SELECT msg_id, CASE WHEN json_valid(message) THEN CASE WHEN json_type(message) = 'OBJECT' THEN message END END AS j
+  FROM m
+),
+u AS (
+  SELECT msg_id, json_extract_string(j, '$.userId') AS user_id FROM o
+  WHERE j IS NOT NULL AND json_type(j, '$.userId') = 'VARCHAR'
+),
+c AS (SELECT user_id, count(*) AS records FROM u GROUP BY user_id),
+t AS (SELECT sum(records) AS total FROM c),
+r AS (SELECT CAST(row_number() OVER (ORDER BY records DESC, encode(user_id)) AS INTEGER) AS rank, user_id, records,
+             records / total AS share FROM c, t)
+SELECT rank, user_id, records, share FROM r WHERE rank <= 10
+"""
