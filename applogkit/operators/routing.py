@@ -93,7 +93,7 @@ def route_records(records: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
         return F.col("route") == name
 
     return routed.select(
-        "msg_id", "route",
+        "msg_id", "arrival_ms", "route",
         F.when(is_route("quarantine"), F.col("_reason")).alias("reason"),
         *[F.col(f.column) for f in ALL_FIELDS if f.column not in ("city", "user_num")],
         F.when(is_route("startup"), F.coalesce("city", F.lit(NULL_CITY))).otherwise(F.col("city")).alias("city"),
@@ -142,3 +142,17 @@ def route_counts(records: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Records per route computed without writing (one row per route present)."""
     routed = route_records(records, tz).select("msg_id", "route").distinct()
     return routed.groupBy("route").agg(F.count(F.lit(1)).alias("records"))
+
+
+def timed_events(records: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Records with an event time, from one parse: (msg_id, kind, arrival_ms, event_ms).
+
+    Keyed startups use their start time, page logs a creation time above 0 and
+    error logs a present creation time.
+    """
+    routed = route_records(records, tz)
+    event = (F.when(F.col("route") == "startup", F.col("start_time_ms"))
+             .when((F.col("route") == "page") & (F.col("create_time_ms") > 0), F.col("create_time_ms"))
+             .when(F.col("route") == "error", F.col("create_time_ms")))
+    timed = routed.select("msg_id", F.col("route").alias("kind"), "arrival_ms", event.alias("event_ms"))
+    return timed.where(F.col("kind").isin("startup", "page", "error") & F.col("event_ms").isNotNull())

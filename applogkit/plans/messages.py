@@ -102,16 +102,8 @@ def top_error_signatures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Arrival lag per local arrival hour and kind for records that carry an event time."""
-    recs = _records(spark, base_dir)
-    stages = logs.startup_stages(recs)
-    startups = stages.where(F.col("valid") & F.col("reason").isNull()).select(
-        "msg_id", F.lit("startup").alias("kind"), "arrival_ms", F.col("start_time_ms").alias("event_ms"))
-    page = logs.page_rows(recs).where(F.col("create_time_ms") > 0).select(
-        "msg_id", F.lit("page").alias("kind"), "arrival_ms", F.col("create_time_ms").alias("event_ms"))
-    err = logs.error_rows(recs).where(F.col("create_time_ms").isNotNull()).select(
-        "msg_id", F.lit("error").alias("kind"), "arrival_ms", F.col("create_time_ms").alias("event_ms"))
-    return delivery.late_arrival_report(startups.unionByName(page).unionByName(err))
+    """Arrival lag per local arrival hour and kind for records that carry an event time (one parse)."""
+    return delivery.late_arrival_report(routing.timed_events(_records(spark, base_dir)))
 
 
 def hot_user_share(spark: SparkSession, base_dir: str) -> DataFrame:
