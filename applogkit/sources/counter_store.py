@@ -20,6 +20,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from applogkit.sources.tables import path_exists
+
 DELTA_SCHEMA = "write BIGINT, batch_id BIGINT, city STRING, delta BIGINT"
 SNAPSHOT_SCHEMA = "upto BIGINT, city STRING, snapshot_count BIGINT"
 
@@ -37,13 +39,6 @@ def write_deltas(deltas: DataFrame, store_dir: str, write_number: int | None = N
     return n
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the file system that holds it (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def latest_snapshot_cutoff(spark: SparkSession, store_dir: str) -> int | None:
     """Last folded batch of the newest committed snapshot, or None."""
     path = f"{store_dir}/snapshots"

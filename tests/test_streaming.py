@@ -118,6 +118,9 @@ def test_hourly_counts_survive_restart(spark, scratch):
         run(aggregates.start_update_query(aggregates.hourly_users_stream(bus_file_stream(spark, landing, 1)),
                                           uout, ucp, DRAIN))
     launches = {(r.hour, r.app_id): r.launches for r in aggregates.read_latest(spark, out, ["hour", "app_id"], ["launches"]).collect()}
+    aggregates.compact_latest(spark, out, ["hour", "app_id"], ["launches"], 1)
+    compacted = aggregates.read_latest(spark, out, ["hour", "app_id"], ["launches"]).collect()
+    assert {(r.hour, r.app_id): r.launches for r in compacted} == launches
     users = {(r.hour, r.app_id): r.users for r in aggregates.read_latest(spark, uout, ["hour", "app_id"], ["users"]).collect()}
     assert launches == {("2017030108", "app.one"): 6, ("2017022716", "app.one"): 1}
     assert users == {("2017030108", "app.one"): 3, ("2017022716", "app.one"): 1}
