@@ -21,7 +21,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     """Create (or reuse) a session with the settings the jobs assume.
 
     AQE is on so shuffle partitions coalesce and skewed partitions split at run
-    time; the UI is off because batch jobs need no web server.
+    time; streaming state lives in RocksDB (off-heap, spills to local disk, with
+    changelog checkpoints) because exact de-duplication and distinct counts keep
+    large state; the UI is off because batch jobs need no web server.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -32,6 +34,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
