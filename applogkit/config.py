@@ -29,7 +29,3 @@ ID_WIDTH = 10
 
 # Number of leading characters of userId that precede the numeric user number.
 USER_PREFIX_LEN = 4
-
-# Preset labels of the time-formatting function: day, second, minute of day,
-# dotted day.
-LABEL_PRESETS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "HH:mm", "yyyy.MM.dd")

@@ -162,17 +162,3 @@ def typed_fields(parsed: Column, fields: tuple[PayloadField, ...], number_defaul
             value = F.coalesce(value, F.lit(number_default).cast(f.numeric))
         out.append(value.alias(f.column))
     return out
-
-
-def numbers_ok(parsed: Column, fields: tuple[PayloadField, ...]) -> Column:
-    """False when a present number field holds text that is not a number."""
-    ok = F.lit(True)
-    for f in fields:
-        if f.numeric is None:
-            continue
-        raw = parsed.getField(f.json_name)
-        value = truncated_long(raw)
-        if f.numeric == "int":
-            value = value.try_cast("int")
-        ok = ok & (raw.isNull() | value.isNotNull())
-    return ok

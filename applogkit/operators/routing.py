@@ -138,12 +138,6 @@ def route_counts_from(spark: SparkSession, out_dir: str) -> DataFrame:
         "route", F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"))
 
 
-def route_counts(records: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Records per route computed without writing (one row per route present)."""
-    routed = route_records(records, tz).select("msg_id", "route").distinct()
-    return routed.groupBy("route").agg(F.count(F.lit(1)).alias("records"))
-
-
 def timed_events(records: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Records with an event time, from one parse: (msg_id, kind, arrival_ms, event_ms).
 
