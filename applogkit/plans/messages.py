@@ -127,3 +127,8 @@ def route_log_kinds(spark: SparkSession, base_dir: str) -> DataFrame:
 def quarantine_rates_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of startup candidates quarantined per local arrival hour and reason."""
     return logs.quarantine_rates_by_hour(_records(spark, base_dir))
+
+
+def city_counter_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Activation counter per city against the distinct users it stands for."""
+    return activity.city_counter_drift(logs.keyed_startups(_records(spark, base_dir)))

@@ -413,3 +413,14 @@ r AS (SELECT CAST(row_number() OVER (ORDER BY records DESC, encode(user_id)) AS
              records / total AS share FROM c, t)
 SELECT rank, user_id, records, share FROM r WHERE rank <= 10
 """
+
+CITY_COUNTER_DRIFT_SQL = f"""
+WITH {_STARTUP_STAGES},
+per_key AS (
+  SELECT user_num, hour, app_id, arg_min(city, (arrival_ms, msg_id)) AS city
+  FROM keyed GROUP BY user_num, hour, app_id
+)
+SELECT city, count(*) AS user_count, count(DISTINCT user_num) AS users,
+       count(*) / count(DISTINCT user_num) AS keys_per_user
+FROM per_key GROUP BY city
+"""
