@@ -17,13 +17,15 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "applogkit",
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  extra: dict[str, str] | None = None, large_state: bool = False) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     AQE is on so shuffle partitions coalesce and skewed partitions split at run
-    time; streaming state lives in RocksDB (off-heap, spills to local disk, with
-    changelog checkpoints) because exact de-duplication and distinct counts keep
-    large state; the UI is off because batch jobs need no web server.
+    time; the UI is off because batch jobs need no web server. With
+    ``large_state`` streaming state lives in RocksDB (off-heap, spills to local
+    disk, changelog checkpoints), for long-running streams whose exact distinct
+    counts keep growing state; the default in-memory store is faster while the
+    state fits in executor memory.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -34,10 +36,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.streaming.stateStore.providerClass",
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
+    if large_state:
+        builder = (builder
+                   .config("spark.sql.streaming.stateStore.providerClass",
+                           "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+                   .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

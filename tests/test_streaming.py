@@ -236,3 +236,20 @@ def test_sketch_and_error_counts_survive_restart(spark, scratch):
     errors = {(r.hour, r.error_major): r.errors
               for r in aggregates.read_latest(spark, f"{scratch}/err", ["hour", "error_major"], ["errors"]).collect()}
     assert errors == {("1970010108", "E"): 1}
+
+
+def test_hourly_counts_with_rocksdb_state(spark, scratch):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        landing = f"{scratch}/landing"
+        for i in range(5):
+            land(spark, landing, i)
+        run(aggregates.start_update_query(aggregates.hourly_users_stream(bus_file_stream(spark, landing, 1)),
+                                          f"{scratch}/out", f"{scratch}/cp", DRAIN))
+    finally:
+        spark.conf.set(key, before)
+    users = {(r.hour, r.app_id): r.users
+             for r in aggregates.read_latest(spark, f"{scratch}/out", ["hour", "app_id"], ["users"]).collect()}
+    assert users == {("2017030108", "app.one"): 3, ("2017022716", "app.one"): 1}
