@@ -34,9 +34,23 @@ SNAPSHOT_CUTOFF_BATCH = 1488729600000 // BATCH_MS
 REWRITE_FROM_BATCH, REWRITE_TO_BATCH = 1488297600000 // BATCH_MS, 1488384000000 // BATCH_MS - 1
 
 
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A session for starting streams: same cluster, its own SQL settings.
+
+    A stateful stream fixes its number of state partitions (the shuffle
+    partition count) when it first starts, for the life of its checkpoint. The
+    replay streams use one state partition per task slot of the cluster,
+    whatever the caller's session uses for batch shuffles.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+    use_utc_session(session)
+    return session
+
+
 def _bus(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc_session(spark)
-    return bus_file_stream(spark, table_path(base_dir, "log_messages"))
+    return bus_file_stream(stream_session(spark), table_path(base_dir, "log_messages"))
 
 
 def _drain(query) -> None:
