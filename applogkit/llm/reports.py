@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from applogkit.llm import near_dedup, pii, quality
+from applogkit.llm import bpe, language_id, near_dedup, pii, quality
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -32,3 +32,18 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality counts and verdict per document."""
     return quality.quality_rules(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+
+
+def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    return bpe.tokenize(docs, decoded=True).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def predicted_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of the labelled ones; ``held_out`` marks the others."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    docs = _table(spark, base_dir, "documents").withColumn("held_out", held_out)
+    model = language_id.train(docs.where(~held_out))
+    return language_id.predict(docs.select("doc_id", "held_out", "text"), model)
