@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from applogkit.llm import bpe, language_id, near_dedup, pii, quality
+from applogkit.llm import bpe, language_id, mixing, near_dedup, pii, quality
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -47,3 +47,9 @@ def predicted_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _table(spark, base_dir, "documents").withColumn("held_out", held_out)
     model = language_id.train(docs.where(~held_out))
     return language_id.predict(docs.select("doc_id", "held_out", "text"), model)
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place of every document in a mix that lifts small sources."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "source", F.length("text").cast("bigint").alias("n_chars"))
+    return mixing.mix_sources(docs, size=F.col("n_chars"))
