@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from applogkit.llm import bpe, language_id, mixing, near_dedup, pii, quality
+from applogkit.llm import bpe, language_id, mixing, near_dedup, pii, quality, vector_dedup
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -53,3 +53,8 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Place of every document in a mix that lifts small sources."""
     docs = _table(spark, base_dir, "documents").select("doc_id", "source", F.length("text").cast("bigint").alias("n_chars"))
     return mixing.mix_sources(docs, size=F.col("n_chars"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of near-duplicate vectors of equal label, and the one of each group that stays."""
+    return vector_dedup.near_duplicate_vectors(_table(spark, base_dir, "embeddings"))
