@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from applogkit.llm import bpe, language_id, mixing, near_dedup, pii, quality, vector_dedup
+from applogkit.llm import bpe, language_id, license_scan, mixing, near_dedup, passage_dedup, pii, quality, vector_dedup
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -58,3 +58,13 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of near-duplicate vectors of equal label, and the one of each group that stays."""
     return vector_dedup.near_duplicate_vectors(_table(spark, base_dir, "embeddings"))
+
+
+def shared_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages that documents share, and the document that keeps each."""
+    return passage_dedup.repeated_passages(_table(spark, base_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence statements and texts found in documents."""
+    return license_scan.scan_licenses(_table(spark, base_dir, "documents"))
