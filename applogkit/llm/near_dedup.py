@@ -137,3 +137,13 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
             .select("doc_id", "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+
+
+def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+    """The documents without near-duplicates of others: of each group the one with the smallest id stays.
+
+    Rows that repeat an id are one document and leave one row; rows without an id stay.
+    """
+    kept = near_duplicates(documents).where("kept and doc_id is not null").select("doc_id").distinct()
+    named = documents.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.select(documents.columns).unionByName(documents.where("doc_id is null"))

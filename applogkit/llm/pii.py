@@ -135,24 +135,25 @@ def personal_data(documents: DataFrame) -> DataFrame:
 def redact(documents: DataFrame) -> DataFrame:
     """Documents with each piece of personal data replaced by its kind in brackets.
 
-    Text outside the spans stays as it is, a null text stays null, and all other
-    columns are passed through. Of overlapping spans the first one is replaced.
+    Needs the columns doc_id and text. Text outside the spans stays as it is, a null
+    text stays null, and all other columns are passed through. Of overlapping spans
+    the first one is replaced.
     """
-    columns = [c for c in documents.columns if c != "text"]
-    docs = documents.select("text", F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc_id"))
-    keyed = docs.select("text", F.xxhash64(F.to_json("doc_id")).alias("doc_id"), F.col("doc_id").alias("rest"))
-    spans = keep(find_spans(keyed.select("doc_id", "text")).where(F.size("spans") > 0).select("row_key", "spans"))
-    short = _with_terms(keyed.select("text"), spans, spans, ["row_key"]).dropDuplicates(["row_key"])
-    rows = keyed.withColumn("row_key", F.xxhash64("doc_id", F.coalesce("text", F.lit("")))).join(short, "row_key", "left")
+    docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    spans = keep(find_spans(docs).where(F.size("spans") > 0).select("row_key", "spans"))
+    short = _with_terms(docs, spans, spans, ["row_key"]).dropDuplicates(["row_key"])
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
+    key = F.xxhash64(F.col("row.doc_id").cast("bigint"), F.coalesce("row.text", F.lit("")))
+    rows = rows.withColumn("row_key", key).join(short, "row_key", "left")
+    text = F.col("row.text")
     edits = F.sort_array(F.transform("spans", lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))))
     clean = F.aggregate(
         edits, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
         lambda a, s: F.when(s.start < a.at, a).otherwise(F.struct(
             s.end.alias("at"),
-            F.concat(a.out, F.substring(F.col("text"), a.at + 1, s.start - a.at), F.lit("["), F.upper(s.kind), F.lit("]")).alias("out"))),
-        lambda a: F.concat(a.out, F.substring(F.col("text"), a.at + 1, F.lit(2**31 - 1) - a.at)))
-    return rows.select(F.when(F.col("spans").isNull(), F.col("text")).otherwise(clean).alias("text"), "rest.*").select(
-        *[F.col(f"`{c}`") for c in documents.columns])
+            F.concat(a.out, F.substring(text, a.at + 1, s.start - a.at), F.lit("["), F.upper(s.kind), F.lit("]")).alias("out"))),
+        lambda a: F.concat(a.out, F.substring(text, a.at + 1, F.length(text))))
+    return rows.select(F.col("row").withField("text", F.when(F.col("spans").isNull(), text).otherwise(clean)).alias("row")).select("row.*")
 
 
 def as_text(spans: Column) -> Column:

@@ -46,7 +46,7 @@ def predicted_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     docs = _table(spark, base_dir, "documents").withColumn("held_out", held_out)
     model = language_id.train(docs.where(~held_out))
-    return language_id.predict(docs.select("doc_id", "held_out", "text"), model)
+    return language_id.predict(docs.select("doc_id", "held_out", "text"), model).drop("text")
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
