@@ -14,6 +14,7 @@ candidate is then confirmed on the full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -84,12 +85,19 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return both.where(F.col("common") * (100 + SIMILARITY_PERCENT) >= F.col("total") * SIMILARITY_PERCENT).select("a", "b")
 
 
-def _starred(members: DataFrame, rank: F.Column, centres: int) -> DataFrame:
-    """Pairs of each bucket's highest-ranked members with its members of other components."""
-    order = Window.partitionBy("bucket").orderBy(rank.desc(), "node")
-    first = (members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= centres)
-             .select("bucket", F.col("node").alias("centre"), F.col("component").alias("own")))
-    return (members.join(first, "bucket").where("component <> own")
+def _starred(members: DataFrame, *ranks: tuple[F.Column, int]) -> DataFrame:
+    """Pairs of each bucket's highest-ranked members with its members of other components.
+
+    Each rank comes with how many centres it names. A document's centres are gathered
+    over all its buckets before pairs are made, so a pair that many buckets name is
+    made once.
+    """
+    named = [members.withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy(rank.desc(), "node")))
+             .where(F.col("place") <= count).select("bucket", F.struct("component", "node").alias("centre")) for rank, count in ranks]
+    centres = reduce(DataFrame.union, named).groupBy("bucket").agg(F.collect_set("centre").alias("centres"))
+    others = members.join(centres, "bucket").select("node", F.filter("centres", lambda c: c.component != F.col("component")).alias("centres"))
+    return (others.where(F.size("centres") > 0).groupBy("node").agg(F.array_distinct(F.flatten(F.collect_set("centres"))).alias("centres"))
+            .select("node", F.explode("centres.node").alias("centre"))
             .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
 
 
@@ -119,7 +127,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     rows = keep(rows.join(shared, "bucket"))
     members = keep(rows.join(rows.groupBy("node").agg(F.sum("size").alias("meetings")), "node"))
-    found = keep(_confirmed(keep(_starred(members.withColumn("component", F.col("node")), F.col("meetings"), 1)), docs))
+    found = keep(_confirmed(keep(_starred(members.withColumn("component", F.col("node")), (F.col("meetings"), 1))), docs))
     links, turn = found, 0
     while not found.isEmpty():
         turn += 1
@@ -128,7 +136,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         placed = keep(placed.join(mixed.select("bucket"), "bucket"))
         loose = F.struct(F.col("component") == F.col("node"), F.xxhash64("node", "bucket", F.lit(turn)))
-        pairs = _starred(placed, F.col("meetings"), MORE_CENTRES).union(_starred(placed, loose, 1)).distinct()
+        # The same central members would only repeat their comparisons after the first of these passes.
+        pairs = _starred(placed, (loose, 1), *[(F.col("meetings"), MORE_CENTRES)] * (turn == 1))
         found = keep(_confirmed(keep(pairs), docs))
         links = links.unionByName(found)
     groups = connected_components(links)
