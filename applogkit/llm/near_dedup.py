@@ -144,7 +144,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     named = classes.join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
     return (sketches.join(named, same, "left")
             .select("doc_id", "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
+                    F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
