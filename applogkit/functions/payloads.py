@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from applogkit.functions.text import truncated_long
 
@@ -30,6 +30,7 @@ JSON_OPTIONS = {
     "allowComments": "false",
     "allowUnquotedFieldNames": "false",
     "allowNumericLeadingZeros": "false",
+    "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": CORRUPT,
 }
 
@@ -77,12 +78,6 @@ ERROR_FIELDS = HEADER + (
 )
 
 
-def text_schema(fields: tuple[PayloadField, ...]) -> StructType:
-    """All payload fields as text, plus the corrupt-record column."""
-    return StructType([StructField(f.json_name, StringType()) for f in fields]
-                      + [StructField(CORRUPT, StringType())])
-
-
 def materialize(df: DataFrame, *columns: Column) -> DataFrame:
     """Add computed columns through a generator so each is evaluated once per row.
 
@@ -95,9 +90,19 @@ def materialize(df: DataFrame, *columns: Column) -> DataFrame:
 
 
 def parse_payload(df: DataFrame, fields: tuple[PayloadField, ...], message: str = "message") -> DataFrame:
-    """Add a struct column ``_parsed`` holding the text-typed payload fields, parsed once per row."""
-    parsed = F.from_json(F.col(message), text_schema(fields), JSON_OPTIONS)
-    return materialize(df, parsed.alias(PARSED))
+    """Add a struct column ``_parsed`` holding the text-typed payload fields, parsed once per row.
+
+    The reader stops after the first value, so the payload is read as one field of
+    an object that ends with another field: text after the payload hides that field.
+    """
+    names = StructType([StructField(f.json_name, StringType()) for f in fields])
+    schema = StructType([StructField("payload", names), StructField("end", BooleanType()), StructField(CORRUPT, StringType())])
+    whole = F.concat(F.lit('{"payload":'), F.col(message), F.lit(',"end":true}'))
+    read = F.col("_read")
+    ended = F.coalesce(read.getField("end") & read.getField(CORRUPT).isNull(), F.lit(False))
+    parsed = F.struct(*[read.getField("payload").getField(f.json_name).alias(f.json_name) for f in fields],
+                      F.when(~ended, F.col(message)).alias(CORRUPT))
+    return materialize(materialize(df, F.from_json(whole, schema, JSON_OPTIONS).alias("_read")), parsed.alias(PARSED)).drop("_read")
 
 
 def decode_payload(df: DataFrame, fields: tuple[PayloadField, ...], message: str = "message",

@@ -14,6 +14,10 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
+# The same without an exponent, whose integer part is what stands before the point.
+PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+
+
 def is_blank(c: Column) -> Column:
     """True for null, empty, or only U+0020 spaces; a tab is not blank."""
     return c.isNull() | (F.replace(c, F.lit(" "), F.lit("")) == F.lit(""))
@@ -33,9 +37,11 @@ def truncated_long(c: Column) -> Column:
     ``'1487520686542.5'`` gives 1487520686542 and ``'-2.9'`` gives -2; text that is
     not a number, or does not fit, gives null.
     """
-    whole = strict_long(c)
-    frac = F.when(c.rlike(NUMBER_PATTERN), c.try_cast("decimal(38,9)").try_cast("bigint"))
-    return F.coalesce(whole, frac)
+    plain = F.when(c.rlike(PLAIN_NUMBER_PATTERN), F.substring_index(c, ".", 1))
+    whole = F.when(plain.isin("", "+", "-"), F.lit(0)).otherwise(plain.try_cast("bigint"))
+    # Only numbers with an exponent go through a decimal.
+    power = F.when(c.rlike(NUMBER_PATTERN), c.try_cast("decimal(38,9)").try_cast("bigint"))
+    return F.when(plain.isNull(), power).otherwise(whole)
 
 
 def zero_pad(c: Column, width: int) -> Column:

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from applogkit.config import DEFAULT_TZ
 
+# Epoch ms of the years 1 to 9999, a day in from either end so that every zone's time fits.
+FIRST_MS, LAST_MS = -62135510400000, 253402214399999
 
 
 def _epoch_ntz() -> Column:
@@ -36,8 +38,12 @@ def _col(c: Column | str) -> Column:
 
 
 def local_time(ms: Column | str, tz: str = DEFAULT_TZ) -> Column:
-    """Wall-clock time in ``tz`` of an epoch-ms column, as TIMESTAMP_NTZ."""
-    utc = F.timestamp_add("MILLISECOND", _col(ms), _epoch_ntz())
+    """Wall-clock time in ``tz`` of an epoch-ms column, as TIMESTAMP_NTZ.
+
+    Values outside the years 1 to 9999, such as nanoseconds, have none: null.
+    """
+    known = F.when(_col(ms).between(FIRST_MS, LAST_MS), _col(ms))
+    utc = F.timestamp_add("MILLISECOND", known, _epoch_ntz())
     if tz == "UTC":
         return utc
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)

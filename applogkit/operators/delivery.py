@@ -2,8 +2,7 @@
 
 Bus records carry ``topic``, ``kafka_partition``, ``kafka_offset`` and
 ``arrival_ts``. Per-partition lookups (resume positions, end offsets) have one
-row per topic partition, a bound fixed by the bus layout, so they are broadcast
-after their size is checked.
+row per topic partition; Spark picks the join from their size at run time.
 """
 
 from __future__ import annotations
@@ -17,22 +16,6 @@ from applogkit.operators.activity import number_in_order
 
 PARTITION = ["topic", "kafka_partition"]
 
-# Largest lookup table joined by broadcast; larger ones take a shuffle join.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join with ``small`` broadcast when its row count is within ``row_limit``.
-
-    The count runs on the already aggregated side; beyond the limit the join
-    falls back to a shuffle join planned by Spark.
-    """
-    if small.count() <= row_limit:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
-
-
 def duplicate_delivery_report(messages: DataFrame) -> DataFrame:
     """Per topic: deliveries, distinct records, records delivered more than once,
     and records whose exact payload an earlier record of the topic already carried."""
@@ -82,7 +65,7 @@ def consumer_lag_report(spark: SparkSession, commits: DataFrame, messages: DataF
         F.count(F.lit(1)).alias("commits"),
         F.sum((F.col("next_offset") < F.col("_prev")).cast("bigint")).alias("resets"))
     ends = messages.groupBy(*PARTITION).agg((F.max("kafka_offset") + F.lit(1)).alias("end_offset"))
-    joined = join_small(per_group, ends, PARTITION, "left")
+    joined = per_group.join(ends, PARTITION, "left")
     return joined.select(*group, "committed", "end_offset", (F.col("end_offset") - F.col("committed")).alias("lag"),
                          "commits", F.coalesce(F.col("resets"), F.lit(0)).cast("bigint").alias("resets"))
 
@@ -101,7 +84,7 @@ def stream_resume(spark: SparkSession, messages: DataFrame, commits: DataFrame,
     """
     positions = resume_positions(commits, group_id)
     recs = messages.select("msg_id", *PARTITION, "kafka_offset")
-    joined = join_small(recs, positions, PARTITION, "left")
+    joined = recs.join(positions, PARTITION, "left")
     pending = joined.where(F.col("resume_offset").isNull() | (F.col("kafka_offset") >= F.col("resume_offset")))
     return pending.select("msg_id", *PARTITION, "kafka_offset").distinct()
 
@@ -126,7 +109,7 @@ def bounded_backfill(spark: SparkSession, messages: DataFrame,
     offsets = messages.select(*PARTITION, "kafka_offset").distinct()
     numbered = number_in_order(spark, offsets, [*PARTITION, "kafka_offset"], "_pos")
     firsts = numbered.groupBy(*PARTITION).agg(F.min("_pos").alias("_first"))
-    indexed = join_small(numbered, firsts, PARTITION)
+    indexed = numbered.join(firsts, PARTITION)
     batch_no = F.floor((F.col("_pos") - F.col("_first")) / F.lit(cap)).cast("bigint")
     return indexed.groupBy(batch_no.alias("batch_no"), *PARTITION).agg(
         F.min("kafka_offset").alias("from_offset"),

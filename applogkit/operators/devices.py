@@ -44,9 +44,15 @@ def coerce_numeric_columns(reports: DataFrame, columns: dict[str, str]) -> DataF
     return reports.select("report_id", *[as_long(src).alias(dst) for src, dst in columns.items()])
 
 
+def _whole_json(text: Column, kind: str) -> Column:
+    """The value of a JSON text, or null when more follows after it (a later field is then not found)."""
+    read = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":true}')), f"value {kind}, end boolean", LENIENT_JSON)
+    return F.when(read.getField("end"), read.getField("value"))
+
+
 def json_string_array(text: Column) -> Column:
     """A JSON array of strings (single quotes accepted), or null when the text is not one."""
-    return F.from_json(text, "array<string>", LENIENT_JSON)
+    return _whole_json(text, "array<string>")
 
 
 def explode_json_arrays(reports: DataFrame, col: str = "installed_apps", out: str = "app_id") -> DataFrame:
@@ -63,7 +69,7 @@ def json_object_entries(text: Column) -> Column:
     not a JSON object gives null. The parsed map keeps repeated names in input
     order, so an entry is kept only when no later entry has its name.
     """
-    entries = F.map_entries(F.from_json(text, "map<string,string>", LENIENT_JSON))
+    entries = F.map_entries(_whole_json(text, "map<string,string>"))
     return F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)),
                                                      lambda later: later.getField("key") == e.getField("key")))
 

@@ -74,7 +74,7 @@ def weekly_retention_cohorts(launches: DataFrame, weeks: int = 8, tz: str = DEFA
     Works on distinct (user, week) pairs; the per-user minimum is a window over
     one user's weeks, bounded by the number of weeks covered.
     """
-    df = _with_time(launches, tz)
+    df = _with_time(launches, tz).where(F.col("user_id").isNotNull())
     pairs = df.select("user_id", T.sunday_week_start(F.col("_date")).alias("week")).distinct()
     by_user = Window.partitionBy("user_id")
     cohorts = pairs.select("user_id", "week", F.min("week").over(by_user).alias("cohort"))
@@ -87,7 +87,7 @@ def weekly_retention_cohorts(launches: DataFrame, weeks: int = 8, tz: str = DEFA
 
 def new_vs_returning_daily(launches: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Per local day: users seen for the first time and users active before."""
-    df = _with_time(launches, tz)
+    df = _with_time(launches, tz).where(F.col("user_id").isNotNull())
     pairs = df.select("user_id", F.col("_date").alias("d")).distinct()
     first = F.min("d").over(Window.partitionBy("user_id"))
     flagged = pairs.select("d", (F.col("d") == first).alias("is_new"))

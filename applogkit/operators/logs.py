@@ -99,7 +99,7 @@ def startup_stages(records: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     reason = (F.when(~F.col("decoded"), F.lit("malformed_json"))
               .when(~F.col("valid"), F.lit(None))
               .when(F.col("user_num").isNull(), F.lit("bad_user_id"))
-              .when(F.col("start_time_ms").isNull(), F.lit("bad_start_time")))
+              .when(F.col("hour").isNull(), F.lit("bad_start_time")))
     return (staged
             .withColumn("valid", valid)
             .withColumn("user_num", F.when(F.col("valid"), F.col("_user_num")))

@@ -42,7 +42,7 @@ def error_counts_by_major_daily(errors: DataFrame, tz: str = DEFAULT_TZ) -> Data
 
 def error_signature(detail: F.Column) -> F.Column:
     """First line of an error detail (the whole text when it has no line break)."""
-    return F.substring_index(detail, "\n", 1)
+    return F.substring_index(F.substring_index(detail, "\r\n", 1), "\n", 1)
 
 
 def top_error_signatures(errors: DataFrame, k: int = 20) -> DataFrame:

@@ -91,3 +91,24 @@ def test_coerce_dispatches_on_type(spark):
     rows = spark.createDataFrame([(1, 5, 2.0, "7"), (2, None, 2.5, None)], "report_id bigint, a int, b double, c string")
     got = {r.report_id: (r.a, r.b, r.c) for r in devices.coerce_numeric_columns(rows, {"a": "a", "b": "b", "c": "c"}).collect()}
     assert got == {1: (5, 0, 7), 2: (0, 0, 0)}
+
+
+def test_text_after_a_payload_makes_it_malformed(spark):
+    from applogkit.functions.payloads import STARTUP_FIELDS, decode_payload
+
+    # Deliberately odd payloads, made up for this test.
+    good = '{"userId":"u","startTimeInMs":%s}'
+    texts = [good % "1487520686542.999", good % "-0.5", good % "1" + " junk", good % "1" + good % "2",
+             good % "1" + "],[" + good % "2", good % "1" + "," + good % "2", good % "NaN"]
+    rows = decode_payload(spark.createDataFrame(list(enumerate(texts)), "n int, message string"), STARTUP_FIELDS).orderBy("n").collect()
+    assert [bool(r.object_ok and r.numbers_ok) for r in rows] == [True, True, False, False, False, False, False]
+    assert [r.start_time_ms for r in rows[:2]] == [1487520686542, 0]
+
+
+def test_text_after_report_json_gives_no_rows(spark):
+    from applogkit.operators.devices import explode_json_arrays, flatten_json_objects
+
+    reports = spark.createDataFrame([(1, "['x','y'] junk", '{"a":1} junk'), (2, "['x']", "{'a':1}")],
+                                    "report_id long, installed_apps string, settings string")
+    assert [tuple(r) for r in explode_json_arrays(reports).collect()] == [(2, 0, "x")]
+    assert [tuple(r) for r in flatten_json_objects(reports).collect()] == [(2, "a", "1")]
