@@ -114,7 +114,7 @@ FROM t GROUP BY ALL
 
 WEEKLY_RETENTION_COHORTS_SQL = f"""
 WITH {_LAUNCHES},
-uw AS (SELECT DISTINCT user_id, {_SUNDAY} AS week FROM t),
+uw AS (SELECT DISTINCT user_id, {_SUNDAY} AS week FROM t WHERE user_id IS NOT NULL),
 c AS (SELECT user_id, week, min(week) OVER (PARTITION BY user_id) AS cohort FROM uw)
 SELECT strftime(cohort, '%Y-%m-%d') AS cohort_week, CAST((week - cohort) // 7 AS INTEGER) AS week_offset,
        count(*) AS users
@@ -124,7 +124,7 @@ GROUP BY ALL
 
 NEW_VS_RETURNING_DAILY_SQL = f"""
 WITH {_LAUNCHES},
-ud AS (SELECT DISTINCT user_id, d FROM t),
+ud AS (SELECT DISTINCT user_id, d FROM t WHERE user_id IS NOT NULL),
 f AS (SELECT d, d = min(d) OVER (PARTITION BY user_id) AS is_new FROM ud)
 SELECT strftime(d, '%Y-%m-%d') AS day, count(*) FILTER (WHERE is_new) AS new_users,
        count(*) FILTER (WHERE NOT is_new) AS returning_users

@@ -79,7 +79,7 @@ def city_counter_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     deltas = _batch_deltas(spark, base_dir)
     counter_store.write_deltas(deltas, store)
     rewrite = deltas.where(F.col("batch_id").between(REWRITE_FROM_BATCH, REWRITE_TO_BATCH))
-    counter_store.write_deltas(rewrite, store)
+    counter_store.write_deltas(rewrite, store, replaces=(REWRITE_FROM_BATCH, REWRITE_TO_BATCH))
     return counter_store.batch_totals(spark, store)
 
 
@@ -136,12 +136,13 @@ def _batch_archive(spark: SparkSession, base_dir: str, archive_dir: str) -> None
     archive.write_archive(archive.archive_lines(bus.distinct()), archive_dir)
 
 
-def backfill_day(spark: SparkSession, base_dir: str, archive_dir: str, from_ms: int, to_ms: int) -> None:
-    """Rebuild the archive folders of arrivals in [from_ms, to_ms), replacing only those folders."""
+def backfill_day(spark: SparkSession, base_dir: str, archive_dir: str, from_ms: int, to_ms: int,
+                 ym: str, dd: str) -> None:
+    """Rebuild the archive of the local day ``ym``/``dd``, whose arrivals lie in [from_ms, to_ms)."""
     bus = read_table(spark, base_dir, "log_messages").select("msg_id", "arrival_ts", "message")
-    ms = F.unix_millis("arrival_ts")
-    day = bus.where((ms >= F.lit(from_ms)) & (ms < F.lit(to_ms))).distinct()
-    archive.write_archive(archive.archive_lines(day), archive_dir, replace_folders=True)
+    arrived = F.col("arrival_ts")
+    day = bus.where((arrived >= F.timestamp_millis(F.lit(from_ms))) & (arrived < F.timestamp_millis(F.lit(to_ms)))).distinct()
+    archive.replace_day(archive.archive_lines(day), archive_dir, ym, dd)
 
 
 def backfill_raw_archive(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,7 +150,7 @@ def backfill_raw_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "archive-backfill")
     _batch_archive(spark, base_dir, f"{run}/archive")
     for _ in range(2):
-        backfill_day(spark, base_dir, f"{run}/archive", BACKFILL_FROM_MS, BACKFILL_TO_MS)
+        backfill_day(spark, base_dir, f"{run}/archive", BACKFILL_FROM_MS, BACKFILL_TO_MS, BACKFILL_YM, BACKFILL_DD)
     return archive.read_archive(spark, f"{run}/archive", ym=BACKFILL_YM, dd=BACKFILL_DD)
 
 

@@ -15,8 +15,6 @@ Totals = latest snapshot + current deltas after its cut-off.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,16 +24,31 @@ DELTA_SCHEMA = "write BIGINT, batch_id BIGINT, city STRING, delta BIGINT"
 SNAPSHOT_SCHEMA = "upto BIGINT, city STRING, snapshot_count BIGINT"
 
 
-def next_write_number() -> int:
-    """A write number later than any earlier one: the wall clock in microseconds."""
-    return time.time_ns() // 1000
+def _writes(spark: SparkSession, store_dir: str) -> DataFrame:
+    return spark.read.schema(DELTA_SCHEMA).parquet(f"{store_dir}/deltas")
+
+
+def next_write_number(spark: SparkSession, store_dir: str) -> int:
+    """One more than the largest number in the store."""
+    if not path_exists(spark, f"{store_dir}/deltas"):
+        return 1
+    return (_writes(spark, store_dir).agg(F.max("write")).first()[0] or 0) + 1
+
 
+def write_deltas(deltas: DataFrame, store_dir: str, write_number: int | None = None,
+                 replaces: tuple[int, int] | None = None) -> int:
+    """Store (batch_id, city, delta) rows as one write; returns its number.
 
-def write_deltas(deltas: DataFrame, store_dir: str, write_number: int | None = None) -> int:
-    """Store (batch_id, city, delta) rows as one write; returns its number."""
-    n = next_write_number() if write_number is None else write_number
-    deltas.select("batch_id", "city", F.col("delta").cast("bigint")).write.mode("overwrite").parquet(
-        f"{store_dir}/deltas/write={n}")
+    ``replaces`` names the first and last batch that the write covers: those without
+    rows in it lose their earlier ones. An entry without a city marks such a batch.
+    """
+    spark = deltas.sparkSession
+    n = next_write_number(spark, store_dir) if write_number is None else write_number
+    rows = deltas.select("batch_id", "city", F.col("delta").cast("bigint"))
+    if replaces and path_exists(spark, f"{store_dir}/deltas"):
+        covered = _writes(spark, store_dir).where(F.col("batch_id").between(*replaces)).select("batch_id").distinct()
+        rows = rows.unionByName(covered.select("batch_id", F.lit(None).cast("string").alias("city"), F.lit(0).cast("bigint").alias("delta")))
+    rows.write.mode("overwrite").parquet(f"{store_dir}/deltas/write={n}")
     return n
 
 
@@ -50,9 +63,9 @@ def latest_snapshot_cutoff(spark: SparkSession, store_dir: str) -> int | None:
 
 def current_deltas(spark: SparkSession, store_dir: str) -> DataFrame:
     """Each batch's rows from its latest write (batch_id, city, delta)."""
-    rows = spark.read.schema(DELTA_SCHEMA).parquet(f"{store_dir}/deltas")
+    rows = _writes(spark, store_dir)
     latest = F.max("write").over(Window.partitionBy("batch_id"))
-    return rows.withColumn("_latest", latest).where(F.col("write") == F.col("_latest")).select(
+    return rows.withColumn("_latest", latest).where((F.col("write") == F.col("_latest")) & F.col("city").isNotNull()).select(
         "batch_id", "city", "delta")
 
 
@@ -66,9 +79,11 @@ def compact(spark: SparkSession, store_dir: str, cutoff_batch: int) -> None:
     folded = deltas.where(low).groupBy("city").agg(F.sum("delta").cast("bigint").alias("snapshot_count"))
     if previous is not None:
         old = spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{store_dir}/snapshots").where(
-            F.col("upto") == F.lit(previous)).select("city", "snapshot_count")
+            (F.col("upto") == F.lit(previous)) & F.col("city").isNotNull()).select("city", "snapshot_count")
         folded = old.unionByName(folded).groupBy("city").agg(
             F.sum("snapshot_count").cast("bigint").alias("snapshot_count"))
+    # An entry without a city keeps the cut-off when nothing lies before it.
+    folded = folded.unionByName(spark.createDataFrame([(None, 0)], "city string, snapshot_count bigint"))
     folded.write.mode("overwrite").parquet(f"{store_dir}/snapshots/upto={cutoff_batch}")
 
 
@@ -82,7 +97,7 @@ def totals(spark: SparkSession, store_dir: str) -> DataFrame:
     else:
         later = deltas.where(F.col("batch_id") > F.lit(cutoff))
         snap = spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{store_dir}/snapshots").where(
-            F.col("upto") == F.lit(cutoff)).select("city", "snapshot_count")
+            (F.col("upto") == F.lit(cutoff)) & F.col("city").isNotNull()).select("city", "snapshot_count")
     later_per_city = later.groupBy("city").agg(F.sum("delta").cast("bigint").alias("later_count"))
     if snap is None:
         joined = later_per_city.withColumn("snapshot_count", F.lit(0).cast("bigint"))

@@ -27,9 +27,7 @@ from applogkit.functions.timecols import ts_to_ms
 from applogkit.operators import delivery, logs
 from applogkit.operators.activity import KEY
 from applogkit.sources import counter_store
-
-# How long copies of one bus record may trail each other in arrival order.
-DEDUP_DELAY = "10 minutes"
+from applogkit.sources.streams import once_per_record
 
 KEY_COLUMNS = ["batch_id", *KEY, "first_arrival_ms", "first_msg_id", "city"]
 LEDGER_COLUMNS = ["batch_id", "topic", "kafka_partition", "from_offset", "until_offset", "records"]
@@ -70,15 +68,14 @@ def start_city_counter(bus_stream: DataFrame, store_dir: str, checkpoint_dir: st
                        tz: str = DEFAULT_TZ) -> StreamingQuery:
     """Start the counter over a stream of bus records.
 
-    Copies of a record (same ``msg_id`` and arrival time) are dropped across
-    micro-batches while the arrival watermark can still see them.
+    Copies of a record (same ``msg_id``) are dropped across micro-batches.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``; the default is a
     5-second processing-time trigger, ``{"availableNow": True}`` drains what is
     there and stops.
     """
     trig = trigger or {"processingTime": f"{batch_ms // 1000} seconds"}
-    once = bus_stream.withWatermark("arrival_ts", DEDUP_DELAY).dropDuplicatesWithinWatermark(["msg_id"])
+    once = once_per_record(bus_stream)
     return (once.writeStream
             .foreachBatch(lambda df, epoch_id: write_batch(df, epoch_id, store_dir, batch_ms, tz))
             .option("checkpointLocation", checkpoint_dir)
@@ -110,11 +107,19 @@ def folded_cutoff(spark: SparkSession, store_dir: str) -> int | None:
 def window_deltas(spark: SparkSession, store_dir: str, after_batch: int | None = None,
                   before_batch: int | None = None) -> DataFrame:
     """Per (arrival window, city): keys the window credits to the city, from the key rows."""
+    return _deltas_of(_keys_between(spark, store_dir, after_batch, before_batch))
+
+
+def _keys_between(spark: SparkSession, store_dir: str, after_batch: int | None, before_batch: int | None) -> DataFrame:
     keys = read_store(spark, store_dir, "key")
     if after_batch is not None:
         keys = keys.where(F.col("batch_id") > F.lit(after_batch))
     if before_batch is not None:
         keys = keys.where(F.col("batch_id") < F.lit(before_batch))
+    return keys
+
+
+def _deltas_of(keys: DataFrame) -> DataFrame:
     per_key = keys.groupBy("batch_id", *KEY).agg(
         F.min(F.struct("first_arrival_ms", "first_msg_id", "city")).getField("city").alias("city"))
     return per_key.groupBy("batch_id", "city").agg(F.count(F.lit(1)).alias("delta"))
@@ -123,21 +128,43 @@ def window_deltas(spark: SparkSession, store_dir: str, after_batch: int | None =
 def fold_closed_windows(spark: SparkSession, store_dir: str, before_batch: int) -> None:
     """Fold the key rows of every window before ``before_batch`` into a per-city snapshot.
 
-    Call it for windows no record can still arrive in (older than the arrival
-    watermark). The windows' deltas and then the snapshot are committed before
-    any reader relies on them; readers then take the snapshot plus key rows of
-    later windows, and the folded epochs can be retired by retention.
+    Readers then take the snapshot plus the key rows of later windows. A record that
+    arrives for a folded window still counts: the windows it touches are counted anew
+    and replace what they had put into the snapshot, so key rows have to stay for as
+    long as records can come late.
     """
     previous = folded_cutoff(spark, store_dir)
-    deltas = window_deltas(spark, store_dir, after_batch=previous, before_batch=before_batch)
+    last_epoch = read_store(spark, store_dir, "key").agg(F.max("epoch")).first()[0]
+    keys = _keys_between(spark, store_dir, previous, before_batch).where(F.col("epoch") <= F.lit(last_epoch))
+    deltas = _deltas_of(keys)
+    if previous is not None:
+        deltas = deltas.unionByName(_late_changes(spark, store_dir, previous, last_epoch).withColumn("batch_id", F.lit(previous + 1)))
+        deltas = deltas.groupBy("batch_id", "city").agg(F.sum("delta").alias("delta"))
     counter_store.write_deltas(deltas, _folded_dir(store_dir))
+    spark.range(1).select(F.lit(last_epoch).cast("bigint").alias("last_epoch")).write.mode("overwrite").parquet(
+        f"{_folded_dir(store_dir)}/epochs/upto={before_batch - 1}")
     counter_store.compact(spark, _folded_dir(store_dir), before_batch - 1)
 
 
+def _late_changes(spark: SparkSession, store_dir: str, cutoff: int, upto_epoch: int | None = None) -> DataFrame:
+    """Per city, what records that came after the last fold change in the folded windows."""
+    folded = spark.read.parquet(f"{_folded_dir(store_dir)}/epochs").where(F.col("upto") == F.lit(cutoff)).first()["last_epoch"]
+    keys = _keys_between(spark, store_dir, None, cutoff + 1)
+    if upto_epoch is not None:
+        keys = keys.where(F.col("epoch") <= F.lit(upto_epoch))
+    touched = keys.where(F.col("epoch") > F.lit(folded)).select("batch_id").distinct()
+    again = keys.join(touched, "batch_id")
+    before = _deltas_of(again.where(F.col("epoch") <= F.lit(folded))).withColumn("delta", -F.col("delta"))
+    return _deltas_of(again).unionByName(before).groupBy("city").agg(F.sum("delta").alias("delta"))
+
+
 def city_counters(spark: SparkSession, store_dir: str) -> DataFrame:
     """Current counter of every city with a count above 0: folded snapshot plus later windows."""
     cutoff = folded_cutoff(spark, store_dir)
-    live = window_deltas(spark, store_dir, after_batch=cutoff).groupBy("city").agg(
+    live = window_deltas(spark, store_dir, after_batch=cutoff).select("city", "delta")
+    if cutoff is not None:
+        live = live.unionByName(_late_changes(spark, store_dir, cutoff))
+    live = live.groupBy("city").agg(
         F.sum("delta").cast("bigint").alias("user_count"))
     if cutoff is None:
         return live

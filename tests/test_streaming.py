@@ -253,3 +253,50 @@ def test_hourly_counts_with_rocksdb_state(spark, scratch):
     users = {(r.hour, r.app_id): r.users
              for r in aggregates.read_latest(spark, f"{scratch}/out", ["hour", "app_id"], ["users"]).collect()}
     assert users == {("2017030108", "app.one"): 3, ("2017022716", "app.one"): 1}
+
+
+# Landings out of arrival order: hours behind, with a copy of a late record, and odd start times.
+LATE = [
+    [(1, T0 + 7200_000, startup(uid="user1", city="A"))],
+    [(2, T0, startup(uid="user2", city="A")), (3, T0 + 1, startup(uid="user3", city="B"))],
+    [(2, T0, startup(uid="user2", city="A")), (4, T0 + 3600_000, startup(uid="user4", city="B", start=1488326400000000000))],
+    [(5, T0 + 2, startup(uid="user5", city="B", start=9223372036854775807)), (6, T0 + 3, startup(uid="user6", city="B"))],
+]
+
+
+def test_late_records_count_in_every_stream(spark, scratch):
+    landing = f"{scratch}/landing"
+    for step in (LATE[:2], LATE[2:]):
+        for rows in step:
+            spark.createDataFrame(bus_rows(rows), BUS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        run(city_counter.start_city_counter(bus_file_stream(spark, landing, 1), f"{scratch}/store", f"{scratch}/cp", DRAIN))
+        run(aggregates.start_update_query(aggregates.hourly_launches_stream(bus_file_stream(spark, landing, 1)),
+                                          f"{scratch}/out", f"{scratch}/ocp", DRAIN))
+        run(archive.start_archive_stream(bus_file_stream(spark, landing, 1), f"{scratch}/archive", f"{scratch}/acp", DRAIN))
+        if step is LATE[:2] or step == LATE[:2]:
+            city_counter.fold_closed_windows(spark, f"{scratch}/store", (T0 + 7200_000) // W + 1)
+    assert {r.city: r.user_count for r in city_counter.city_counters(spark, f"{scratch}/store").collect()} == {"A": 2, "B": 2}
+    assert {r.msg_id: r.reason for r in city_counter.quarantined(spark, f"{scratch}/store").collect()} == {
+        4: "bad_start_time", 5: "bad_start_time"}
+    assert city_counter.offset_ledger(spark, f"{scratch}/store").agg(F.sum("records")).first()[0] == 6
+    assert aggregates.read_latest(spark, f"{scratch}/out", ["hour", "app_id"], ["launches"]).agg(F.sum("launches")).first()[0] == 4
+    assert archive.read_archive(spark, f"{scratch}/archive").count() == 6
+    city_counter.fold_closed_windows(spark, f"{scratch}/store", (T0 + 7200_000) // W + 2)
+    assert {r.city: r.user_count for r in city_counter.city_counters(spark, f"{scratch}/store").collect()} == {"A": 2, "B": 2}
+
+
+def test_an_empty_rewrite_replaces_and_an_empty_fold_keeps_its_cutoff(spark, scratch):
+    kinds, store = "batch_id bigint, city string, delta bigint", f"{scratch}/store"
+    counter_store.write_deltas(spark.createDataFrame([(5, "A", 2), (6, "A", 1)], kinds), store)
+    counter_store.write_deltas(spark.createDataFrame([], kinds), store, replaces=(5, 5))
+    assert [tuple(r) for r in counter_store.batch_totals(spark, store).collect()] == [("A", 1, 1)]
+    counter_store.compact(spark, store, 3)
+    assert [(r.city, r.last_batch_id, r.user_count) for r in counter_store.totals(spark, store).collect()] == [("A", 3, 1)]
+
+
+def test_a_rebuilt_day_loses_stale_minutes(spark, scratch):
+    lines = spark.createDataFrame([("x", "201703", "01", "0800"), ("y", "201703", "01", "0900"), ("z", "201703", "02", "0800")],
+                                  "value string, ym string, dd string, hm string")
+    archive.write_archive(lines, scratch + "/archive")
+    archive.replace_day(lines.where("value = 'x'"), scratch + "/archive", "201703", "01")
+    assert sorted(r.value for r in archive.read_archive(spark, scratch + "/archive").collect()) == ["x", "z"]
