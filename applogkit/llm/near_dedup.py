@@ -74,10 +74,8 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["node", "shingles"])
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those pairs (a, b) whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = keep(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets, "node bigint, shingles array<bigint>"))
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those pairs (a, b) whose full shingle sets (node, shingles) are similar enough."""
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
             .select("a", "b", (F.size("of_a") + F.size("of_b")).alias("total"),
@@ -127,7 +125,10 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     rows = keep(rows.join(shared, "bucket"))
     members = keep(rows.join(rows.groupBy("node").agg(F.sum("size").alias("meetings")), "node"))
-    found = keep(_confirmed(keep(_starred(members.withColumn("component", F.col("node")), (F.col("meetings"), 1))), docs))
+    # Only documents that meet another one need their full set again; it serves every pass.
+    sets = keep(docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+                .mapInArrow(_full_sets, "node bigint, shingles array<bigint>"))
+    found = keep(_confirmed(keep(_starred(members.withColumn("component", F.col("node")), (F.col("meetings"), 1))), sets))
     links, turn = found, 0
     while not found.isEmpty():
         turn += 1
@@ -138,7 +139,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         loose = F.struct(F.col("component") == F.col("node"), F.xxhash64("node", "bucket", F.lit(turn)))
         # The same central members would only repeat their comparisons after the first of these passes.
         pairs = _starred(placed, (loose, 1), *[(F.col("meetings"), MORE_CENTRES)] * (turn == 1))
-        found = keep(_confirmed(keep(pairs), docs))
+        found = keep(_confirmed(keep(pairs), sets))
         links = links.unionByName(found)
     groups = connected_components(links)
     named = classes.join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
