@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from applogkit.session import shared_root
+from applogkit.session import new_run_dir
 
 
 def keep(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and go on from there, so a lost executor costs no recomputation."""
-    shared_root(df.sparkSession)
-    return df.checkpoint()
+    """Write ``df`` under the shared checkpoint folder and go on from there, so a lost executor costs no recomputation.
+
+    The table is Parquet: small on disk, read by column, and of a known size when joins are planned.
+    """
+    path = new_run_dir(df.sparkSession, "kept")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
