@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from applogkit.config import DEFAULT_TZ
+from applogkit.config import DEFAULT_TZ, USER_PREFIX_LEN
 from applogkit.functions import timecols as T
+from applogkit.functions.text import strict_long
 
 
 def _with_time(launches: DataFrame, tz: str) -> DataFrame:
@@ -148,3 +149,41 @@ def approx_active_time_quantiles(launches: DataFrame, accuracy: int = 10000) ->
     q = F.percentile_approx("active_time_ms", [0.5, 0.95], accuracy)
     return df.groupBy("app_id").agg(F.count(F.lit(1)).alias("rows"), q.alias("_q")).select(
         "app_id", "rows", F.col("_q")[0].cast("bigint").alias("p50_ms"), F.col("_q")[1].cast("bigint").alias("p95_ms"))
+
+
+def launch_drop_alerts(launches: DataFrame, first_ms: int, end_ms: int, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Days on which an app had less than half the launches of the same weekday in the four weeks before.
+
+    Launches from ``first_ms`` to before ``end_ms`` count. An app is watched from its first
+    day with a launch to the last day of that time; days without launches count as 0.
+    """
+    timed = launches.where(F.col("app_id").isNotNull() & F.col("start_time_ms").between(first_ms, end_ms - 1))
+    daily = timed.groupBy("app_id", T.local_date("start_time_ms", tz).alias("date")).agg(F.count("*").alias("n"))
+    last = T.local_date(F.lit(end_ms - 1), tz)
+    watched = daily.groupBy("app_id").agg(F.min("date").alias("begin")).select("app_id", F.explode(F.sequence("begin", last)).alias("date"))
+    filled = watched.join(daily, ["app_id", "date"], "left").withColumn("launches", F.coalesce("n", F.lit(0)))
+    by_day = Window.partitionBy("app_id").orderBy("date")
+    expected = sum((F.lag("launches", 7 * k).over(by_day) for k in (2, 3, 4)), F.lag("launches", 7).over(by_day)) / 4
+    return (filled.withColumn("expected", expected).where(F.col("launches") < F.col("expected") / 2)
+            .select(_day("date").alias("day"), "app_id", "launches", "expected"))
+
+
+def user_profiles(launches: DataFrame, visits: DataFrame, reports: DataFrame, end_ms: int, tz: str = DEFAULT_TZ) -> DataFrame:
+    """One row per user number found in launches, page visits or device reports.
+
+    Start times count from 1970 to before ``end_ms``. The home city, whatever its case and
+    edge spaces, and the main app are those with most launches. Users missing in a table
+    have 0 there; rows without a user number are left out.
+    """
+    sent = strict_long(F.expr(f"substring(user_id, {USER_PREFIX_LEN + 1})"))
+    ms, city = F.when(F.col("start_time_ms").between(1, end_ms - 1), F.col("start_time_ms")), F.lower(F.trim("city"))
+    ran = launches.select(sent.alias("user_num"), ms.alias("ms"), T.local_date(ms, tz).alias("date"),
+                          F.when(city != "", city).alias("city"), "app_id").groupBy("user_num").agg(
+        F.count("*").alias("launches"), F.size(F.collect_set("date")).cast("bigint").alias("active_days"), F.max("ms").alias("last_ms"),
+        F.mode("city", True).alias("home_city"), F.mode("app_id", True).alias("main_app"))
+    seen = visits.groupBy(sent.alias("user_num")).agg(F.count("*").alias("page_views"), F.sum("stay_duration_secs").alias("stay_secs"))
+    told = reports.groupBy(strict_long(F.replace("device_ref", F.lit(" "), F.lit(""))).alias("user_num")).agg(F.count("*").alias("reports"))
+    found = [df.where("user_num is not null") for df in (ran, seen, told)]
+    texts = ("user_num", "last_ms", "home_city", "main_app")
+    joined = found[0].join(found[1], "user_num", "full").join(found[2], "user_num", "full")
+    return joined.select(*[c if c in texts else F.coalesce(c, F.lit(0)).alias(c) for c in joined.columns])

@@ -57,3 +57,28 @@ def top_error_signatures(errors: DataFrame, k: int = 20) -> DataFrame:
     top = per_sig.orderBy(*order).limit(k)
     ranked = top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "signature", "errors", "apps")
     return ranked.withColumn("rank", F.col("rank").cast("int"))
+
+
+def session_paths(visits: DataFrame, top: int = 10, block: int = 100_000) -> DataFrame:
+    """The ``top`` three-page paths per app, from visits that follow each other in a session.
+
+    A user's visits are ordered within blocks of visit ids; paths across blocks are found
+    from the two visits at either end of each, so a busy user is never sorted as a whole.
+    """
+    user = ["user_id", "app_id"]
+    rows = visits.select(*user, "visit_id", F.floor(F.col("visit_id") / block).alias("block"),
+                         F.struct(F.col("page_visit_index").alias("i"), F.col("current_page").alias("page")).alias("at"))
+
+    def followed(df: DataFrame, *keys: str) -> DataFrame:
+        order = Window.partitionBy(*user, *keys).orderBy("visit_id")
+        return df.select(*df.columns, F.row_number().over(order).alias("place"), F.lead("at").over(order).alias("second"),
+                         F.lead("at", 2).over(order).alias("third"), F.lead("block", 2).over(order).alias("last_block"))
+
+    inside = followed(rows, "block")
+    ends = followed(inside.where("place <= 2 or third is null").select(rows.columns)).where("block <> last_block")
+    paths = inside.where("third is not null").unionByName(ends).where("second.i = at.i + 1 and third.i = second.i + 1")
+    pages = {"page1": F.col("at.page"), "page2": F.col("second.page"), "page3": F.col("third.page")}
+    counted = (paths.select(*user, *[c.alias(name) for name, c in pages.items()]).dropna(subset=list(pages))
+               .groupBy("app_id", *pages).agg(F.count("*").alias("times"), F.count_distinct("user_id").alias("users")))
+    rank = F.row_number().over(Window.partitionBy("app_id").orderBy(F.desc("times"), *pages))
+    return counted.withColumn("rank", rank).where(F.col("rank") <= top).select("app_id", "rank", *pages, "times", "users")

@@ -150,3 +150,18 @@ def timed_events(records: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
              .when(F.col("route") == "error", F.col("create_time_ms")))
     timed = routed.select("msg_id", F.col("route").alias("kind"), "arrival_ms", event.alias("event_ms"))
     return timed.where(F.col("kind").isin("startup", "page", "error") & F.col("event_ms").isNotNull())
+
+
+def runs_and_errors(records: DataFrame) -> DataFrame:
+    """Valid startups with a start time, and errors, from one parse and once per record.
+
+    Columns: msg_id, user_id, app_id, at (epoch ms), app_version (null for errors), is_error.
+    A startup needs no numeric user id here.
+    """
+    routed = route_records(records)
+    is_error = F.col("route") == "error"
+    is_run = (F.col("route") == "startup") | F.coalesce(F.col("reason") == "bad_user_id", F.lit(False))
+    at = F.when(is_error, F.col("create_time_ms")).otherwise(F.col("start_time_ms"))
+    rows = routed.where(is_error | is_run).select(
+        "msg_id", "user_id", "app_id", at.alias("at"), F.when(~is_error, F.col("app_version")).alias("app_version"), is_error.alias("is_error"))
+    return rows.where("is_error or at is not null").distinct()

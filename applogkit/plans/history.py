@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from applogkit.functions import sqlfuncs
 from applogkit.functions.timecols import use_utc_session
-from applogkit.operators import devices, engagement, periods, timeline
+from applogkit.operators import devices, engagement, periods, releases, timeline
 from applogkit.sources.tables import TABLE_COLUMNS, read_distinct, read_table
 
 # Reference time of the span report: 2018-03-01 00:00 local (UTC+8).
 SPANS_AS_OF_MS = 1519833600000
 # Report month of the SQL period report: the local month holding this instant (March 2017).
 REPORT_MONTH_MS = 1488326400000
+# The history covers 2016-11-01 to 2018-02-28 local; other start times are clock errors.
+HISTORY_BEGIN_MS, HISTORY_END_MS = 1477929600000, 1519833600000
 
 
 def _launches(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
@@ -116,3 +118,22 @@ def measure_time_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_json_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     cols = TABLE_COLUMNS["startup_history"]
     return devices.export_json_lines(_launches(spark, base_dir, cols), cols, "log_id")
+
+
+def launch_drop_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which an app's launches fell below half of the same weekday's mean."""
+    return engagement.launch_drop_alerts(_launches(spark, base_dir, ["start_time_ms", "app_id"]), HISTORY_BEGIN_MS, HISTORY_END_MS)
+
+
+def release_uptake(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How fast users take up each app version from its release day."""
+    return releases.release_uptake(_launches(spark, base_dir, ["start_time_ms", "user_id", "app_id", "app_version"]),
+                                   read_table(spark, base_dir, "app_releases"))
+
+
+def user_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One profile per user number from launches, page visits and device reports."""
+    return engagement.user_profiles(
+        _launches(spark, base_dir, ["start_time_ms", "user_id", "city", "app_id"]),
+        read_distinct(spark, base_dir, "page_visits", "visit_id", ["user_id", "stay_duration_secs"]),
+        read_table(spark, base_dir, "device_reports"), HISTORY_END_MS)

@@ -165,3 +165,48 @@ SELECT strftime(d, '%Y-%m-%d') AS day, city, CAST(count(DISTINCT user_id) AS DOU
        count(*) AS launches
 FROM t GROUP BY ALL
 """
+
+LAUNCH_DROP_ALERTS_SQL = """
+WITH h AS (SELECT DISTINCT * FROM startup_history WHERE app_id IS NOT NULL AND start_time_ms BETWEEN 1477929600000 AND 1519833599999),
+n AS (SELECT app_id, CAST(epoch_ms(start_time_ms + 28800000) AS DATE) AS d, count(*) AS n FROM h GROUP BY ALL),
+w AS (SELECT app_id, CAST(unnest(generate_series(min(d), DATE '2018-02-28', INTERVAL 1 DAY)) AS DATE) AS d FROM n GROUP BY app_id),
+f AS (SELECT app_id, d, coalesce(n, 0) AS n FROM w LEFT JOIN n USING (app_id, d)),
+e AS (SELECT a.app_id, a.d, a.n, avg(b.n) AS expected FROM f a JOIN f b ON a.app_id = b.app_id AND a.d - b.d IN (7, 14, 21, 28)
+      GROUP BY ALL HAVING count(*) = 4)
+SELECT strftime(d, '%Y-%m-%d') AS day, app_id, n AS launches, expected FROM e WHERE n < expected / 2
+"""
+
+RELEASE_UPTAKE_SQL = """
+WITH r AS (SELECT app_id, app_version, CAST(min(released_at) + INTERVAL 8 HOUR AS DATE) AS r FROM app_releases
+           WHERE released_at IS NOT NULL GROUP BY ALL),
+u AS (SELECT DISTINCT app_id, app_version, user_id, CAST(epoch_ms(start_time_ms + 28800000) AS DATE) AS d FROM startup_history
+      WHERE start_time_ms IS NOT NULL AND user_id IS NOT NULL),
+c AS (SELECT r.app_id, r.app_version, r.r,
+        count(DISTINCT user_id) FILTER (u.app_version = r.app_version AND d < r.r) AS early_users,
+        count(DISTINCT user_id) FILTER (u.app_version = r.app_version AND d - r.r BETWEEN 0 AND 6) AS users_7d,
+        count(DISTINCT user_id) FILTER (u.app_version = r.app_version AND d - r.r BETWEEN 0 AND 29) AS users_30d,
+        count(DISTINCT user_id) FILTER (d - r.r BETWEEN 0 AND 29) AS app_users_30d
+      FROM r LEFT JOIN u ON u.app_id = r.app_id GROUP BY ALL)
+SELECT app_id, app_version, strftime(r, '%Y-%m-%d') AS release_day, early_users, users_7d, users_30d, app_users_30d,
+       CASE WHEN app_users_30d > 0 THEN users_30d / app_users_30d END AS uptake FROM c
+"""
+
+USER_PROFILES_SQL = """
+WITH h AS (SELECT DISTINCT *, substr(user_id, 5) AS t, CASE WHEN start_time_ms > 0 AND start_time_ms < 1519833600000 THEN start_time_ms END AS ms
+           FROM startup_history),
+l AS (SELECT *, TRY_CAST(t AS BIGINT) AS user_num FROM h WHERE regexp_full_match(t, '[+-]?[0-9]+')),
+a AS (SELECT user_num, count(*) AS launches, count(DISTINCT CAST(epoch_ms(ms + 28800000) AS DATE)) AS active_days, max(ms) AS last_ms
+      FROM l GROUP BY user_num),
+c AS (SELECT user_num, lower(trim(city, ' ')) AS v, count(*) AS n FROM l WHERE trim(city, ' ') <> '' GROUP BY ALL),
+hc AS (SELECT user_num, v AS home_city FROM c QUALIFY row_number() OVER (PARTITION BY user_num ORDER BY n DESC, encode(v)) = 1),
+p AS (SELECT user_num, app_id, count(*) AS n FROM l WHERE app_id IS NOT NULL GROUP BY ALL),
+ma AS (SELECT user_num, app_id AS main_app FROM p QUALIFY row_number() OVER (PARTITION BY user_num ORDER BY n DESC, encode(app_id)) = 1),
+v AS (SELECT TRY_CAST(substr(user_id, 5) AS BIGINT) AS user_num, count(*) AS page_views, sum(stay_duration_secs) AS stay_secs
+      FROM (SELECT DISTINCT * FROM page_visits) WHERE regexp_full_match(substr(user_id, 5), '[+-]?[0-9]+') GROUP BY ALL),
+d AS (SELECT TRY_CAST(replace(device_ref, ' ', '') AS BIGINT) AS user_num, count(*) AS reports
+      FROM device_reports WHERE regexp_full_match(replace(device_ref, ' ', ''), '[+-]?[0-9]+') GROUP BY ALL)
+SELECT user_num, coalesce(launches, 0) AS launches, coalesce(active_days, 0) AS active_days, last_ms, home_city, main_app,
+       coalesce(page_views, 0) AS page_views, CAST(coalesce(stay_secs, 0) AS BIGINT) AS stay_secs, coalesce(reports, 0) AS reports
+FROM a LEFT JOIN hc USING (user_num) LEFT JOIN ma USING (user_num) FULL JOIN v USING (user_num) FULL JOIN d USING (user_num)
+WHERE user_num IS NOT NULL
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from applogkit.config import BATCH_MS
 from applogkit.functions.timecols import use_utc_session
 from applogkit.functions.payloads import HEADER, PARSED, is_object, parse_payload
-from applogkit.operators import activity, delivery, logs, pages, routing
+from applogkit.operators import activity, delivery, logs, pages, releases, routing
 from applogkit.session import new_run_dir
 from applogkit.sources.tables import read_table, spread
 
@@ -107,11 +107,12 @@ def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hot_user_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ten users sending most records (strict JSON objects with a userId) and their share."""
+    """The ten users sending most records (strict JSON objects with a userId in quotes) and their share."""
     recs = _records(spark, base_dir).where(F.col("message").isNotNull())
     parsed = parse_payload(recs.select("msg_id", "message"), HEADER[:1])
     p = F.col(PARSED)
-    with_user = parsed.where(is_object(F.col("message"), p) & p.getField("userId").isNotNull()).select(
+    with_user = parsed.where(is_object(F.col("message"), p) & p.getField("userId").isNotNull()
+                             & F.col("message").rlike(r'"userId"[ \t\r\n]*:[ \t\r\n]*"')).select(
         "msg_id", p.getField("userId").alias("user_id"))
     return delivery.hot_user_share(with_user, 10)
 
@@ -132,3 +133,8 @@ def quarantine_rates_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
 def city_counter_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Activation counter per city against the distinct users it stands for."""
     return activity.city_counter_drift(logs.keyed_startups(_records(spark, base_dir)))
+
+
+def release_stability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Errors per app version, and the share of its users that had none."""
+    return releases.release_stability(routing.runs_and_errors(_records(spark, base_dir)))

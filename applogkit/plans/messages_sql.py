@@ -424,3 +424,15 @@ SELECT city, count(*) AS user_count, count(DISTINCT user_num) AS users,
        count(*) / count(DISTINCT user_num) AS keys_per_user
 FROM per_key GROUP BY city
 """
+
+RELEASE_STABILITY_SQL = f"""
+WITH {_STARTUP_STAGES}, {_PAGE_ERROR_STAGES},
+r AS (SELECT DISTINCT msg_id, user_id, app_id, app_version, start_time_ms FROM valid WHERE start_time_ms IS NOT NULL),
+e AS (SELECT e.msg_id, e.user_id, e.app_id, arg_max(r.app_version, (r.start_time_ms, r.msg_id)) AS app_version
+      FROM errors e LEFT JOIN r ON r.user_id = e.user_id AND r.app_id = e.app_id AND r.start_time_ms <= e.create_time_ms
+      GROUP BY ALL),
+b AS (SELECT app_id, app_version, user_id, 0 AS n FROM r UNION ALL SELECT app_id, app_version, user_id, 1 FROM e),
+c AS (SELECT app_id, app_version, count(DISTINCT user_id) FILTER (n = 0) AS users, CAST(sum(n) AS BIGINT) AS errors,
+             count(DISTINCT user_id) FILTER (n = 1) AS error_users FROM b GROUP BY ALL)
+SELECT *, CASE WHEN users > 0 THEN 1 - error_users / users END AS error_free FROM c
+"""

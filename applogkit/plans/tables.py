@@ -57,6 +57,11 @@ def session_depth_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
         _visits(spark, base_dir, ["app_id", "page_visit_index", "page_view_cnt_in_session"]))
 
 
+def session_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most frequent three-page paths of each app."""
+    return pages.session_paths(_visits(spark, base_dir, ["user_id", "app_id", "current_page", "page_visit_index"]))
+
+
 def duration_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
     return timeline.duration_minutes(_visits(spark, base_dir, ["stay_duration_secs"]))
 

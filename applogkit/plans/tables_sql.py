@@ -173,3 +173,14 @@ SELECT DISTINCT msg_id, strftime(epoch_ms(epoch_ms(arrival_ts) + 28800000), '%Y%
 FROM log_messages
 """
 
+SESSION_PATHS_SQL = """
+WITH v AS (SELECT DISTINCT * FROM page_visits),
+s AS (SELECT app_id, user_id, current_page AS page1, lead(current_page) OVER w AS page2, lead(current_page, 2) OVER w AS page3,
+             page_visit_index AS i, lead(page_visit_index) OVER w AS j, lead(page_visit_index, 2) OVER w AS k
+      FROM v WINDOW w AS (PARTITION BY user_id, app_id ORDER BY visit_id)),
+c AS (SELECT app_id, page1, page2, page3, count(*) AS times, count(DISTINCT user_id) AS users FROM s
+      WHERE j = i + 1 AND k = j + 1 AND page1 IS NOT NULL AND page2 IS NOT NULL AND page3 IS NOT NULL GROUP BY ALL)
+SELECT app_id, CAST(row_number() OVER (PARTITION BY app_id ORDER BY times DESC, encode(page1), encode(page2), encode(page3)) AS INTEGER) AS rank,
+       page1, page2, page3, times, users
+FROM c QUALIFY rank <= 10
+"""

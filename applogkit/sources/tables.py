@@ -19,6 +19,7 @@ TABLE_COLUMNS = {
     "minute_counters": ["counter_id", "minute_key", "app_id", "city", "launches", "users", "active_ms"],
     "device_reports": ["report_id", "device_ref", "report_day", "reported_at", "battery_text", "installed_apps",
                        "settings"],
+    "app_releases": ["release_id", "app_id", "app_version", "app_platform", "released_at"],
 }
 
 

@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["log_messages", "offset_commits", "startup_history", "page_visits", "minute_counters",
-          "device_reports"]
+          "device_reports", "app_releases"]
 
 
 def data_root() -> str:
