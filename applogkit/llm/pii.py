@@ -10,6 +10,8 @@ more than a threshold are personal data too, in the documents that hold the valu
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,6 +74,13 @@ def _checked(kind: str) -> Column:
     return F.coalesce(F.transform(F.filter(kind, lambda m: _holds(kind, m.value)), span), none)
 
 
+def _may_hold(kind: str, text: Column) -> Column:
+    """Whether ``text`` has a match of ``kind``, checked or not."""
+    sign = {"email": "@", "phone": "+"}.get(kind)
+    found = text.rlike(PATTERNS[kind])
+    return text.contains(sign) & found if sign else found
+
+
 def find_spans(docs: DataFrame) -> DataFrame:
     """Add to (doc_id, text) a ``row_key`` and ``spans``: (kind, start, end, value, context) by kind, then start."""
     text = F.coalesce("text", F.lit(""))
@@ -144,8 +153,11 @@ def redact(documents: DataFrame) -> DataFrame:
     short = _with_terms(docs, spans, spans, ["row_key"]).dropDuplicates(["row_key"])
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
     key = F.xxhash64(F.col("row.doc_id").cast("bigint"), F.coalesce("row.text", F.lit("")))
-    rows = rows.withColumn("row_key", key).join(short, "row_key", "left")
     text = F.col("row.text")
+    # Texts without any match stay where they are; only the others meet their spans.
+    matched = F.coalesce(reduce(or_, [_may_hold(kind, text) for kind in PATTERNS]), F.lit(False))
+    untouched = rows.where(~matched).select("row.*")
+    rows = rows.where(matched).withColumn("row_key", key).join(short, "row_key", "left")
     edits = F.sort_array(F.transform("spans", lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))))
     clean = F.aggregate(
         edits, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
@@ -153,7 +165,8 @@ def redact(documents: DataFrame) -> DataFrame:
             s.end.alias("at"),
             F.concat(a.out, F.substring(text, a.at + 1, s.start - a.at), F.lit("["), F.upper(s.kind), F.lit("]")).alias("out"))),
         lambda a: F.concat(a.out, F.substring(text, a.at + 1, F.length(text))))
-    return rows.select(F.col("row").withField("text", F.when(F.col("spans").isNull(), text).otherwise(clean)).alias("row")).select("row.*")
+    edited = rows.select(F.col("row").withField("text", F.when(F.col("spans").isNull(), text).otherwise(clean)).alias("row"))
+    return untouched.union(edited.select("row.*"))
 
 
 def as_text(spans: Column) -> Column:
