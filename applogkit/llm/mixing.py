@@ -93,7 +93,7 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, p
     ``weights`` holds a positive target for each source; one without a target counts
     with its length to the power of ``power``, as a share of all sources, which lifts
     small sources. ``size`` is a document's length, by default that of its text.
-    Within a source, documents come in the order of a hash of their id.
+    Within a source, documents come in the order of a hash of their id and length.
 
     * Every row is placed once; a used-up source leaves its share to the others.
     * Rows without a source form a source of their own; rows that repeat stay.
@@ -102,10 +102,11 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, p
     """
     new = ("block", "slot", "start")
     size = F.length("text") if size is None else size
+    size = F.coalesce(size, F.lit(0)).cast("bigint")
     rows = documents.select(
         F.struct(*[F.col(f"`{c}`") for c in documents.columns if c not in new]).alias("row"),
         F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("of"),
-        F.coalesce(size, F.lit(0)).cast("bigint").alias("chars"), F.xxhash64("doc_id").alias("order"))
+        size.alias("chars"), F.xxhash64("doc_id", size).alias("order"))
     groups = max(1, documents.count() // GROUP_ROWS)
     rows = rows.withColumn("group", F.pmod("order", F.lit(groups)))
     sums = keep(rows.groupBy("of", "group").agg(F.sum("chars").alias("chars")))
@@ -115,8 +116,13 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, p
     slots = _slots(documents.sparkSession, schedule({s: n // BLOCK_CHARS + 1 for s, n in sources.items()}, target))
     earlier = (Window.partitionBy("of").orderBy("group").rowsBetween(Window.unboundedPreceding, -1),
                Window.partitionBy("of", "group").orderBy("order").rowsBetween(Window.unboundedPreceding, -1))
-    starts = sums.select("of", "group", F.coalesce(F.sum("chars").over(earlier[0]), F.lit(0)).alias("before"))
-    placed = (rows.withColumn("within", F.coalesce(F.sum("chars").over(earlier[1]), F.lit(0))).join(starts, ["of", "group"])
+    first = F.floor(F.col("before") / BLOCK_CHARS)
+    starts = sums.select("of", "group", "chars", F.coalesce(F.sum("chars").over(earlier[0]), F.lit(0)).alias("before"))
+    # Slots are looked up for whole groups, so that texts are moved once only, to their group.
+    reached = (starts.withColumn("block", F.explode(F.sequence(first, F.floor((F.col("before") + F.col("chars")) / BLOCK_CHARS))))
+               .join(slots, ["of", "block"]).groupBy("of", "group", "before")
+               .agg(F.sort_array(F.collect_list(F.struct("block", "slot"))).alias("reached")))
+    placed = (rows.withColumn("within", F.coalesce(F.sum("chars").over(earlier[1]), F.lit(0))).join(reached, ["of", "group"])
               .withColumn("start", F.col("before") + F.col("within"))
               .withColumn("block", F.floor(F.col("start") / BLOCK_CHARS)))
-    return placed.join(slots, ["of", "block"]).select("row.*", *new)
+    return placed.select("row.*", "block", F.get("reached.slot", (F.col("block") - first).cast("int")).alias("slot"), "start")
