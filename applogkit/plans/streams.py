@@ -99,14 +99,8 @@ def _update_query(spark: SparkSession, base_dir: str, name: str, build) -> str:
 
 def stream_hourly_launches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming launches and distinct users per local hour and app, drained and read back."""
-    launches = _update_query(spark, base_dir, "hourly-launches", aggregates.hourly_launches_stream)
-    users = _update_query(spark, base_dir, "hourly-users", aggregates.hourly_users_stream)
-    keys = ["hour", "app_id"]
-    lc = aggregates.read_latest(spark, launches, keys, ["launches"])
-    uc = aggregates.read_latest(spark, users, keys, ["users"])
-    return lc.join(uc, keys, "full_outer").select(
-        *keys, F.coalesce("launches", F.lit(0)).cast("bigint").alias("launches"),
-        F.coalesce("users", F.lit(0)).cast("bigint").alias("users"))
+    return aggregates.read_hourly_activity(
+        spark, _update_query(spark, base_dir, "hourly-launches", aggregates.user_launches_stream))
 
 
 def stream_error_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from applogkit.functions.timecols import ts_to_ms
 from applogkit.operators import logs
 from applogkit.operators.activity import batch_city_deltas
+from applogkit.sources.streams import once_per_record
 
 
 class CounterClient(Protocol):
@@ -57,13 +58,13 @@ def start_kv_counter(bus_stream: DataFrame, make_client: Callable[[], CounterCli
 
     Per micro-batch the keyed startups are reduced to one increment per city and
     pushed with the micro-batch id, so a replayed micro-batch is skipped by a
-    client that applies each batch id once.
+    client that applies each batch id once. A record delivered again later counts once.
     """
     def push(df: DataFrame, epoch_id: int) -> None:
         recs = df.select("msg_id", ts_to_ms("arrival_ts").alias("arrival_ms"), "message")
         push_city_increments(logs.keyed_startups(recs), epoch_id, make_client)
 
-    return (bus_stream.writeStream.foreachBatch(push)
+    return (once_per_record(bus_stream).writeStream.foreachBatch(push)
             .option("checkpointLocation", checkpoint_dir)
             .trigger(**(trigger or {"processingTime": "5 seconds"}))
             .start())

@@ -34,11 +34,16 @@ LEDGER_COLUMNS = ["batch_id", "topic", "kafka_partition", "from_offset", "until_
 QUARANTINE_COLUMNS = ["msg_id", "reason", "message"]
 
 
-def batch_outputs(bus: DataFrame, batch_ms: int = BATCH_MS, tz: str = DEFAULT_TZ) -> DataFrame:
-    """The key, ledger and quarantine rows of one micro-batch of bus records, as one frame."""
-    recs = bus.select("msg_id", ts_to_ms("arrival_ts").alias("arrival_ms"), "message")
-    stages = logs.startup_stages(recs, tz)
-    keyed = stages.where(F.col("valid") & F.col("reason").isNull()).select(
+def _used_startups(bus: DataFrame, tz: str) -> DataFrame:
+    """Startups that get a key or go to quarantine; only the latter keep their message."""
+    stages = logs.startup_stages(bus.select("msg_id", ts_to_ms("arrival_ts").alias("arrival_ms"), "message"), tz)
+    return stages.where(F.col("valid") | F.col("reason").isNotNull()).select(
+        "msg_id", "arrival_ms", *KEY, "city_key", "reason", F.when(F.col("reason").isNotNull(), F.col("message")).alias("message"))
+
+
+def batch_outputs(bus: DataFrame, startups: DataFrame, batch_ms: int = BATCH_MS) -> DataFrame:
+    """The key, ledger and quarantine rows of one micro-batch of bus records and its startups, as one frame."""
+    keyed = startups.where(F.col("reason").isNull()).select(
         "msg_id", "arrival_ms", *KEY, F.col("city_key").alias("city"),
         F.floor(F.col("arrival_ms") / F.lit(batch_ms)).cast("bigint").alias("batch_id"))
     keys = keyed.groupBy("batch_id", *KEY).agg(
@@ -47,19 +52,24 @@ def batch_outputs(bus: DataFrame, batch_ms: int = BATCH_MS, tz: str = DEFAULT_TZ
         F.col("_first.arrival_ms").alias("first_arrival_ms"), F.col("_first.msg_id").alias("first_msg_id"),
         F.col("_first.city").alias("city"))
     ledger = delivery.offset_ledger(bus, batch_ms).select(F.lit("ledger").alias("kind"), *LEDGER_COLUMNS)
-    quarantine = stages.where(F.col("reason").isNotNull()).select(
+    quarantine = startups.where(F.col("reason").isNotNull()).select(
         F.lit("quarantine").alias("kind"), *QUARANTINE_COLUMNS).distinct()
     return keys.unionByName(ledger, allowMissingColumns=True).unionByName(quarantine, allowMissingColumns=True)
 
 
 def write_batch(bus: DataFrame, epoch_id: int, store_dir: str, batch_ms: int = BATCH_MS,
                 tz: str = DEFAULT_TZ) -> None:
-    """Write one micro-batch's outputs under ``store_dir/epochs/epoch=<id>``, replacing an earlier attempt."""
+    """Write one micro-batch's outputs under ``store_dir/epochs/epoch=<id>``, replacing an earlier attempt.
+
+    The batch is read once and its messages are parsed once for all outputs.
+    """
     bus.persist()
+    startups = _used_startups(bus, tz).persist()
     try:
-        out = batch_outputs(bus, batch_ms, tz)
+        out = batch_outputs(bus, startups, batch_ms)
         out.write.mode("overwrite").partitionBy("kind").parquet(f"{store_dir}/epochs/epoch={epoch_id}")
     finally:
+        startups.unpersist()
         bus.unpersist()
 
 

@@ -115,13 +115,15 @@ def test_hourly_counts_survive_restart(spark, scratch):
             land(spark, landing, i)
         run(aggregates.start_update_query(aggregates.hourly_launches_stream(bus_file_stream(spark, landing, 1)),
                                           out, cp, DRAIN))
-        run(aggregates.start_update_query(aggregates.hourly_users_stream(bus_file_stream(spark, landing, 1)),
+        run(aggregates.start_update_query(aggregates.user_launches_stream(bus_file_stream(spark, landing, 1)),
                                           uout, ucp, DRAIN))
     launches = {(r.hour, r.app_id): r.launches for r in aggregates.read_latest(spark, out, ["hour", "app_id"], ["launches"]).collect()}
     aggregates.compact_latest(spark, out, ["hour", "app_id"], ["launches"], 1)
     compacted = aggregates.read_latest(spark, out, ["hour", "app_id"], ["launches"]).collect()
     assert {(r.hour, r.app_id): r.launches for r in compacted} == launches
-    users = {(r.hour, r.app_id): r.users for r in aggregates.read_latest(spark, uout, ["hour", "app_id"], ["users"]).collect()}
+    activity = aggregates.read_hourly_activity(spark, uout).collect()
+    assert {(r.hour, r.app_id): r.launches for r in activity} == launches
+    users = {(r.hour, r.app_id): r.users for r in activity}
     assert launches == {("2017030108", "app.one"): 6, ("2017022716", "app.one"): 1}
     assert users == {("2017030108", "app.one"): 3, ("2017022716", "app.one"): 1}
 
@@ -216,8 +218,8 @@ def test_kv_counter_stream_pushes_each_micro_batch(spark, scratch):
     run(kv_sink.start_kv_counter(bus_file_stream(spark, landing, 1), lambda: FileCounterClient(calls_dir),
                                  f"{scratch}/cp", DRAIN))
     calls = sorted(tuple(json.loads(line)) for f in os.listdir(calls_dir) for line in open(os.path.join(calls_dir, f)))
-    # micro-batch 0: user1 and user2 in A; micro-batch 1: the copy of record 3 again, user1 in C, user3
-    assert calls == [("A", 1, 1), ("A", 2, 0), ("Alpha", 1, 1), ("C", 1, 1)]
+    # micro-batch 0: user1 and user2 in A; micro-batch 1: user1 in C and user3, while the copy of record 3 adds nothing
+    assert calls == [("A", 2, 0), ("Alpha", 1, 1), ("C", 1, 1)]
 
 
 def test_sketch_and_error_counts_survive_restart(spark, scratch):
@@ -246,12 +248,12 @@ def test_hourly_counts_with_rocksdb_state(spark, scratch):
         landing = f"{scratch}/landing"
         for i in range(5):
             land(spark, landing, i)
-        run(aggregates.start_update_query(aggregates.hourly_users_stream(bus_file_stream(spark, landing, 1)),
+        run(aggregates.start_update_query(aggregates.user_launches_stream(bus_file_stream(spark, landing, 1)),
                                           f"{scratch}/out", f"{scratch}/cp", DRAIN))
     finally:
         spark.conf.set(key, before)
     users = {(r.hour, r.app_id): r.users
-             for r in aggregates.read_latest(spark, f"{scratch}/out", ["hour", "app_id"], ["users"]).collect()}
+             for r in aggregates.read_hourly_activity(spark, f"{scratch}/out").collect()}
     assert users == {("2017030108", "app.one"): 3, ("2017022716", "app.one"): 1}
 
 
