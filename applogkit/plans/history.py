@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from applogkit.functions import sqlfuncs
 from applogkit.functions.timecols import use_utc_session
-from applogkit.operators import devices, engagement, periods, releases, timeline
+from applogkit.operators import devices, engagement, periods, releases, scoring, timeline
 from applogkit.sources.tables import TABLE_COLUMNS, read_distinct, read_table
 
 # Reference time of the span report: 2018-03-01 00:00 local (UTC+8).
@@ -21,6 +21,8 @@ SPANS_AS_OF_MS = 1519833600000
 REPORT_MONTH_MS = 1488326400000
 # The history covers 2016-11-01 to 2018-02-28 local; other start times are clock errors.
 HISTORY_BEGIN_MS, HISTORY_END_MS = 1477929600000, 1519833600000
+# Users are scored as of 2018-02-01 00:00 local, four weeks before the history ends.
+SCORES_AT_MS = 1517414400000
 
 
 def _launches(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
@@ -137,3 +139,8 @@ def user_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
         _launches(spark, base_dir, ["start_time_ms", "user_id", "city", "app_id"]),
         read_distinct(spark, base_dir, "page_visits", "visit_id", ["user_id", "stay_duration_secs"]),
         read_table(spark, base_dir, "device_reports"), HISTORY_END_MS)
+
+
+def return_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each user is to launch an app again in the coming four weeks."""
+    return scoring.return_scores(_launches(spark, base_dir, ["start_time_ms", "user_id"]), SCORES_AT_MS)
