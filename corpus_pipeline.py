@@ -15,8 +15,14 @@ from applogkit.session import new_run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts of no known language and fill in missing language labels."""
-    found = language_id.predict(docs, language_id.train(docs))
+    """Drop texts of no known language and fill in missing language labels.
+
+    Without any label to learn from, every text with a letter stays and its language stays open.
+    """
+    model = language_id.train(docs)
+    if not model[0]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.predict(docs, model)
     found = found.where(F.col("lang_pred") != language_id.UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
