@@ -5,6 +5,7 @@ the data. Near vectors see nearly the same pivots, so candidates are vectors tha
 at least three of their eight nearest ones: the inverted lists are kept for each triple
 of pivots, which holds just those vectors, and short ones. Within a list, cosines are
 taken in double precision, and a pair found by several lists counts in the first only.
+A small table needs no index: all its vectors of a label share one list.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ COSINE = 0.93
 NEAREST, SHARED = 8, 3
 #: Pivots for 50,000 vectors; their number grows with the cube root, which keeps the lists' mean length.
 PIVOTS = 256
-#: Sampled vectors for each pivot; those near an earlier pivot are passed over.
-SAMPLE, APART = 4, 0.6
+#: Sampled vectors for each pivot.
+SAMPLE = 4
 #: Longest part of a list that one comparison takes; longer lists are compared part by part.
 PART = 1_024
 _PAIRS = 200_000
@@ -33,16 +34,24 @@ _TRIPLES = np.array(list(combinations(range(NEAREST), SHARED)))
 
 
 def choose_pivots(vectors: DataFrame, rows: int) -> np.ndarray:
-    """Unit vectors from a sample bounded by SAMPLE times the number of pivots, none close to another."""
+    """Unit vectors from a sample bounded by SAMPLE times their number, each the farthest from those before it.
+
+    How close they may be depends on the data alone, as embeddings often fill a narrow
+    cone. Up to PART rows get SHARED zero vectors, which are equally near to all.
+    """
+    if rows <= PART:
+        first = vectors.select(F.size("vector").alias("n")).first()
+        return np.zeros((SHARED, first.n if first else 1))
     wanted = max(2 * NEAREST, round(PIVOTS * (rows / 50_000) ** (1 / 3)))
     sample = vectors.orderBy(F.xxhash64("node"), "node").select("vector").limit(SAMPLE * wanted).collect()
-    found = np.zeros((0, len(sample[0].vector) if sample else 1))
-    for r in sample:
-        x = np.array(r.vector, np.float64)
-        x /= np.linalg.norm(x)
-        if len(found) < wanted and (found @ x < APART).all():
-            found = np.vstack([found, x])
-    return found
+    x = np.array([r.vector for r in sample], np.float64)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    chosen, nearest = [0], x @ x[0]
+    while len(chosen) < wanted:
+        nearest[chosen[-1]] = np.inf
+        chosen.append(int(nearest.argmin()))
+        nearest = np.maximum(nearest, x @ x[chosen[-1]])
+    return x[chosen]
 
 
 def _pairs_of(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -130,7 +139,7 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     classes = keep(classes.join(near, "node"))
     triples = F.array(*[F.struct(*[F.get("near", F.lit(int(k))).alias(n) for k, n in zip(t, ("p", "q", "last"), strict=True)]) for t in _TRIPLES])
     entries = classes.select("node", "label", F.explode(triples).alias("t")).select(
-        "node", F.xxhash64("label", "t").alias("list"), F.col("t.last").alias("last"))
+        "node", F.xxhash64("label", "t").alias("list"), F.col("t.last").alias("last")).where("last is not null")
     lengths = entries.groupBy("list").agg(F.count("*").alias("length")).where("length > 1")
     parts = F.ceil(F.col("length") / PART).cast("int")
     entries = (entries.join(lengths, "list").withColumn("parts", parts).withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))

@@ -103,6 +103,24 @@ def test_vectors_match_brute_force(spark):
     assert all(found[k].n_links == 0 and found[k].kept for k in range(501, 506))
 
 
+def test_two_similar_vectors(spark):
+    docs = spark.createDataFrame([(1, [1.0, 0.1, 0.0], 0), (2, [1.0, 0.0, 0.1], 0)], "vec_id long, embedding array<float>, label int")
+    assert sorted(map(tuple, near_duplicate_vectors(docs).collect())) == [(1, 1, 1, True), (2, 1, 1, False)]
+
+
+def test_vectors_in_a_narrow_cone(spark):
+    rng = np.random.default_rng(4)
+    axis = np.eye(64)[0] * 1.5
+    first = axis + rng.normal(size=(700, 64)) / 8
+    second = first + rng.normal(size=first.shape) * 0.03
+    rows = [(k, v.tolist(), 0) for k, v in enumerate(np.vstack([first, second]).astype(np.float32))]
+    unit = np.array([v for _, v, _ in rows], np.float64)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    linked = ((unit @ unit.T) >= 0.93).sum() - len(rows)
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert linked >= len(rows) and 0.95 * linked <= sum(r.n_links for r in found) <= linked
+
+
 def test_vectors_of_an_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
 
