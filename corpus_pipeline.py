@@ -38,13 +38,16 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in the order of a mix that lifts small sources."""
-    return mixing.mix_sources(docs).orderBy("slot", "start").select(docs.columns)
+    """Give the documents their place (slot, start) in a mix that lifts small sources, and sort them by it."""
+    return mixing.mix_sources(docs).orderBy("slot", "start").drop("block")
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, in the order of the mix."""
-    return bpe.tokenize(docs.select("doc_id", "lang", "source", "text"))
+    """Token ids of every document, with its place in the mix.
+
+    Files are read in any order, so readers sort by slot and start to get the mix.
+    """
+    return bpe.tokenize(docs.select("doc_id", "lang", "source", "slot", "start", "text"))
 
 
 STAGES = [

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import corpus_pipeline
 
 
@@ -9,3 +11,14 @@ def test_texts_stay_when_no_language_is_labelled(spark, scratch):
     rows = [(1, "a clean text", None), (2, None, None), (3, "12 + 34", None), (4, "один", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert sorted(map(tuple, corpus_pipeline.known_language(spark, docs, scratch).collect())) == [rows[0], rows[3]]
+
+
+def test_tokens_tell_their_place_in_the_mix(spark, scratch, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline.bpe, "tokenize", lambda docs: docs.drop("text"))
+    rows = [(k, "abc " * 9_000, "en", "large" if k % 4 else "small") for k in range(26)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = corpus_pipeline.mixed_sources(spark, docs, scratch)
+    want = [r.doc_id for r in mixed.collect()]
+    mixed.write.parquet(os.path.join(scratch, "mixed"))
+    tokens = corpus_pipeline.as_tokens(spark, spark.read.parquet(os.path.join(scratch, "mixed")).repartition(5), scratch)
+    assert [r.doc_id for r in tokens.orderBy("slot", "start").collect()] == want
