@@ -3,82 +3,69 @@
 Each source is cut into blocks of about equal length. With weight w, its k-th block is
 released at slot (k-1)/w and due at slot k/w; the earliest deadline among the released
 blocks goes first. At every point of the result each source is then less than one block
-away from its share. The schedule repeats after PARTS slots, so the session's process
-works out one period and every block finds its slot from there.
+away from its share, however long the mix is, until a source is used up.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from applogkit.llm.components import keep
 
 BLOCK_CHARS = 65_536
-#: Slots of one period; weights are rounded to whole slots, one at least for each source.
-PARTS = 1_000
+#: Slots by which a release may be off through rounding.
+ROUNDING = 1e-6
 #: Rows are summed up in hashed groups of about so many, so that no source meets in one task.
 GROUP_ROWS = 500
 
 
-def in_parts(weights: dict[str, float], parts: int = PARTS) -> dict[str, int]:
-    """Weights as whole slots of a period, one at least for each source, by largest remainder."""
-    parts, whole = max(parts, 2 * len(weights)), sum(weights.values())
-    share = {s: w / whole * (parts - len(weights)) for s, w in weights.items()}
-    slots = {s: 1 + int(x) for s, x in share.items()}
-    for s in sorted(share, key=lambda s: (int(share[s]) - share[s], str(s)))[:parts - sum(slots.values())]:
-        slots[s] += 1
-    return slots
-
-
-def one_period(slots: dict[str, int]) -> dict[str, list[int]]:
-    """The slots that each source gets in a period, by earliest deadline first."""
-    period = sum(slots.values())
-    releases = [(0, str(s), s, 0) for s in slots]
-    heapq.heapify(releases)
-    due: list = []
-    given: dict[str, list[int]] = {s: [] for s in slots}
-    for now in range(period):
-        while releases and releases[0][0] <= now:
-            _, name, s, k = heapq.heappop(releases)
-            heapq.heappush(due, (-(-(k + 1) * period // slots[s]), name, s, k))
-        _, name, s, k = heapq.heappop(due)
-        given[s].append(now)
-        if k + 1 < slots[s]:
-            heapq.heappush(releases, ((k + 1) * period // slots[s], name, s, k + 1))
-    return given
-
-
-def schedule(blocks: dict[str, int], weights: dict[str, float]) -> list[tuple]:
-    """Stretches of the result as (source, first block, next stretch's first block, first slot, period, slots).
-
-    A stretch ends when a source has no blocks left; the others go on in the
-    proportion of their weights, so that every block is placed.
+def schedule(blocks: dict[str, int], weights: dict[str, float]) -> Iterator[tuple[str, int]]:
+    """Source and number of the block in every slot, by earliest deadline first.
+
+    When a source has no blocks left, the others go on in the proportion of their
+    weights, so that every block is placed.
     """
-    left, used, at, rows = {s: n for s, n in blocks.items() if n}, dict.fromkeys(blocks, 0), 0, []
+    left = {s: n for s, n in sorted(blocks.items()) if n}
+    given, share, now = dict.fromkeys(left, 0), dict.fromkeys(left, 0.0), 0
     while left:
-        given = one_period(in_parts({s: weights[s] for s in left}))
-        period = sum(map(len, given.values()))
-        until = min((n - 1) // len(given[s]) * period + given[s][(n - 1) % len(given[s])] + 1 for s, n in left.items())
-        for s, own in given.items():
-            n = until // period * len(own) + sum(x < until % period for x in own)
-            rows.append((s, used[s], used[s] + n, at, period, own))
-            used[s] += n
-            left[s] -= n
-        left, at = {s: n for s, n in left.items() if n}, at + until
-    return rows
-
-
-def _slots(spark: SparkSession, plan: list[tuple]) -> DataFrame:
-    """The slot of every block, as (of, block, slot)."""
-    stretches = spark.createDataFrame(plan, "of string, first bigint, until bigint, at bigint, period int, slots array<int>")
-    periods = stretches.where("until > first").select("*", F.explode(F.sequence(
-        F.lit(0).cast("bigint"), F.floor((F.col("until") - F.col("first") - 1) / F.size("slots")))).alias("turn"))
-    return periods.select("*", F.posexplode("slots").alias("k", "slot_in")).select(
-        "of", (F.col("first") + F.col("turn") * F.size("slots") + F.col("k")).alias("block"), "until",
-        (F.col("at") + F.col("turn") * F.col("period") + F.col("slot_in")).alias("slot")).where("block < until").drop("until")
+        begin, whole = now, sum(weights[s] for s in left)
+        rate = {s: weights[s] / whole for s in left}
+        # What a used-up source got beyond its share, or less, is spread over the others.
+        over = sum(share[s] - given[s] for s in left)
+        share = {s: share[s] - over * rate[s] for s in left}
+        releases = [(begin + (given[s] - share[s]) / rate[s], s) for s in left]
+        heapq.heapify(releases)
+        due: list[tuple[float, str]] = []
+        while len(left) == len(rate):
+            while releases and (not due or releases[0][0] < now + 1 - ROUNDING):
+                _, s = heapq.heappop(releases)
+                heapq.heappush(due, (begin + (given[s] + 1 - share[s]) / rate[s], s))
+            release, s = heapq.heappop(due)
+            yield s, given[s]
+            now, given[s], left[s] = now + 1, given[s] + 1, left[s] - 1
+            heapq.heappush(releases, (release, s))
+            if not left[s]:
+                del left[s]
+        share = {s: share[s] + rate[s] * (now - begin) for s in left}
+
+
+def _slots(spark: SparkSession, blocks: dict[str, int], weights: dict[str, float]) -> DataFrame:
+    """The slot of every block, as (of, block, slot); one task writes them as it goes and holds only the sources."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            slots = enumerate(schedule(blocks, weights))
+            while part := list(islice(slots, 10_000)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([s for _, (s, _) in part], pa.string()), pa.array([k for _, (_, k) in part], pa.int64()),
+                     pa.array([slot for slot, _ in part], pa.int64())], names=["of", "block", "slot"])
+
+    return spark.range(0, 1, 1, 1).mapInArrow(run, "of string, block bigint, slot bigint")
 
 
 def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, power: float = 0.5,
@@ -113,7 +100,7 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, p
     sources = {r.of: r.chars for r in sums.groupBy("of").agg(F.sum("chars").alias("chars")).collect()}
     whole = sum(n**power for n in sources.values()) or 1
     target = {s: (weights or {}).get(s[1:]) or max(n**power / whole, 1e-9) for s, n in sources.items()}
-    slots = _slots(documents.sparkSession, schedule({s: n // BLOCK_CHARS + 1 for s, n in sources.items()}, target))
+    slots = _slots(documents.sparkSession, {s: n // BLOCK_CHARS + 1 for s, n in sources.items()}, target)
     earlier = (Window.partitionBy("of").orderBy("group").rowsBetween(Window.unboundedPreceding, -1),
                Window.partitionBy("of", "group").orderBy("order").rowsBetween(Window.unboundedPreceding, -1))
     first = F.floor(F.col("before") / BLOCK_CHARS)
