@@ -5,11 +5,13 @@ can give a person away by words that stand next to them again and again, such as
 name beside its e-mail address. For each protected value and each word near it, the
 corpus tells how much of the value's information the word discloses: their pointwise
 mutual information over the information content of the value. Words that disclose
-more than a threshold are personal data too, in the documents that hold the value.
+more than a threshold are personal data too, wherever they stand in the documents that
+hold the value.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -41,8 +43,8 @@ _TERM = r"(?<!\p{L})\p{L}{3,}+"
 _MARK, _OTHER = "\u0001", "\u0002"
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """All matches from left to right, as an array of (start, end, value) in code points."""
+def _matches(text: Column, pattern: str, wanted: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
+    """All wanted matches from left to right, as an array of (start, end, value) in code points."""
     plain = F.when(text.contains(_MARK), F.translate(text, _MARK, _OTHER)).otherwise(text)
     pieces = F.split(F.regexp_replace(plain, f"({pattern})", f"{_MARK}$1{_MARK}"), _MARK, -1)
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
@@ -50,7 +52,7 @@ def _matches(text: Column, pattern: str) -> Column:
         pieces, F.struct(F.lit(0).alias("at"), F.lit(False).alias("hit"), none.alias("found")),
         lambda a, x: F.struct(
             (a.at + F.length(x)).alias("at"), (~a.hit).alias("hit"),
-            F.when(a.hit, F.concat(a.found, F.array(F.struct(a.at.alias("start"), (a.at + F.length(x)).alias("end"), x.alias("value")))))
+            F.when(a.hit & wanted(x), F.concat(a.found, F.array(F.struct(a.at.alias("start"), (a.at + F.length(x)).alias("end"), x.alias("value")))))
             .otherwise(a.found).alias("found")),
         lambda a: a.found)
     return walk
@@ -81,6 +83,11 @@ def _may_hold(kind: str, text: Column) -> Column:
     return text.contains(sign) & found if sign else found
 
 
+def _may_hold_any(text: Column) -> Column:
+    """Whether ``text`` has a match of any kind, checked or not."""
+    return F.coalesce(reduce(or_, [_may_hold(kind, text) for kind in PATTERNS]), F.lit(False))
+
+
 def find_spans(docs: DataFrame) -> DataFrame:
     """Add to (doc_id, text) a ``row_key`` and ``spans``: (kind, start, end, value, context) by kind, then start."""
     text = F.coalesce("text", F.lit(""))
@@ -93,39 +100,45 @@ def find_spans(docs: DataFrame) -> DataFrame:
 
 
 def _revealing_terms(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Spans of revealing words per row, as (row_key, terms)."""
-    mentions = spans.select("row_key", F.explode("spans").alias("m")).select(
-        "row_key", F.xxhash64("m.kind", F.lower("m.value")).alias("value"), F.xxhash64("m.context").alias("place"),
+    """Hashes of the words that reveal a value which the row holds, as (row_key, terms)."""
+    held = spans.select("row_key", F.explode("spans").alias("m")).withColumn("value", F.xxhash64("m.kind", F.lower("m.value")))
+    mentions = held.select(
+        "value", F.xxhash64("m.context").alias("place"),
         F.greatest(F.col("m.start") - CONTEXT_CHARS, F.lit(0)).alias("origin"), F.col("m.start").alias("from"),
         F.col("m.end").alias("to"), F.explode(_matches(F.col("m.context"), _TERM)).alias("t"), F.length("m.context").alias("size"))
     # A word cut by the edge of the context is not a word; one inside the value is already covered.
     words = mentions.where("(t.start > 0 or origin = 0) and t.end < size").where(
         "origin + t.end <= from or origin + t.start >= to").select(
-        "row_key", "value", "place", F.xxhash64(F.lower("t.value")).alias("term"),
-        (F.col("origin") + F.col("t.start")).alias("start"), (F.col("origin") + F.col("t.end")).alias("end"))
+        "value", "place", F.xxhash64(F.lower("t.value")).alias("term")).distinct()
     words = keep(words)
     places = words.select("value", "place").distinct().groupBy("value").agg(F.count("*").alias("of_value"))
-    together = (words.select("value", "term", "place").distinct().groupBy("value", "term").agg(F.count("*").alias("both"))
+    together = (words.groupBy("value", "term").agg(F.count("*").alias("both"))
                 .where(F.col("both") >= MIN_CONTEXTS).join(places, "value"))
     together = keep(together)
     if together.isEmpty():
-        return words.select("row_key", F.array(F.struct("start", "end")).alias("terms")).limit(0)
+        return held.select("row_key", F.array("value").alias("terms")).limit(0)
     spread = (docs.select(F.explode(F.array_distinct(F.transform(
         F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_TERM), F.lit(0)), lambda w: F.xxhash64(w)))).alias("term"))
         .groupBy("term").agg(F.count("*").alias("of_term")))
     rows = docs.count()
     told = F.log(rows * F.col("both") / (F.col("of_value") * F.greatest("of_term", "both")))
     revealing = together.join(spread, "term").where(told >= DISCLOSURE * F.log(rows / F.col("of_value"))).select("value", "term")
-    return (words.join(revealing, ["value", "term"]).groupBy("row_key")
-            .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("terms")))
+    return held.select("row_key", "value").distinct().join(revealing, "value").groupBy("row_key").agg(F.collect_set("term").alias("terms"))
+
+
+def _places(text: Column, terms: Column) -> Column:
+    """Every place in ``text`` of a word whose hash is among ``terms``."""
+    return F.when(terms.isNotNull(), _matches(text, _TERM, lambda word: F.array_contains(terms, F.xxhash64(F.lower(word)))))
+
 
+def _with_terms(spans: Column, places: Column) -> Column:
+    """``spans`` as (kind, start, end), then the words at ``places`` that no span covers."""
+    def short(s: Column, kind: Column) -> Column:
+        return F.struct(kind.alias("kind"), s.start.alias("start"), s.end.alias("end"))
 
-def _with_terms(docs: DataFrame, spans: DataFrame, found: DataFrame, columns: list[str]) -> DataFrame:
-    """``found`` with the revealing words appended to its spans."""
-    terms = F.transform("terms", lambda t: F.struct(F.lit("term").alias("kind"), t.start.alias("start"), t.end.alias("end")))
-    short = F.transform("spans", lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end")))
-    return found.join(_revealing_terms(docs, spans), "row_key", "left").select(
-        *columns, F.concat(short, F.coalesce(terms, F.array().cast("array<struct<kind:string,start:int,end:int>>"))).alias("spans"))
+    free = F.filter(places, lambda t: ~F.exists(spans, lambda s: (s.start < t.end) & (s.end > t.start)))
+    return F.concat(F.transform(spans, lambda s: short(s, s.kind)), F.coalesce(
+        F.transform(free, lambda t: short(t, F.lit("term"))), F.array().cast("array<struct<kind:string,start:int,end:int>>")))
 
 
 def personal_data(documents: DataFrame) -> DataFrame:
@@ -138,7 +151,10 @@ def personal_data(documents: DataFrame) -> DataFrame:
     """
     docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     spans = keep(find_spans(docs).select("doc_id", "row_key", "spans"))
-    return _with_terms(docs, spans.where(F.size("spans") > 0), spans, ["doc_id"])
+    terms = _revealing_terms(docs, spans.where(F.size("spans") > 0))
+    texts = docs.where(_may_hold_any(F.col("text"))).select(F.xxhash64("doc_id", "text").alias("row_key"), "text").join(terms, "row_key")
+    places = computed(texts, ["row_key"], places=_places(F.col("text"), F.col("terms"))).dropDuplicates(["row_key"])
+    return spans.join(places, "row_key", "left").select("doc_id", _with_terms(F.col("spans"), F.col("places")).alias("spans"))
 
 
 def redact(documents: DataFrame) -> DataFrame:
@@ -150,15 +166,16 @@ def redact(documents: DataFrame) -> DataFrame:
     """
     docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     spans = keep(find_spans(docs).where(F.size("spans") > 0).select("row_key", "spans"))
-    short = _with_terms(docs, spans, spans, ["row_key"]).dropDuplicates(["row_key"])
+    known = spans.join(_revealing_terms(docs, spans), "row_key", "left").dropDuplicates(["row_key"])
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
     key = F.xxhash64(F.col("row.doc_id").cast("bigint"), F.coalesce("row.text", F.lit("")))
     text = F.col("row.text")
     # Texts without any match stay where they are; only the others meet their spans.
-    matched = F.coalesce(reduce(or_, [_may_hold(kind, text) for kind in PATTERNS]), F.lit(False))
+    matched = _may_hold_any(text)
     untouched = rows.where(~matched).select("row.*")
-    rows = rows.where(matched).withColumn("row_key", key).join(short, "row_key", "left")
-    edits = F.sort_array(F.transform("spans", lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))))
+    rows = rows.where(matched).withColumn("row_key", key).join(known, "row_key", "left")
+    found = _with_terms(F.col("spans"), _places(text, F.col("terms")))
+    edits = F.sort_array(F.transform(found, lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))))
     clean = F.aggregate(
         edits, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
         lambda a, s: F.when(s.start < a.at, a).otherwise(F.struct(

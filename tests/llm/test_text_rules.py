@@ -48,6 +48,20 @@ def test_words_that_reveal_a_value_are_found_and_redacted(spark):
     assert all(clean[100 + k] == t for k, t in enumerate(noise))
 
 
+def test_a_revealing_word_is_redacted_far_from_the_value(spark):
+    # Made-up name and address.
+    rng = random.Random(6)
+    noise = [" ".join("".join(rng.choices("abcdefgh", k=7)) for _ in range(30)) for _ in range(60)]
+    rows = [(k, f"{noise[k]} Zelda zelda@mail.example.com {noise[k + 20]}") for k in range(5)] + [(100 + k, t) for k, t in enumerate(noise)]
+    rows += [(5, f"ZELDA {noise[6]} Zelda {noise[7]} zelda@mail.example.com"), (6, f"Zelda {noise[8]}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in pii.redact(docs).collect()}
+    assert clean[5] == f"[TERM] {noise[6]} [TERM] {noise[7]} [EMAIL]"
+    assert clean[6] == f"Zelda {noise[8]}"
+    found = {r.doc_id: [dict(rows)[r.doc_id][s.start:s.end] for s in r.spans] for r in pii.personal_data(docs).collect()}
+    assert found[5] == ["zelda@mail.example.com", "ZELDA", "Zelda"] and found[6] == []
+
+
 def test_quality_counts_match_plain_ones(spark):
     rng = random.Random(2)
     words = [f"w{k}" for k in range(50)]
