@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from applogkit.llm import bpe, language_id, license_scan, mixing, near_dedup, passage_dedup, pii, quality, vector_dedup
+from applogkit.llm import bpe, language_id, language_model, license_scan, mixing, near_dedup, passage_dedup, pii, quality, vector_dedup
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -49,6 +49,13 @@ def predicted_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return language_id.predict(docs.select("doc_id", "held_out", "text"), model).drop("text")
 
 
+def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-probability of every document by a model learned from six sevenths of them; ``held_out`` marks the others."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    scored = language_model.score_texts(_table(spark, base_dir, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Place of every document in a mix that lifts small sources."""
     docs = _table(spark, base_dir, "documents").select("doc_id", "source", F.length("text").cast("bigint").alias("n_chars"))
