@@ -28,7 +28,7 @@ from applogkit.llm.shingles import SLICE_BYTES, flat_bytes, mix, word_hashes
 ORDER = 2
 STRENGTH = 8.0
 #: Text of one block, which bounds a worker's memory.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 #: Longest run of words that is scored in one go; longer texts are walked from several places at once.
 RUN = 1_000
 _ROOT = -1
@@ -84,14 +84,22 @@ def _distinct(words: np.ndarray, starts: np.ndarray, learn: np.ndarray, order: i
     return names[edges], np.add.reduceat(learned, edges) if len(edges) else learned
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit numbers with their bytes of equal weight side by side, so that the leading zeros compress."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_py(), np.uint8).reshape(8, -1).T.copy().view(np.int64)[:, 0] for x in column]
+
+
 def _summed(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """N-grams of one range from all blocks: different names, their totals, the name of each entry, and where pieces begin."""
-    parts = [np.frombuffer(x.as_py(), np.uint64) for x in pieces.column("names")]
+    parts = [np.cumsum(steps.view(np.uint64)) for steps in _unpacked(pieces.column("names"))]
     names = np.concatenate(parts)
     kinds, place = np.unique(names, return_inverse=True)
-    counts = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in pieces.column("counts")])
     total = np.zeros(len(kinds), np.int64)
-    np.add.at(total, place, counts)
+    np.add.at(total, place, np.concatenate(_unpacked(pieces.column("counts"))))
     return kinds, total, place, np.cumsum([len(p) for p in parts])[:-1]
 
 
@@ -170,13 +178,13 @@ def score_texts(documents: DataFrame, learn: Column, order: int = ORDER, strengt
         cuts = np.concatenate([[0], np.searchsorted(names, edges), [len(names)]])
         full = np.flatnonzero(np.diff(cuts))
         return pa.table({"range": pa.array(full, pa.int64()), "block": pa.array([key[0].as_py()] * len(full), pa.int64()),
-                         "names": pa.array([names[cuts[k]:cuts[k + 1]].tobytes() for k in full], pa.binary()),
-                         "counts": pa.array([counts[cuts[k]:cuts[k + 1]].tobytes() for k in full], pa.binary())})
+                         "names": pa.array([_packed(np.diff(names[cuts[k]:cuts[k + 1]], prepend=np.uint64(0))) for k in full], pa.binary()),
+                         "counts": pa.array([_packed(counts[cuts[k]:cuts[k + 1]]) for k in full], pa.binary())})
 
     def answer(pieces: pa.Table) -> pa.Table:
         _, total, place, cuts = _summed(pieces)
         return pa.table({"block": pieces.column("block"), "range": pieces.column("range"),
-                         "totals": pa.array([t.tobytes() for t in np.split(total[place], cuts)], pa.binary())})
+                         "totals": pa.array([_packed(t) for t in np.split(total[place], cuts)], pa.binary())})
 
     def measure(pieces: pa.Table) -> pa.Table:
         kinds, total, _, _ = _summed(pieces)
@@ -191,7 +199,7 @@ def score_texts(documents: DataFrame, learn: Column, order: int = ORDER, strengt
         words, starts = _tokens(texts.column("text").combine_chunks())
         names, _ = _distinct(words, starts, np.zeros(len(texts), bool), order)
         answers = answers.sort_by("range")
-        count = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in answers.column("totals")])
+        count = np.concatenate(_unpacked(answers.column("totals")))
         whole = answers.column("whole")[0].as_py()
         mass = whole["tokens"] + whole["kinds"] + 1
         seen = count[np.searchsorted(names, words)]
