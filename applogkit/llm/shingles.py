@@ -43,12 +43,12 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Cut rows into ranges of about SLICE_BYTES; a longer text is a range of its own."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Cut rows into ranges of about ``size`` bytes; a longer text is a range of its own."""
     _, offsets = flat_bytes(texts)
     begin = 0
     while begin < len(texts):
-        end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + SLICE_BYTES, "right")) - 1)
+        end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + size, "right")) - 1)
         yield begin, end
         begin = end
 

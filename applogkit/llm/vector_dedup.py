@@ -68,7 +68,7 @@ def _pairs_of(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links within lists: per member, the number of vectors it links to and the smallest member it reaches."""
+    """Links within lists: per member and piece of a list, the number of vectors it links to and a member it reaches."""
     def lists() -> Iterator[pa.Table]:
         rest = None
         for batch in batches:
@@ -87,7 +87,6 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         x = np.array(rows.column("vector").combine_chunks().flatten(), np.float64).reshape(len(rows), -1)
         x /= np.linalg.norm(x, axis=1, keepdims=True)
         near = np.array(rows.column("near").combine_chunks().flatten()).reshape(len(rows), -1)
-        links, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
         for a, b in _pairs_of(sizes):
             # Parts of a long list meet as sides 0 and 1; within one part all sides are -1.
             ok = (side[a] < 0) | (side[a] != side[b])
@@ -97,13 +96,16 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             both = (near[a][:, :, None] == near[b][:, None, :]).any(axis=2) & (near[a] <= last[a][:, None])
             ok = both.sum(axis=1) == SHARED
             a, b = a[ok], b[ok]
-            links += np.bincount(a, copies[b], len(rows)).astype(np.int64) + np.bincount(b, copies[a], len(rows)).astype(np.int64)
-            while len(a) and (root[a] != root[b]).any():
+            # Every piece names its own roots; the pieces are joined when components are sought.
+            met, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+            links = np.bincount(place, copies[np.concatenate([b, a])], len(met)).astype(np.int64)
+            root, (a, b) = np.arange(len(met)), place.reshape(2, -1)
+            while (root[a] != root[b]).any():
                 low = np.minimum(root[a], root[b])
                 np.minimum.at(root, a, low)
                 np.minimum.at(root, b, low)
-        hit = links > 0
-        yield pa.RecordBatch.from_arrays([pa.array(node[hit]), pa.array(links[hit]), pa.array(node[root[hit]])], names=["a", "links", "b"])
+            if len(met):
+                yield pa.RecordBatch.from_arrays([pa.array(node[met]), pa.array(links), pa.array(node[met[root]])], names=["a", "links", "b"])
 
 
 def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
@@ -114,8 +116,7 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     it is that one).
 
     * Null or zero vectors, vectors with a null or non-finite component, and rows
-      without a label or id link with nothing; so do vectors whose length differs from
-      that of most others.
+      without a label or id link with nothing. Vectors of different lengths don't link.
     * Equal vectors are linked with each other and enter the index once, with their
       number; rows that repeat an id count as further vectors.
     """
@@ -123,8 +124,11 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
                                F.col("embedding").cast("array<float>").alias("vector")))
     good = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("vector", lambda v: v != 0)
     usable = rows.where("vec_id is not null and label is not null and vector is not null").where(good)
-    common = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    classes = keep(usable.where(F.size("vector") == (common.n if common else 0)).groupBy("label", "vector")
+    # Zeros at the end change no cosine, and the length beside the label keeps vectors of other lengths apart.
+    longest = usable.agg(F.max(F.size("vector"))).first()[0] or 0
+    usable = usable.select("vec_id", F.struct("label", F.size("vector").alias("size")).alias("label"),
+                           F.concat("vector", F.array_repeat(F.lit(0.0).cast("float"), F.lit(longest) - F.size("vector"))).alias("vector"))
+    classes = keep(usable.groupBy("label", "vector")
                    .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     pivots = vectors.sparkSession.sparkContext.broadcast(choose_pivots(classes, classes.count()))
 

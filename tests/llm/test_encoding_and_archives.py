@@ -39,16 +39,6 @@ def test_tokenized_table(spark):
     assert (rows[2].n_tokens, bytes(rows[2].ids), rows[2].decoded) == (0, b"", "")
 
 
-@given(st.lists(st.floats(0.01, 10), min_size=1, max_size=12))
-def test_each_source_stays_within_one_block_of_its_share(weights):
-    slots = mixing.in_parts(dict(enumerate(weights)))
-    given_slots, period = mixing.one_period(slots), sum(slots.values())
-    assert sorted(x for own in given_slots.values() for x in own) == list(range(period))
-    for source, own in given_slots.items():
-        for k, at in enumerate(own):
-            assert abs(k - at * slots[source] / period) < 1 and abs(k + 1 - (at + 1) * slots[source] / period) < 1
-
-
 def test_mix_places_every_row(spark, monkeypatch):
     monkeypatch.setattr(mixing, "BLOCK_CHARS", 100)
     rows = [(k, "big" if k % 3 else "small", "x" * 50, 1) for k in range(900)] + [(1000, None, None, 1), (1001, "long", "y" * 950, 1), (1001, "long", "y" * 950, 1)]

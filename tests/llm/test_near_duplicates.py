@@ -96,13 +96,28 @@ def test_vectors_match_brute_force(spark):
     linked = [(a, b) for a in good for b in good if a < b and label[a] == label[b] and good[a] @ good[b] >= 0.93]
     degree = {k: sum(k in pair for pair in linked) for k in label}
     assert set(found) == set(label)
-    assert sum(r.n_links for r in found.values()) >= 0.97 * 2 * len(linked) > 0
-    assert all(r.n_links <= degree[k] for k, r in found.items())
-    want = components(label, linked)
-    assert sum(found[k].component_id == c for k, c in want.items()) >= 0.97 * len(want)
+    assert linked and {k: (r.n_links, r.component_id) for k, r in found.items()} == {k: (degree[k], c) for k, c in components(label, linked).items()}
     assert all(found[k].n_links == 0 and found[k].kept for k in range(501, 506))
 
 
+def test_long_lists_and_other_lengths_exactly(spark):
+    """One list of many comparisons, with chains that cross its pieces, and vectors of two lengths."""
+    rng = np.random.default_rng(6)
+    turn = np.cumsum(rng.choice([0.15, 0.3, 0.45], size=1000))
+    rows = [(k, [np.cos(t) * (1 + k % 3), np.sin(t) * (1 + k % 3), float(k // 42)], 1) for k, t in enumerate(turn)]
+    rng.shuffle(rows)
+    rows = [(k, np.float32(v[:2 if k % 50 == 0 else 3]).tolist(), label) for k, (_, v, label) in enumerate(rows)]
+    size = {k: len(v) for k, v, _ in rows}
+    unit = {k: np.pad(np.array(v, np.float64) / np.linalg.norm(np.array(v, np.float64)), (0, 3 - len(v))) for k, v, _ in rows}
+    x = np.array([unit[k] for k in range(1000)])
+    near = (x @ x.T >= 0.93) & (np.array([size[k] for k in range(1000)])[:, None] == [size[k] for k in range(1000)])
+    linked = np.argwhere(np.triu(near, 1)).tolist()
+    want = components(range(1000), linked)
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert len(set(want.values())) > 3
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {k: (int(near[k].sum()) - 1, want[k]) for k in range(1000)}
+
+
 def test_two_similar_vectors(spark):
     docs = spark.createDataFrame([(1, [1.0, 0.1, 0.0], 0), (2, [1.0, 0.0, 0.1], 0)], "vec_id long, embedding array<float>, label int")
     assert sorted(map(tuple, near_duplicate_vectors(docs).collect())) == [(1, 1, 1, True), (2, 1, 1, False)]
