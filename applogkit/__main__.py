@@ -5,11 +5,17 @@
 ``base_dir`` holds the tables as ``<table>.parquet``. With ``--out`` the result
 is written as Parquet (overwriting PATH); otherwise the first rows are printed.
 ``python -m applogkit --list`` prints the report names.
+
+    python -m applogkit --live CONFIG.json [--master URL]
+
+runs the live city counter and the raw archiver until the process is interrupted or
+terminated; the batches that are running then are finished first (see ``streaming.live``).
 """
 
 from __future__ import annotations
 
 import argparse
+import signal
 import sys
 
 from applogkit.plans import history, messages, streams, tables
@@ -29,6 +35,17 @@ def reports() -> dict:
     return found
 
 
+def run_live(config_path: str, master: str) -> int:
+    """Run both live jobs; a request to terminate counts as an interrupt."""
+    from applogkit.session import build_session
+    from applogkit.streaming import live
+
+    config = live.LiveConfig.read(config_path)
+    signal.signal(signal.SIGTERM, signal.default_int_handler)
+    live.run_until_stopped(build_session(master), config)
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="applogkit", description="Run one app-log report.")
     parser.add_argument("report", nargs="?")
@@ -37,7 +54,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--live", metavar="CONFIG")
     args = parser.parse_args(argv)
+    if args.live:
+        return run_live(args.live, args.master)
     available = reports()
     if args.list or not args.report:
         print("\n".join(sorted(available)))

@@ -9,17 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from applogkit.config import BATCH_MS
 from applogkit.functions.timecols import use_utc_session
 from applogkit.functions.payloads import HEADER, PARSED, is_object, parse_payload
 from applogkit.operators import activity, delivery, logs, pages, releases, routing
 from applogkit.session import new_run_dir
 from applogkit.sources.tables import read_table, spread
 
-# First batch folded into the counter snapshot: the batch starting
-# 2017-03-06 00:00 local (UTC+8).
-SNAPSHOT_CUTOFF_MS = 1488729600000
-
 
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
     """The records frame (msg_id, arrival_ms, message) of the bus-message table."""
@@ -88,11 +83,6 @@ def keys_in_several_cities(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.keys_in_several_cities(logs.keyed_startups(_records(spark, base_dir)))
 
 
-def counter_snapshot_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
-    deltas = activity.batch_city_deltas(activity.with_batch_id(logs.keyed_startups(_records(spark, base_dir))))
-    return activity.counter_snapshot(deltas, SNAPSHOT_CUTOFF_MS // BATCH_MS)
-
-
 def error_counts_by_major_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return pages.error_counts_by_major_daily(logs.decode_error_logs(_records(spark, base_dir)))
 

@@ -436,3 +436,42 @@ c AS (SELECT app_id, app_version, count(DISTINCT user_id) FILTER (n = 0) AS user
              count(DISTINCT user_id) FILTER (n = 1) AS error_users FROM b GROUP BY ALL)
 SELECT *, CASE WHEN users > 0 THEN 1 - error_users / users END AS error_free FROM c
 """
+
+LIVE_JOBS_SQL = f"""
+WITH {_STARTUP_STAGES},
+bus AS (SELECT DISTINCT msg_id, topic, kafka_partition, kafka_offset, contains(message, 'appVersion') AS archived FROM log_messages),
+used AS (SELECT DISTINCT msg_id FROM keyed),
+jobs AS (
+  SELECT 'city-counter' AS job, bus.*, msg_id IN (FROM used) AS used FROM bus
+  UNION ALL
+  SELECT 'raw-archiver', bus.*, coalesce(archived, false) FROM bus
+)
+SELECT job, topic, kafka_partition, count(*) AS records, max(kafka_offset) + 1 AS next_offset, count(*) FILTER (used) AS kept
+FROM jobs GROUP BY ALL
+"""
+
+ERASE_USER_FROM_ARCHIVE_SQL = f"""
+WITH {_ARCHIVE}
+SELECT ym, dd, count(*) AS before, count(*) FILTER (own) AS erased, count(*) FILTER (NOT own) AS after
+FROM (SELECT *, regexp_matches(value, '(^|[^A-Za-z0-9])user00000007($|[^A-Za-z0-9])') AS own FROM archived)
+GROUP BY ym, dd
+"""
+
+DAILY_APP_FACTS_SQL = f"""
+WITH {_STARTUP_STAGES}, {_PAGE_ERROR_STAGES},
+events AS (
+  SELECT DISTINCT 'launch' AS kind, msg_id, arrival_ms, start_time_ms AS ms, app_id, user_num FROM valid
+  WHERE user_num IS NOT NULL AND start_time_ms IS NOT NULL
+  UNION ALL
+  SELECT 'page', msg_id, arrival_ms, create_time_ms, app_id, NULL FROM pages WHERE create_time_ms > 0
+  UNION ALL
+  SELECT 'error', msg_id, arrival_ms, create_time_ms, app_id, NULL FROM errors WHERE create_time_ms IS NOT NULL
+),
+dated AS (
+  SELECT *, epoch_ms(ms + 28800000) AS local_time, strftime(epoch_ms(arrival_ms + 28800000), '%Y-%m-%d') AS load FROM events
+  WHERE ms BETWEEN -28800000 AND 253402271999999
+)
+SELECT strftime(local_time, '%Y-%m-%d') AS day, app_id, count(*) FILTER (kind = 'launch') AS launches, count(DISTINCT user_num) AS users,
+       count(*) FILTER (kind = 'page') AS page_views, count(*) FILTER (kind = 'error') AS errors, min(load) AS first_load, max(load) AS last_load
+FROM dated GROUP BY ALL
+"""

@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from applogkit.config import BATCH_MS
-from applogkit.functions.timecols import use_utc_session
-from applogkit.operators import activity, logs
+from applogkit.config import BATCH_MS, DEFAULT_TZ
+from applogkit.functions.timecols import day_label, ts_to_ms, use_utc_session
+from applogkit.operators import activity, daily_facts, logs
 from applogkit.session import new_run_dir
 from applogkit.sources import counter_store
 from applogkit.sources.streams import bus_file_stream
 from applogkit.sources.tables import read_table, table_path
-from applogkit.streaming import aggregates, archive, city_counter
+from applogkit.streaming import aggregates, archive, city_counter, intake, live
 
 DRAIN = {"availableNow": True}
 
@@ -32,6 +32,10 @@ SNAPSHOT_CUTOFF_BATCH = 1488729600000 // BATCH_MS
 # Batches rewritten by the upsert job after the first write: those arriving on
 # the local day 2017-03-01.
 REWRITE_FROM_BATCH, REWRITE_TO_BATCH = 1488297600000 // BATCH_MS, 1488384000000 // BATCH_MS - 1
+# User whose messages are erased from the archive.
+ERASED_USER = "user00000007"
+# Topics that the live jobs read.
+LIVE_TOPICS = "mlog.app,mlog.app.v2"
 
 
 def stream_session(spark: SparkSession) -> SparkSession:
@@ -132,11 +136,20 @@ def _batch_archive(spark: SparkSession, base_dir: str, archive_dir: str) -> None
 
 def backfill_day(spark: SparkSession, base_dir: str, archive_dir: str, from_ms: int, to_ms: int,
                  ym: str, dd: str) -> None:
-    """Rebuild the archive of the local day ``ym``/``dd``, whose arrivals lie in [from_ms, to_ms)."""
-    bus = read_table(spark, base_dir, "log_messages").select("msg_id", "arrival_ts", "message")
+    """Rebuild the archive of the local day ``ym``/``dd``, whose arrivals lie in [from_ms, to_ms).
+
+    If an archiver works on the archive, the day is rebuilt from the records it has
+    consumed; it goes on to add the others.
+    """
     arrived = F.col("arrival_ts")
-    day = bus.where((arrived >= F.timestamp_millis(F.lit(from_ms))) & (arrived < F.timestamp_millis(F.lit(to_ms)))).distinct()
-    archive.replace_day(archive.archive_lines(day), archive_dir, ym, dd)
+    day = read_table(spark, base_dir, "log_messages").where(
+        (arrived >= F.timestamp_millis(F.lit(from_ms))) & (arrived < F.timestamp_millis(F.lit(to_ms))))
+    state = archive.consumed_by_archiver(spark, archive_dir)
+    last = state.select("turn").first()
+    if last:
+        day = intake.already_consumed(day, state)
+    lines = archive.archive_lines(day.select("msg_id", "arrival_ts", "message").distinct())
+    archive.replace_day(lines, archive_dir, ym, dd, last and last.turn)
 
 
 def backfill_raw_archive(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -192,3 +205,39 @@ def stream_offset_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "city-counter")
     _drain(city_counter.start_city_counter(_bus(spark, base_dir), f"{run}/store", f"{run}/checkpoint", DRAIN))
     return city_counter.offset_ledger(spark, f"{run}/store")
+
+
+def live_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the city counter and the archiver together over the bus and report what each took in."""
+    use_utc_session(spark)
+    config = live.LiveConfig(new_run_dir(spark, "live"), LIVE_TOPICS, landed=table_path(base_dir, "log_messages"))
+    for query in live.start(stream_session(spark), config, drain=True).values():
+        _drain(query)
+    return live.intake_of_jobs(spark, config)
+
+
+def erase_user_from_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive the bus, erase one user's messages, and count each day's messages before and after."""
+    run = new_run_dir(spark, "archive-erasure")
+    _drain(archive.start_archive_stream(_bus(spark, base_dir), f"{run}/archive", f"{run}/checkpoint", DRAIN))
+    day = ["ym", "dd"]
+    before = archive.read_archive(spark, f"{run}/archive").groupBy(*day).agg(
+        F.count(F.lit(1)).alias("before"), F.count_if(archive.mentions_user(ERASED_USER)).alias("erased"))
+    before.write.parquet(f"{run}/before")
+    archive.erase_user(spark, f"{run}/archive", ERASED_USER)
+    after = archive.read_archive(spark, f"{run}/archive").groupBy(*day).agg(F.count(F.lit(1)).alias("after"))
+    return spark.read.schema("ym STRING, dd STRING, before BIGINT, erased BIGINT").parquet(f"{run}/before").join(after, day, "left").select(
+        *day, "before", "erased", F.coalesce("after", F.lit(0)).cast("bigint").alias("after"))
+
+
+def daily_app_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the bus into the daily fact table, one local arrival day after another, and read the table back."""
+    use_utc_session(spark)
+    store = new_run_dir(spark, "daily-facts")
+    bus = read_table(spark, base_dir, "log_messages")
+    arrived = day_label(ts_to_ms("arrival_ts"))
+    for day in sorted(r[0] for r in bus.select(arrived).distinct().collect()):
+        start = F.to_utc_timestamp(F.lit(day).cast("timestamp"), DEFAULT_TZ)
+        records = bus.where((F.col("arrival_ts") >= start) & (F.col("arrival_ts") < start + F.expr("INTERVAL 24 HOURS")))
+        daily_facts.load_day(logs.log_records(records), day, store)
+    return daily_facts.read_facts(spark, store)

@@ -9,7 +9,7 @@ single commit, partitioned by kind:
 * ``ledger`` - consumed offsets per arrival window and bus partition;
 * ``quarantine`` - candidates that cannot be decoded or keyed, with a reason.
 
-The output folder (``epochs/epoch=<id>``) is named by the micro-batch id and overwritten when a batch
+The output folder (``epochs/epoch=<n>``) is numbered by batch and overwritten when a batch
 is replayed after a failure, so a retry never counts twice; a failed write
 raises and stops the query, so nothing is silently lost. The counters are the
 per-window keys folded by city: a key adds 1 to its city once per arrival
@@ -27,7 +27,7 @@ from applogkit.functions.timecols import ts_to_ms
 from applogkit.operators import delivery, logs
 from applogkit.operators.activity import KEY
 from applogkit.sources import counter_store
-from applogkit.sources.streams import once_per_record
+from applogkit.streaming import intake
 
 KEY_COLUMNS = ["batch_id", *KEY, "first_arrival_ms", "first_msg_id", "city"]
 LEDGER_COLUMNS = ["batch_id", "topic", "kafka_partition", "from_offset", "until_offset", "records"]
@@ -58,19 +58,21 @@ def batch_outputs(bus: DataFrame, startups: DataFrame, batch_ms: int = BATCH_MS)
 
 
 def write_batch(bus: DataFrame, epoch_id: int, store_dir: str, batch_ms: int = BATCH_MS,
-                tz: str = DEFAULT_TZ) -> None:
-    """Write one micro-batch's outputs under ``store_dir/epochs/epoch=<id>``, replacing an earlier attempt.
+                tz: str = DEFAULT_TZ, run: str = "") -> None:
+    """Write the outputs of one micro-batch's new records, replacing an earlier attempt.
 
-    The batch is read once and its messages are parsed once for all outputs.
+    ``run`` tells streams with different checkpoints apart. The batch is read once and
+    its messages are parsed once for all outputs.
     """
-    bus.persist()
-    startups = _used_startups(bus, tz).persist()
-    try:
-        out = batch_outputs(bus, startups, batch_ms)
-        out.write.mode("overwrite").partitionBy("kind").parquet(f"{store_dir}/epochs/epoch={epoch_id}")
-    finally:
-        startups.unpersist()
-        bus.unpersist()
+    def count(fresh: DataFrame, turn: int) -> DataFrame:
+        startups = _used_startups(fresh, tz).persist()
+        try:
+            batch_outputs(fresh, startups, batch_ms).write.mode("overwrite").partitionBy("kind").parquet(f"{store_dir}/epochs/epoch={turn}")
+        finally:
+            startups.unpersist()
+        return fresh.join(startups.where(F.col("reason").isNull()).select("msg_id"), "msg_id", "left_semi").select(*delivery.PARTITION)
+
+    intake.take_in(bus, epoch_id, f"{store_dir}/intake", run, count)
 
 
 def start_city_counter(bus_stream: DataFrame, store_dir: str, checkpoint_dir: str,
@@ -78,18 +80,18 @@ def start_city_counter(bus_stream: DataFrame, store_dir: str, checkpoint_dir: st
                        tz: str = DEFAULT_TZ) -> StreamingQuery:
     """Start the counter over a stream of bus records.
 
-    Copies of a record (same ``msg_id``) are dropped across micro-batches.
+    A record that is delivered again counts once, however much later it comes.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``; the default is a
     5-second processing-time trigger, ``{"availableNow": True}`` drains what is
     there and stops.
     """
-    trig = trigger or {"processingTime": f"{batch_ms // 1000} seconds"}
-    once = once_per_record(bus_stream)
-    return (once.writeStream
-            .foreachBatch(lambda df, epoch_id: write_batch(df, epoch_id, store_dir, batch_ms, tz))
+    def write(bus: DataFrame, epoch: int) -> None:
+        write_batch(bus, epoch, store_dir, batch_ms, tz, intake.run_of(bus.sparkSession, checkpoint_dir))
+
+    return (bus_stream.writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint_dir)
-            .trigger(**trig)
+            .trigger(**(trigger or {"processingTime": f"{batch_ms // 1000} seconds"}))
             .start())
 
 
