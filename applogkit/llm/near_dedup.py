@@ -7,8 +7,11 @@ Jaccard similarity. Four bins make a band; documents sharing a band value meet i
 a bucket. A bucket links its members to one centre instead of to each other, so
 candidates grow with memberships and not with their square. The centre is the
 member that meets most others over all bands: edited copies resemble their
-original more than one another, and the original is what meets them all. Every
-candidate is then confirmed on the full shingle sets.
+original more than one another, and the original is what meets them all.
+
+Candidates whose set sizes rule out the similarity, or whose bins agree far less than
+similar sets do, are dropped. The others are confirmed on the full shingle sets, which
+are made for just these documents where their texts lie, so no text is moved.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from applogkit.llm.components import connected_components, keep
@@ -30,6 +33,11 @@ BINS = BANDS * BAND_ROWS
 SIMILARITY_PERCENT = 75
 #: Centres of a bucket that documents not linked by the first one are compared with.
 MORE_CENTRES = 8
+#: Sets of so many shingles fill their bins well enough to judge a pair by them: at the limit, 96 of 128 bins
+#: agree, and fewer than LEAST_AGREEING do less than once in a hundred million pairs.
+WELL_FILLED, LEAST_AGREEING = 400, 68
+#: Places of the filter that finds the texts of candidates again; it takes 16 MB however many there are.
+FILTER_BITS = 2**27
 
 _PROBES = np.random.default_rng(7).integers(0, BINS, size=(BINS, 4096))
 _EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - 7)
@@ -54,36 +62,79 @@ def band_keys(signature_values: np.ndarray) -> np.ndarray:
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, prints, keys = [], [], []
+        sizes, prints, keys, marks = [], [], [], []
         for shingles in shingle_sets(batch.column(1)):
             sizes.append(len(shingles))
             prints.append((mix(shingles).sum(), mix(shingles ^ _ODD[10]).sum()) if len(shingles) else (0, 0))
-            keys.append(band_keys(signature(shingles)).view(np.int64) if len(shingles) else None)
+            bins = signature(shingles) if len(shingles) else None
+            keys.append(None if bins is None else band_keys(bins).view(np.int64))
+            marks.append(None if bins is None else (mix(bins) >> np.uint64(56)).astype(np.uint8).tobytes())
         prints = np.array(prints, dtype=np.uint64).reshape(-1, 2).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints[:, 0]), pa.array(prints[:, 1]),
-             pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "print_a", "print_b", "bands"])
-
-
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [x.view(np.int64) for x in shingle_sets(batch.column(1))]
-        for begin in range(0, len(sets), 256):
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(begin, 256), pa.array(sets[begin:begin + 256], pa.list_(pa.int64()))],
-                names=["node", "shingles"])
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those pairs (a, b) whose full shingle sets (node, shingles) are similar enough."""
+             pa.array(keys, pa.list_(pa.int64())), pa.array(marks, pa.binary())],
+            names=["doc_id", "n_shingles", "print_a", "print_b", "bands", "marks"])
+
+
+def _agreeing(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Number of bins in which two documents agree, from one byte of each bin."""
+    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, BINS) for x in (a, b))
+    return pa.array((a == b).sum(axis=1))
+
+
+def _promising(pairs: DataFrame, marks: DataFrame) -> DataFrame:
+    """Those pairs (a, b) that can be similar by the sizes and bins (node, n_shingles, marks) of their sets."""
+    both = pairs
+    for end in ("a", "b"):
+        both = both.join(marks.select(F.col("node").alias(end), F.struct("n_shingles", "marks").alias(f"of_{end}")), end)
+    small, large = (f(F.col("of_a.n_shingles"), F.col("of_b.n_shingles")) for f in (F.least, F.greatest))
+    agreeing = F.arrow_udf(_agreeing, "bigint")(F.col("of_a.marks"), F.col("of_b.marks"))
+    return (both.where(small * 100 >= large * SIMILARITY_PERCENT).select("a", "b", small.alias("small"), agreeing.alias("agreeing"))
+            .where((F.col("small") < WELL_FILLED) | (F.col("agreeing") >= LEAST_AGREEING)).select("a", "b"))
+
+
+def _full_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Full shingle sets (node, shingles) of the documents of the pairs, and of a few others that share their places in the filter."""
+    def place(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.lit(FILTER_BITS))
+
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).select(place("node").alias("place"))
+    bits = wanted.groupBy(F.bitmap_bucket_number("place").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    # Parts are numbered from 1, except that place 0 has a part of its own.
+    found = {r.part: np.frombuffer(r.bits, np.uint8) for r in bits.collect()}
+    shared = docs.sparkSession.sparkContext.broadcast(found)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [k for k, (part, bit) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True))
+                    if part in shared.value and shared.value[part][bit >> 3] >> (bit & 7) & 1]
+            batch = batch.take(pa.array(rows, pa.int64()))
+            sets = [x.view(np.int64) for x in shingle_sets(batch.column(1))]
+            for begin in range(0, len(sets), 256):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(begin, 256), pa.array(sets[begin:begin + 256], pa.list_(pa.int64()))],
+                    names=["node", "shingles"])
+
+    placed = docs.where("doc_id is not null").select("doc_id", "text", F.bitmap_bucket_number(place("doc_id")).alias("part"),
+                                                      F.bitmap_bit_position(place("doc_id")).alias("bit"))
+    return placed.mapInArrow(run, "node bigint, shingles array<bigint>")
+
+
+def _confirmed(pairs: DataFrame, marks: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those pairs (a, b) whose full shingle sets are similar enough."""
+    pairs = keep(_promising(pairs, marks))
+    if pairs.isEmpty():
+        return pairs
+    sets = keep(_full_sets(docs, pairs))
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
             .select("a", "b", (F.size("of_a") + F.size("of_b")).alias("total"),
                     F.size(F.array_intersect("of_a", "of_b")).alias("common")))
-    return both.where(F.col("common") * (100 + SIMILARITY_PERCENT) >= F.col("total") * SIMILARITY_PERCENT).select("a", "b")
+    similar = both.where(F.col("common") * (100 + SIMILARITY_PERCENT) >= F.col("total") * SIMILARITY_PERCENT)
+    return keep(similar.select("a", "b").distinct())
 
 
-def _starred(members: DataFrame, *ranks: tuple[F.Column, int]) -> DataFrame:
+def _starred(members: DataFrame, *ranks: tuple[Column, int]) -> DataFrame:
     """Pairs of each bucket's highest-ranked members with its members of other components.
 
     Each rank comes with how many centres it names. A document's centres are gathered
@@ -116,19 +167,17 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     """
     docs = documents.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     sketches = keep(docs.mapInArrow(
-        _sketch, "doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint, bands array<bigint>"))
+        _sketch, "doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint, bands array<bigint>, marks binary"))
     same = ["n_shingles", "print_a", "print_b"]
     classes = keep(sketches.where("doc_id is not null and n_shingles > 0")
-                   .groupBy(*same).agg(F.min(F.struct("doc_id", "bands")).alias("first"))
-                   .select(*same, F.col("first.doc_id").alias("node"), F.col("first.bands").alias("bands")))
+                   .groupBy(*same).agg(F.min(F.struct("doc_id", "bands", "marks")).alias("first"))
+                   .select(*same, F.col("first.doc_id").alias("node"), "first.bands", "first.marks"))
     rows = classes.select("node", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     rows = keep(rows.join(shared, "bucket"))
     members = keep(rows.join(rows.groupBy("node").agg(F.sum("size").alias("meetings")), "node"))
-    # Only documents that meet another one need their full set again; it serves every pass.
-    sets = keep(docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-                .mapInArrow(_full_sets, "node bigint, shingles array<bigint>"))
-    found = keep(_confirmed(keep(_starred(members.withColumn("component", F.col("node")), (F.col("meetings"), 1))), sets))
+    marks = classes.select("node", "n_shingles", "marks")
+    found = _confirmed(_starred(members.withColumn("component", F.col("node")), (F.col("meetings"), 1)), marks, docs)
     links, turn = found, 0
     while not found.isEmpty():
         turn += 1
@@ -139,7 +188,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         loose = F.struct(F.col("component") == F.col("node"), F.xxhash64("node", "bucket", F.lit(turn)))
         # The same central members would only repeat their comparisons after the first of these passes.
         pairs = _starred(placed, (loose, 1), *[(F.col("meetings"), MORE_CENTRES)] * (turn == 1))
-        found = keep(_confirmed(keep(pairs), sets))
+        found = _confirmed(pairs, marks, docs)
         links = links.unionByName(found)
     groups = connected_components(links)
     named = classes.join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
