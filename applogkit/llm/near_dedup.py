@@ -98,7 +98,7 @@ def _full_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     def place(node: str) -> Column:
         return F.pmod(F.xxhash64(node), F.lit(FILTER_BITS))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).select(place("node").alias("place"))
+    wanted = reduce(DataFrame.unionAll, [pairs.select(place(end).alias("place")).distinct() for end in ("a", "b")])
     bits = wanted.groupBy(F.bitmap_bucket_number("place").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
     # Parts are numbered from 1, except that place 0 has a part of its own.
     found = {r.part: np.frombuffer(r.bits, np.uint8) for r in bits.collect()}
