@@ -9,9 +9,8 @@ candidates grow with memberships and not with their square. The centre is the
 member that meets most others over all bands: edited copies resemble their
 original more than one another, and the original is what meets them all.
 
-Candidates whose set sizes rule out the similarity, or whose bins agree far less than
-similar sets do, are dropped. The others are confirmed on the full shingle sets, which
-are made for just these documents where their texts lie, so no text is moved.
+Every candidate is then confirmed on the full shingle sets, which are made for just
+these documents where their texts lie, so no text is moved.
 """
 
 from __future__ import annotations
@@ -33,9 +32,6 @@ BINS = BANDS * BAND_ROWS
 SIMILARITY_PERCENT = 75
 #: Centres of a bucket that documents not linked by the first one are compared with.
 MORE_CENTRES = 8
-#: Sets of so many shingles fill their bins well enough to judge a pair by them: at the limit, 96 of 128 bins
-#: agree, and fewer than LEAST_AGREEING do less than once in a hundred million pairs.
-WELL_FILLED, LEAST_AGREEING = 400, 68
 #: Places of the filter that finds the texts of candidates again; it takes 16 MB however many there are.
 FILTER_BITS = 2**27
 
@@ -62,35 +58,15 @@ def band_keys(signature_values: np.ndarray) -> np.ndarray:
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, prints, keys, marks = [], [], [], []
+        sizes, prints, keys = [], [], []
         for shingles in shingle_sets(batch.column(1)):
             sizes.append(len(shingles))
             prints.append((mix(shingles).sum(), mix(shingles ^ _ODD[10]).sum()) if len(shingles) else (0, 0))
-            bins = signature(shingles) if len(shingles) else None
-            keys.append(None if bins is None else band_keys(bins).view(np.int64))
-            marks.append(None if bins is None else (mix(bins) >> np.uint64(56)).astype(np.uint8).tobytes())
+            keys.append(band_keys(signature(shingles)).view(np.int64) if len(shingles) else None)
         prints = np.array(prints, dtype=np.uint64).reshape(-1, 2).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints[:, 0]), pa.array(prints[:, 1]),
-             pa.array(keys, pa.list_(pa.int64())), pa.array(marks, pa.binary())],
-            names=["doc_id", "n_shingles", "print_a", "print_b", "bands", "marks"])
-
-
-def _agreeing(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Number of bins in which two documents agree, from one byte of each bin."""
-    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, BINS) for x in (a, b))
-    return pa.array((a == b).sum(axis=1))
-
-
-def _promising(pairs: DataFrame, marks: DataFrame) -> DataFrame:
-    """Those pairs (a, b) that can be similar by the sizes and bins (node, n_shingles, marks) of their sets."""
-    both = pairs
-    for end in ("a", "b"):
-        both = both.join(marks.select(F.col("node").alias(end), F.struct("n_shingles", "marks").alias(f"of_{end}")), end)
-    small, large = (f(F.col("of_a.n_shingles"), F.col("of_b.n_shingles")) for f in (F.least, F.greatest))
-    agreeing = F.arrow_udf(_agreeing, "bigint")(F.col("of_a.marks"), F.col("of_b.marks"))
-    return (both.where(small * 100 >= large * SIMILARITY_PERCENT).select("a", "b", small.alias("small"), agreeing.alias("agreeing"))
-            .where((F.col("small") < WELL_FILLED) | (F.col("agreeing") >= LEAST_AGREEING)).select("a", "b"))
+             pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "print_a", "print_b", "bands"])
 
 
 def _full_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -120,9 +96,9 @@ def _full_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return placed.mapInArrow(run, "node bigint, shingles array<bigint>")
 
 
-def _confirmed(pairs: DataFrame, marks: DataFrame, docs: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those pairs (a, b) whose full shingle sets are similar enough."""
-    pairs = keep(_promising(pairs, marks))
+    pairs = keep(pairs)
     if pairs.isEmpty():
         return pairs
     sets = keep(_full_sets(docs, pairs))
@@ -167,17 +143,16 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     """
     docs = documents.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     sketches = keep(docs.mapInArrow(
-        _sketch, "doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint, bands array<bigint>, marks binary"))
+        _sketch, "doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint, bands array<bigint>"))
     same = ["n_shingles", "print_a", "print_b"]
     classes = keep(sketches.where("doc_id is not null and n_shingles > 0")
-                   .groupBy(*same).agg(F.min(F.struct("doc_id", "bands", "marks")).alias("first"))
-                   .select(*same, F.col("first.doc_id").alias("node"), "first.bands", "first.marks"))
+                   .groupBy(*same).agg(F.min(F.struct("doc_id", "bands")).alias("first"))
+                   .select(*same, F.col("first.doc_id").alias("node"), "first.bands"))
     rows = classes.select("node", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     rows = keep(rows.join(shared, "bucket"))
     members = keep(rows.join(rows.groupBy("node").agg(F.sum("size").alias("meetings")), "node"))
-    marks = classes.select("node", "n_shingles", "marks")
-    found = _confirmed(_starred(members.withColumn("component", F.col("node")), (F.col("meetings"), 1)), marks, docs)
+    found = _confirmed(_starred(members.withColumn("component", F.col("node")), (F.col("meetings"), 1)), docs)
     links, turn = found, 0
     while not found.isEmpty():
         turn += 1
@@ -188,7 +163,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         loose = F.struct(F.col("component") == F.col("node"), F.xxhash64("node", "bucket", F.lit(turn)))
         # The same central members would only repeat their comparisons after the first of these passes.
         pairs = _starred(placed, (loose, 1), *[(F.col("meetings"), MORE_CENTRES)] * (turn == 1))
-        found = _confirmed(pairs, marks, docs)
+        found = _confirmed(pairs, docs)
         links = links.unionByName(found)
     groups = connected_components(links)
     named = classes.join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
