@@ -12,6 +12,7 @@ hold the value.
 from __future__ import annotations
 
 from collections.abc import Callable
+import math
 from functools import reduce
 from operator import or_
 
@@ -36,6 +37,8 @@ KINDS = [*PATTERNS, "term"]
 CONTEXT_CHARS = 60
 #: Share of a value's information from which a word counts as revealing it.
 DISCLOSURE = 0.8
+#: Bits that a word tells at least about a value; one in every fourth document tells fewer, however common the value is.
+LEAST_BITS = 2
 #: Different surroundings in which word and value must stand together.
 MIN_CONTEXTS = 3
 
@@ -122,7 +125,8 @@ def _revealing_terms(docs: DataFrame, spans: DataFrame) -> DataFrame:
         .groupBy("term").agg(F.count("*").alias("of_term")))
     rows = docs.count()
     told = F.log(rows * F.col("both") / (F.col("of_value") * F.greatest("of_term", "both")))
-    revealing = together.join(spread, "term").where(told >= DISCLOSURE * F.log(rows / F.col("of_value"))).select("value", "term")
+    revealing = together.join(spread, "term").where(
+        told >= F.greatest(F.lit(LEAST_BITS * math.log(2)), DISCLOSURE * F.log(rows / F.col("of_value")))).select("value", "term")
     return held.select("row_key", "value").distinct().join(revealing, "value").groupBy("row_key").agg(F.collect_set("term").alias("terms"))
 
 
