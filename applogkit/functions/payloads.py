@@ -17,11 +17,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from applogkit.functions.text import truncated_long
 
-CORRUPT = "_corrupt_record"
 PARSED = "_parsed"
 
 JSON_OPTIONS = {
@@ -31,14 +29,8 @@ JSON_OPTIONS = {
     "allowUnquotedFieldNames": "false",
     "allowNumericLeadingZeros": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": CORRUPT,
 }
 
-# Strictness the JSON reader does not check on its own: the text must start
-# with '{' and end with '}' apart from JSON white space.
-_OBJECT_START = r"^[ \t\r\n]*\{"
-_OBJECT_END = r"\}[ \t\r\n]*\z"
-
 
 @dataclass(frozen=True)
 class PayloadField:
@@ -89,20 +81,32 @@ def materialize(df: DataFrame, *columns: Column) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*carried, *columns))))
 
 
+def whole_json(text: Column, kind: str, options: dict[str, str]) -> Column:
+    """The value of a JSON text, read as Spark type ``kind``; null when it is not one or anything follows it.
+
+    The reader itself stops after the first value. So the text is read as the only
+    element of a list, and a name made from the text's hash comes after it: whatever
+    follows the value adds an element or a name, or hides that last name.
+    """
+    last = F.xxhash64(text).cast("string")
+    read = F.from_json(F.concat(F.lit('{"value":['), text, F.lit('],"'), last, F.lit('":[]}')),
+                       f"map<string,array<{kind}>>", options)
+
+    def only_value(names: Column) -> Column:
+        values = F.try_element_at(names, F.lit("value"))
+        return F.when((F.size(names) == 2) & F.map_contains_key(names, last) & (F.size(values) == 1), F.get(values, F.lit(0)))
+
+    # As the element of an array, the parsed text is named and so read once.
+    return F.get(F.transform(F.array(read), only_value), F.lit(0))
+
+
 def parse_payload(df: DataFrame, fields: tuple[PayloadField, ...], message: str = "message") -> DataFrame:
     """Add a struct column ``_parsed`` holding the text-typed payload fields, parsed once per row.
 
-    The reader stops after the first value, so the payload is read as one field of
-    an object that ends with another field: text after the payload hides that field.
+    It is null when the message is not one strict JSON object.
     """
-    names = StructType([StructField(f.json_name, StringType()) for f in fields])
-    schema = StructType([StructField("payload", names), StructField("end", BooleanType()), StructField(CORRUPT, StringType())])
-    whole = F.concat(F.lit('{"payload":'), F.col(message), F.lit(',"end":true}'))
-    read = F.col("_read")
-    ended = F.coalesce(read.getField("end") & read.getField(CORRUPT).isNull(), F.lit(False))
-    parsed = F.struct(*[read.getField("payload").getField(f.json_name).alias(f.json_name) for f in fields],
-                      F.when(~ended, F.col(message)).alias(CORRUPT))
-    return materialize(materialize(df, F.from_json(whole, schema, JSON_OPTIONS).alias("_read")), parsed.alias(PARSED)).drop("_read")
+    kind = ",".join(f"`{f.json_name}`:string" for f in fields)
+    return materialize(df, whole_json(F.col(message), f"struct<{kind}>", JSON_OPTIONS).alias(PARSED))
 
 
 def decode_payload(df: DataFrame, fields: tuple[PayloadField, ...], message: str = "message",
@@ -121,7 +125,7 @@ def decode_payload(df: DataFrame, fields: tuple[PayloadField, ...], message: str
     texts = [p.getField(f.json_name).alias("_txt_" + f.column) for f in fields if f.numeric]
     typed = materialize(
         parsed.select(*carried, PARSED),
-        is_object(F.col(message), p).alias("object_ok"),
+        p.isNotNull().alias("object_ok"),
         *typed_fields(p, fields, None),
         *texts,
         *extra,
@@ -140,16 +144,6 @@ def decode_payload(df: DataFrame, fields: tuple[PayloadField, ...], message: str
     return out.drop(*["_txt_" + f.column for f in fields if f.numeric])
 
 
-def is_object(message: Column, parsed: Column) -> Column:
-    """True when the payload decoded as one strict JSON object."""
-    return (
-        parsed.isNotNull()
-        & parsed.getField(CORRUPT).isNull()
-        & message.rlike(_OBJECT_START)
-        & message.rlike(_OBJECT_END)
-    )
-
-
 def typed_fields(parsed: Column, fields: tuple[PayloadField, ...], number_default: int | None = None) -> list[Column]:
     """Output columns of the payload, numbers converted from their text."""
     out = []

@@ -12,10 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from applogkit.config import ID_WIDTH
+from applogkit.functions.payloads import whole_json
 from applogkit.functions.text import strict_long, zero_pad
 
 # JSON reading of report fields: single quotes are accepted.
-LENIENT_JSON = {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}
+LENIENT_JSON = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+
+# The JSON reader rewrites numbers (1.50 becomes 1.5), so they are read as strings
+# that begin with this mark, a character reserved for private use.
+_NUMBER_MARK = "\uf8ffnumber "
+# What stands before the next number (no number begins in it, or only inside a string), and that number.
+_NEXT_NUMBER = (r"""\G((?:[^"'0-9-]++|"(?:[^"\\]|\\.)*+"|'(?:[^'\\]|\\.)*+')*+)"""
+                r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[ \t\r\n]*+[,}\]])")
 
 
 def normalize_ids(reports: DataFrame, ref_col: str = "device_ref", width: int = ID_WIDTH) -> DataFrame:
@@ -44,15 +52,9 @@ def coerce_numeric_columns(reports: DataFrame, columns: dict[str, str]) -> DataF
     return reports.select("report_id", *[as_long(src).alias(dst) for src, dst in columns.items()])
 
 
-def _whole_json(text: Column, kind: str) -> Column:
-    """The value of a JSON text, or null when more follows after it (a later field is then not found)."""
-    read = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":true}')), f"value {kind}, end boolean", LENIENT_JSON)
-    return F.when(read.getField("end"), read.getField("value"))
-
-
 def json_string_array(text: Column) -> Column:
     """A JSON array of strings (single quotes accepted), or null when the text is not one."""
-    return _whole_json(text, "array<string>")
+    return whole_json(text, "array<string>", LENIENT_JSON)
 
 
 def explode_json_arrays(reports: DataFrame, col: str = "installed_apps", out: str = "app_id") -> DataFrame:
@@ -65,13 +67,17 @@ def json_object_entries(text: Column) -> Column:
     """A JSON object's top-level (key, value) entries, one per name, the last occurrence winning.
 
     Single quotes are accepted. String values keep their text; numbers, booleans,
-    objects and arrays keep their JSON text without white space. A text that is
+    objects and arrays keep their JSON text without white space, digits as written. A text that is
     not a JSON object gives null. The parsed map keeps repeated names in input
     order, so an entry is kept only when no later entry has its name.
     """
-    entries = F.map_entries(_whole_json(text, "map<string,string>"))
-    return F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)),
-                                                     lambda later: later.getField("key") == e.getField("key")))
+    marked = F.regexp_replace(text, "(?s)" + _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    entries = F.map_entries(whole_json(marked, "map<string,string>", LENIENT_JSON))
+    last = F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)),
+                                                    lambda later: later.getField("key") == e.getField("key")))
+    return F.transform(last, lambda e: F.struct(
+        e.getField("key").alias("key"),
+        F.regexp_replace(e.getField("value"), f'"?{_NUMBER_MARK}([0-9.eE+-]+)"?', "$1").alias("value")))
 
 
 def flatten_json_objects(reports: DataFrame, col: str = "settings") -> DataFrame:

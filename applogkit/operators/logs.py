@@ -71,6 +71,17 @@ def classify_logs(records: DataFrame) -> DataFrame:
 
 # --- startup pipeline --------------------------------------------------------
 
+def quarantine_reason(decoded: Column, blank: Column, user_num: Column, hour: Column) -> Column:
+    """Why a startup candidate cannot be decoded or keyed; null when it can, or when a field it needs is blank.
+
+    A start time that is missing or beyond the calendar has no hour.
+    """
+    return (F.when(~decoded, F.lit("malformed_json"))
+            .when(blank, F.lit(None).cast("string"))
+            .when(user_num.isNull(), F.lit("bad_user_id"))
+            .when(hour.isNull(), F.lit("bad_start_time")))
+
+
 def startup_stages(records: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Every startup candidate with its decode, validation and keying outcome.
 
@@ -96,16 +107,13 @@ def startup_stages(records: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     staged = dec.select("msg_id", "arrival_ms", "message", decoded.alias("decoded"),
                         *[f.column for f in STARTUP_FIELDS], "_user_num", "_blank")
     valid = F.col("decoded") & ~F.col("_blank")
-    reason = (F.when(~F.col("decoded"), F.lit("malformed_json"))
-              .when(~F.col("valid"), F.lit(None))
-              .when(F.col("user_num").isNull(), F.lit("bad_user_id"))
-              .when(F.col("hour").isNull(), F.lit("bad_start_time")))
+    reason = quarantine_reason(F.col("decoded"), F.col("_blank"), F.col("user_num"), F.col("hour"))
     return (staged
             .withColumn("valid", valid)
             .withColumn("user_num", F.when(F.col("valid"), F.col("_user_num")))
             .withColumn("hour", F.when(F.col("valid"), hour_key("start_time_ms", tz)))
             .withColumn("city_key", F.coalesce(F.col("city"), F.lit(NULL_CITY)))
-            .withColumn("reason", reason.cast("string"))
+            .withColumn("reason", reason)
             .drop("_user_num", "_blank"))
 
 

@@ -21,7 +21,7 @@ from applogkit.functions.payloads import (ERROR_FIELDS, PAGE_FIELDS, PARSED, STA
                                           decode_payload, materialize)
 from applogkit.functions.text import is_blank, strict_long
 from applogkit.functions.timecols import hour_key
-from applogkit.operators.logs import kind_of, startup_candidate_predicate
+from applogkit.operators.logs import kind_of, quarantine_reason, startup_candidate_predicate
 
 ROUTES = ("startup", "quarantine", "page", "error", "dropped")
 
@@ -76,9 +76,7 @@ def route_records(records: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     s_ok = F.col("object_ok") & _numbers_ok(STARTUP_FIELDS)
     p_ok = F.col("object_ok") & _numbers_ok(PAGE_FIELDS)
     e_ok = F.col("object_ok") & _numbers_ok(ERROR_FIELDS)
-    reason = (F.when(~s_ok, F.lit("malformed_json"))
-              .when(F.col("user_num").isNull(), F.lit("bad_user_id"))
-              .when(F.col("start_time_ms").isNull(), F.lit("bad_start_time")))
+    reason = quarantine_reason(s_ok, F.col("_blank"), F.col("user_num"), hour_key("start_time_ms", tz))
     cand = F.col("candidate")
     route = (F.when(F.col("kind").isNull(), F.lit("dropped"))
              .when(cand & s_ok & F.col("_blank"), F.lit("dropped"))

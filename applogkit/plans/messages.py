@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from applogkit.functions.timecols import use_utc_session
-from applogkit.functions.payloads import HEADER, PARSED, is_object, parse_payload
+from applogkit.functions.payloads import HEADER, PARSED, parse_payload
 from applogkit.operators import activity, delivery, logs, pages, releases, routing
 from applogkit.session import new_run_dir
 from applogkit.sources.tables import read_table, spread
@@ -101,7 +101,7 @@ def hot_user_share(spark: SparkSession, base_dir: str) -> DataFrame:
     recs = _records(spark, base_dir).where(F.col("message").isNotNull())
     parsed = parse_payload(recs.select("msg_id", "message"), HEADER[:1])
     p = F.col(PARSED)
-    with_user = parsed.where(is_object(F.col("message"), p) & p.getField("userId").isNotNull()
+    with_user = parsed.where(p.getField("userId").isNotNull()
                              & F.col("message").rlike(r'"userId"[ \t\r\n]*:[ \t\r\n]*"')).select(
         "msg_id", p.getField("userId").alias("user_id"))
     return delivery.hot_user_share(with_user, 10)

@@ -99,9 +99,11 @@ def test_text_after_a_payload_makes_it_malformed(spark):
     # Deliberately odd payloads, made up for this test.
     good = '{"userId":"u","startTimeInMs":%s}'
     texts = [good % "1487520686542.999", good % "-0.5", good % "1" + " junk", good % "1" + good % "2",
-             good % "1" + "],[" + good % "2", good % "1" + "," + good % "2", good % "NaN"]
+             good % "1" + "],[" + good % "2", good % "1" + "," + good % "2", good % "NaN",
+             good % "1" + ',"x":' + good % "2", good % "1" + '],"x":[' + good % "2", good % "1" + '],"value":[' + good % "2",
+             good % "1" + "]}" + good % "2", "[" + good % "1" + "]", '"{}"', "null", ""]
     rows = decode_payload(spark.createDataFrame(list(enumerate(texts)), "n int, message string"), STARTUP_FIELDS).orderBy("n").collect()
-    assert [bool(r.object_ok and r.numbers_ok) for r in rows] == [True, True, False, False, False, False, False]
+    assert [bool(r.object_ok and r.numbers_ok) for r in rows] == [True, True] + [False] * (len(texts) - 2)
     assert [r.start_time_ms for r in rows[:2]] == [1487520686542, 0]
 
 
@@ -112,3 +114,35 @@ def test_text_after_report_json_gives_no_rows(spark):
                                     "report_id long, installed_apps string, settings string")
     assert [tuple(r) for r in explode_json_arrays(reports).collect()] == [(2, 0, "x")]
     assert [tuple(r) for r in flatten_json_objects(reports).collect()] == [(2, "a", "1")]
+
+
+def test_numbers_in_report_json_keep_their_digits(spark):
+    from applogkit.operators.devices import flatten_json_objects
+
+    # Odd settings, made up for this test.
+    texts = ['{"a":1.50,"b":-0,"c":1E+05,"d":{"x":[1.0, 20, "3.0"]},"e":"1.50","f":12345678901234567890.10}',
+             "{'it\\'s 5.0, 6.0':7.0, 'b':'2.0,'}", '{1:2}', '{"a":01}', '{"a":1.}', '{"a":2.0},"x":{"b":1}', '{"a":NaN}']
+    reports = spark.createDataFrame(list(enumerate(texts)), "report_id long, settings string")
+    got = {(r.report_id, r.name): r.value for r in flatten_json_objects(reports).collect()}
+    assert got == {(0, "a"): "1.50", (0, "b"): "-0", (0, "c"): "1E+05", (0, "d"): '{"x":[1.0,20,"3.0"]}', (0, "e"): "1.50",
+                   (0, "f"): "12345678901234567890.10", (1, "it's 5.0, 6.0"): "7.0", (1, "b"): "2.0,"}
+
+
+def test_every_route_agrees_with_the_job_for_its_kind(spark):
+    from applogkit.operators import logs, routing
+
+    # Startups with odd start times and trailing objects, made up for this test.
+    good = '{"userId":"user12","appId":"a","appVersion":"1","activeTimeInMs":5,"startTimeInMs":%s}'
+    texts = [good % "1487520686542", good % "1487520686542000000", good % "9223372036854775807", good % "null", good % '"soon"',
+             good % "1" + ',"x":' + good % "2", good.replace("user12", "user") % "1", good.replace('"a"', '" "') % "1", None,
+             '{"currentPage":"p","pageViewCntInSession":1}', '{"currentPage":"p","pageViewCntInSession":1},"x":{"y":1}',
+             '{"errorMajor":"e","errorInDetail":"d"}', '{"errorMajor":"e","errorInDetail":"d"},"x":{"y":1}']
+    records = spark.createDataFrame([(n, 1487520686542, t) for n, t in enumerate(texts)], "msg_id long, arrival_ms long, message string")
+    routes = {r.msg_id: r.route for r in routing.route_records(records).collect()}
+    expected = dict.fromkeys(range(len(texts)), "dropped")
+    for route, job in (("startup", logs.activity_keys), ("quarantine", logs.quarantine_bad_logs),
+                       ("page", logs.decode_page_logs), ("error", logs.decode_error_logs)):
+        expected |= {r.msg_id: route for r in job(records).collect()}
+    assert routes == expected
+    assert [n for n, route in routes.items() if route == "startup"] == [0]
+    assert set(routes.values()) == set(routing.ROUTES)
