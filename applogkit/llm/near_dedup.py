@@ -9,6 +9,10 @@ candidates grow with memberships and not with their square. The centre is the
 member that meets most others over all bands: edited copies resemble their
 original more than one another, and the original is what meets them all.
 
+Documents made from one template meet in buckets without resembling its centre.
+What is left in such buckets is joined on the rarest shingles (a prefix filter),
+which finds every similar pair in them.
+
 Every candidate is then confirmed on the full shingle sets, which are made for just
 these documents where their texts lie, so no text is moved.
 """
@@ -34,6 +38,8 @@ SIMILARITY_PERCENT = 75
 MORE_CENTRES = 8
 #: Places of the filter that finds the texts of candidates again; it takes 16 MB however many there are.
 FILTER_BITS = 2**27
+#: Counters that shingles share when they are ordered from rare to common; sharing costs comparisons, never a pair.
+COUNTERS = 2**20
 
 _PROBES = np.random.default_rng(7).integers(0, BINS, size=(BINS, 4096))
 _EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - 7)
@@ -69,12 +75,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "print_a", "print_b", "bands"])
 
 
-def _full_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Full shingle sets (node, shingles) of the documents of the pairs, and of a few others that share their places in the filter."""
+def _full_sets(docs: DataFrame, *nodes: DataFrame) -> DataFrame:
+    """Full shingle sets (node, shingles) of the documents in one-column tables, and of a few others that share their places in the filter."""
     def place(node: str) -> Column:
         return F.pmod(F.xxhash64(node), F.lit(FILTER_BITS))
 
-    wanted = reduce(DataFrame.unionAll, [pairs.select(place(end).alias("place")).distinct() for end in ("a", "b")])
+    wanted = reduce(DataFrame.unionAll, [ids.select(place(ids.columns[0]).alias("place")).distinct() for ids in nodes])
     bits = wanted.groupBy(F.bitmap_bucket_number("place").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
     # Parts are numbered from 1, except that place 0 has a part of its own.
     found = {r.part: np.frombuffer(r.bits, np.uint8) for r in bits.collect()}
@@ -96,12 +102,13 @@ def _full_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return placed.mapInArrow(run, "node bigint, shingles array<bigint>")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those pairs (a, b) whose full shingle sets are similar enough."""
+def _confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame | None = None) -> DataFrame:
+    """Those pairs (a, b) whose full shingle sets are similar enough; ``sets`` are made from the texts unless given."""
     pairs = keep(pairs)
     if pairs.isEmpty():
         return pairs
-    sets = keep(_full_sets(docs, pairs))
+    if sets is None:
+        sets = keep(_full_sets(docs, pairs.select("a"), pairs.select("b")))
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
             .select("a", "b", (F.size("of_a") + F.size("of_b")).alias("total"),
@@ -126,6 +133,73 @@ def _starred(members: DataFrame, *ranks: tuple[Column, int]) -> DataFrame:
             .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
 
 
+def _mixed(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members, with their component, of the buckets that hold more than one component."""
+    placed = members.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return keep(placed.join(mixed.select("bucket"), "bucket"))
+
+
+def _count_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        counts += np.bincount(batch.column(0).flatten().to_numpy(zero_copy_only=False) & (COUNTERS - 1), minlength=COUNTERS)
+    used = np.flatnonzero(counts)
+    for begin in range(0, len(used), 10_000):
+        part = used[begin:begin + 10_000]
+        yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[part])], names=["place", "n"])
+
+
+def _left_over(placed: DataFrame, docs: DataFrame) -> DataFrame:
+    """Every similar pair of different components among the members of mixed buckets.
+
+    With all shingles in one order, two sets of a and b >= a members and a similarity
+    of 0.75 have 6a/7 and 3b/4 members in common, so they share one among the first
+    a/7 of the smaller and the first b/4 of the larger set. Rare shingles come first,
+    and those counted once are left out, as no other set has them. On each shingle,
+    the members of its commonest component meet the others only, not each other.
+    """
+    nodes = placed.select("node", "component").distinct()
+    if nodes.isEmpty():
+        return nodes.select(F.col("node").alias("a"), F.col("node").alias("b"))
+    sets = keep(_full_sets(docs, nodes.select("node")).join(nodes, "node"))
+    totals = sets.select("shingles").mapInArrow(_count_places, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[totals["place"].to_numpy()] = totals["n"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(counts)
+
+    def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, places, sizes = [], [], []
+            for shingles in batch.column(2):
+                shingles = shingles.values.to_numpy(zero_copy_only=False)
+                size, often = len(shingles), shared.value[shingles & (COUNTERS - 1)]
+                order = np.lexsort((shingles, often))[:size - (3 * size + 3) // 4 + 1]
+                single = np.count_nonzero(often[order] == 1)
+                found.append(shingles[order[single:]])
+                places.append(np.arange(single, len(order)) <= size - (6 * size + 6) // 7)
+                sizes.append(size)
+            if found:
+                rows = np.repeat(np.arange(len(found)), [len(x) for x in found])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(found)), batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)),
+                     pa.array(np.array(sizes)[rows]), pa.array(np.concatenate(places))],
+                    names=["shingle", "node", "component", "size", "early"])
+
+    firsts = keep(sets.select("node", "component", "shingles").mapInArrow(
+        first_shingles, "shingle bigint, node bigint, component bigint, size bigint, early boolean"))
+    main = (firsts.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+            .groupBy("shingle").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("components"))
+            .where("components > 1").select("shingle", "main"))
+    one = firsts.join(main, "shingle").where("component <> main").drop("main").alias("one")
+    pairs = one.join(firsts.alias("other"), F.expr("""
+        one.shingle = other.shingle and one.component <> other.component
+        and 4 * least(one.size, other.size) >= 3 * greatest(one.size, other.size)
+        and (one.early and one.size <= other.size or other.early and other.size <= one.size)"""))
+    return _confirmed(pairs.select(F.expr("least(one.node, other.node)").alias("a"), F.expr("greatest(one.node, other.node)").alias("b")).distinct(),
+                      docs, sets.select("node", "shingles"))
+
+
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose word-shingle sets have a Jaccard similarity of 0.75 or more.
 
@@ -152,19 +226,18 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     rows = keep(rows.join(shared, "bucket"))
     members = keep(rows.join(rows.groupBy("node").agg(F.sum("size").alias("meetings")), "node"))
-    found = _confirmed(_starred(members.withColumn("component", F.col("node")), (F.col("meetings"), 1)), docs)
-    links, turn = found, 0
+    links = found = _confirmed(_starred(members.withColumn("component", F.col("node")), (F.col("meetings"), 1)), docs)
+    placed, turn = _mixed(members, links), 0
     while not found.isEmpty():
         turn += 1
-        groups = connected_components(links)
-        placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        placed = keep(placed.join(mixed.select("bucket"), "bucket"))
         loose = F.struct(F.col("component") == F.col("node"), F.xxhash64("node", "bucket", F.lit(turn)))
         # The same central members would only repeat their comparisons after the first of these passes.
         pairs = _starred(placed, (loose, 1), *[(F.col("meetings"), MORE_CENTRES)] * (turn == 1))
         found = _confirmed(pairs, docs)
-        links = links.unionByName(found)
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            placed = _mixed(members, links)
+    links = links.unionByName(_left_over(placed, docs))
     groups = connected_components(links)
     named = classes.join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
     return (sketches.join(named, same, "left")

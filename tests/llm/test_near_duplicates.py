@@ -66,6 +66,21 @@ def test_documents_match_brute_force(spark, family_texts):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {k: (len(sets[k]), c, c == k) for k, c in want.items()}
 
 
+def test_pairs_within_one_template(spark):
+    """Documents that fill most of their text from one template; each resembles only its own partner enough."""
+    rng = random.Random(3)
+    template, texts = prose(rng, 330), {}
+    for _ in range(150):
+        own = prose(rng, 20)
+        for _ in range(2):
+            texts[len(texts)] = " ".join(template + own + prose(rng, 50))
+    sets = {k: shingles(t) for k, t in texts.items()}
+    linked = [(a, b) for a in sets for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    found = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert len(linked) >= 150
+    assert {r.doc_id: r.component_id for r in found} == components(sets, linked)
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (None, None), (2, "A b c d e f")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
