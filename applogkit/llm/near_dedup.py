@@ -153,9 +153,9 @@ def _count_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _left_over(placed: DataFrame, docs: DataFrame) -> DataFrame:
     """Every similar pair of different components among the members of mixed buckets.
 
-    With all shingles in one order, two sets of a and b >= a members and a similarity
-    of 0.75 have 6a/7 and 3b/4 members in common, so they share one among the first
-    a/7 of the smaller and the first b/4 of the larger set. Rare shingles come first,
+    Sets of a and b members with a similarity of 0.75 have 3(a + b)/7 in common. With
+    all shingles in one order, so many members must follow in both sets from the first
+    common one on, which is thus among the first quarter of each. Rare shingles come first,
     and those counted once are left out, as no other set has them. On each shingle,
     the members of its commonest component meet the others only, not each other.
     """
@@ -177,25 +177,24 @@ def _left_over(placed: DataFrame, docs: DataFrame) -> DataFrame:
                 order = np.lexsort((shingles, often))[:size - (3 * size + 3) // 4 + 1]
                 single = np.count_nonzero(often[order] == 1)
                 found.append(shingles[order[single:]])
-                places.append(np.arange(single, len(order)) <= size - (6 * size + 6) // 7)
+                places.append(np.arange(single, len(order)))
                 sizes.append(size)
             if found:
                 rows = np.repeat(np.arange(len(found)), [len(x) for x in found])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(found)), batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)),
                      pa.array(np.array(sizes)[rows]), pa.array(np.concatenate(places))],
-                    names=["shingle", "node", "component", "size", "early"])
+                    names=["shingle", "node", "component", "size", "place"])
 
     firsts = keep(sets.select("node", "component", "shingles").mapInArrow(
-        first_shingles, "shingle bigint, node bigint, component bigint, size bigint, early boolean"))
+        first_shingles, "shingle bigint, node bigint, component bigint, size bigint, place bigint"))
     main = (firsts.groupBy("shingle", "component").agg(F.count("*").alias("n"))
             .groupBy("shingle").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("components"))
             .where("components > 1").select("shingle", "main"))
     one = firsts.join(main, "shingle").where("component <> main").drop("main").alias("one")
     pairs = one.join(firsts.alias("other"), F.expr("""
         one.shingle = other.shingle and one.component <> other.component
-        and 4 * least(one.size, other.size) >= 3 * greatest(one.size, other.size)
-        and (one.early and one.size <= other.size or other.early and other.size <= one.size)"""))
+        and 7 * least(one.size - one.place, other.size - other.place) >= 3 * (one.size + other.size)"""))
     return _confirmed(pairs.select(F.expr("least(one.node, other.node)").alias("a"), F.expr("greatest(one.node, other.node)").alias("b")).distinct(),
                       docs, sets.select("node", "shingles"))
 
