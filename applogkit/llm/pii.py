@@ -42,23 +42,63 @@ LEAST_BITS = 2
 #: Different surroundings in which word and value must stand together.
 MIN_CONTEXTS = 3
 
+#: Results that are gathered before they are added to the others.
+BLOCK = 100
+#: Characters of the chunks in which places of a text are looked up.
+CHUNK_CHARS = 1000
+
 _TERM = r"(?<!\p{L})\p{L}{3,}+"
 _MARK, _OTHER = "\u0001", "\u0002"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _gathered(items: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """Arrays of ``kind`` that ``step(at, item)`` gives from left to right, as one array.
+
+    ``step`` also returns the position at which the next item finds itself. Adding to an
+    array copies it, so results grow in blocks and the time stays in line with the items.
+    """
+    def add(a: Column, item: Column) -> Column:
+        at, new = step(a.at, item)
+        return F.struct(at.alias("at"), F.concat(a.found, new).alias("found"))
+
+    def add_block(blocks: Column, own: Column, k: Column) -> Column:
+        at = F.coalesce(F.get(blocks, F.size(blocks) - 1).at, F.lit(0))
+        block = F.aggregate(F.slice(own, k, BLOCK), F.struct(at.alias("at"), F.array().cast(f"array<{kind}>").alias("found")), add)
+        return F.concat(blocks, F.array(block))
+
+    return _bound(items, lambda own: F.aggregate(
+        F.sequence(F.lit(1), F.greatest(F.size(own), F.lit(1)), F.lit(BLOCK)), F.array().cast(f"array<struct<at:int,found:array<{kind}>>>"),
+        lambda blocks, k: add_block(blocks, own, k), lambda blocks: F.flatten(F.transform(blocks, lambda b: b.found))))
+
+
+def _chunks(text: Column) -> Column:
+    """``text`` in chunks of equal length, in which ``_part`` finds a place without counting from the text's begin."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK_CHARS}}}"), F.lit(0))
+
+
+def _part(chunks: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to ``end`` of a text in chunks."""
+    first, last = F.floor(start / CHUNK_CHARS).cast("int"), F.floor(end / CHUNK_CHARS).cast("int")
+    return F.substring(F.array_join(F.slice(chunks, first + 1, last - first + 1), ""), start - first * CHUNK_CHARS + 1, end - start)
+
+
 def _matches(text: Column, pattern: str, wanted: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
     """All wanted matches from left to right, as an array of (start, end, value) in code points."""
     plain = F.when(text.contains(_MARK), F.translate(text, _MARK, _OTHER)).otherwise(text)
     pieces = F.split(F.regexp_replace(plain, f"({pattern})", f"{_MARK}$1{_MARK}"), _MARK, -1)
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    walk = F.aggregate(
-        pieces, F.struct(F.lit(0).alias("at"), F.lit(False).alias("hit"), none.alias("found")),
-        lambda a, x: F.struct(
-            (a.at + F.length(x)).alias("at"), (~a.hit).alias("hit"),
-            F.when(a.hit & wanted(x), F.concat(a.found, F.array(F.struct(a.at.alias("start"), (a.at + F.length(x)).alias("end"), x.alias("value")))))
-            .otherwise(a.found).alias("found")),
-        lambda a: a.found)
-    return walk
+    match = "struct<start:int,end:int,value:string>"
+
+    def step(at: Column, x: Column) -> tuple[Column, Column]:
+        end = at + F.length(x.value)
+        found = F.array(F.struct(at.alias("start"), end.alias("end"), x.value.alias("value")))
+        return end, F.when(x.hit & wanted(x.value), found).otherwise(F.array().cast(f"array<{match}>"))
+
+    return _gathered(F.transform(pieces, lambda x, k: F.struct(x.alias("value"), (k % 2 == 1).alias("hit"))), match, step)
 
 
 def _holds(kind: str, value: Column) -> Column:
@@ -73,7 +113,7 @@ def _checked(kind: str) -> Column:
     def span(m: Column) -> Column:
         begin = F.greatest(m.start - CONTEXT_CHARS, F.lit(0))
         return F.struct(F.lit(kind).alias("kind"), m.start.alias("start"), m.end.alias("end"), m.value.alias("value"),
-                        F.substring(F.col("text"), begin + 1, m.end - begin + CONTEXT_CHARS).alias("context"))
+                        _part(F.col("chunks"), begin, m.end + CONTEXT_CHARS).alias("context"))
 
     none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string,context:string>>")
     return F.coalesce(F.transform(F.filter(kind, lambda m: _holds(kind, m.value)), span), none)
@@ -99,6 +139,8 @@ def find_spans(docs: DataFrame) -> DataFrame:
     found = computed(docs, ["doc_id", "row_key", "text"], **{
         kind: F.when(gates.get(kind, F.col("text").rlike(pattern)), _matches(F.col("text"), pattern))
         for kind, pattern in PATTERNS.items()})
+    any_found = F.coalesce(F.greatest(*[F.size(kind) for kind in PATTERNS]) > 0, F.lit(False))
+    found = computed(found, ["doc_id", "row_key", "text", *PATTERNS], chunks=F.when(any_found, _chunks(F.col("text"))))
     return computed(found, ["doc_id", "row_key", "text"], spans=F.concat(*map(_checked, PATTERNS)))
 
 
@@ -179,13 +221,15 @@ def redact(documents: DataFrame) -> DataFrame:
     untouched = rows.where(~matched).select("row.*")
     rows = rows.where(matched).withColumn("row_key", key).join(known, "row_key", "left")
     found = _with_terms(F.col("spans"), _places(text, F.col("terms")))
-    edits = F.sort_array(F.transform(found, lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))))
-    clean = F.aggregate(
-        edits, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda a, s: F.when(s.start < a.at, a).otherwise(F.struct(
-            s.end.alias("at"),
-            F.concat(a.out, F.substring(text, a.at + 1, s.start - a.at), F.lit("["), F.upper(s.kind), F.lit("]")).alias("out"))),
-        lambda a: F.concat(a.out, F.substring(text, a.at + 1, F.length(text))))
+    edits = F.sort_array(F.transform(found, lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), F.concat(F.lit("["), F.upper(s.kind), F.lit("]")).alias("label"))))
+    rest = F.struct(F.length(text).alias("start"), F.length(text).alias("end"), F.lit("").alias("label"))
+
+    def cut(chunks: Column) -> Column:
+        return _gathered(F.concat(edits, F.array(rest)), "string", lambda at, s: (
+            F.when(s.start < at, at).otherwise(s.end),
+            F.when(s.start < at, F.array().cast("array<string>")).otherwise(F.array(_part(chunks, at, s.start), s.label))))
+
+    clean = F.array_join(_bound(_chunks(text), cut), "")
     edited = rows.select(F.col("row").withField("text", F.when(F.col("spans").isNull(), text).otherwise(clean)).alias("row"))
     return untouched.union(edited.select("row.*"))
 

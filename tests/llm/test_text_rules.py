@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 
@@ -62,6 +63,19 @@ def test_a_revealing_word_is_redacted_far_from_the_value(spark):
     assert found[5] == ["zelda@mail.example.com", "ZELDA", "Zelda"] and found[6] == []
 
 
+def test_a_text_of_very_many_addresses(spark):
+    # Made-up server log.
+    lines = [f"é{k} {k % 256}.{k // 256 % 256}.7.{k % 300} ok" for k in range(40_000)]
+    text = "\n".join(lines)
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    want = [m.span() for m in re.finditer(BASE["ip"], text) if _valid("ip", m[0])]
+    begun = time.monotonic()
+    (row,) = pii.personal_data(docs).collect()
+    assert [(s.start, s.end) for s in row.spans] == want
+    assert pii.redact(docs).first().text == re.sub(BASE["ip"], lambda m: "[IP]" if _valid("ip", m[0]) else m[0], text)
+    assert time.monotonic() - begun < 120
+
+
 def test_quality_counts_match_plain_ones(spark):
     rng = random.Random(2)
     words = [f"w{k}" for k in range(50)]
