@@ -56,6 +56,19 @@ def test_a_day_is_rebuilt_while_the_archiver_goes_on(spark, scratch):
     assert lines(spark, scratch, ym="201703", dd="01", hm_from="0801", hm_to="0801") == [x for x in expected(rows) if x[0].endswith("0801")]
 
 
+def test_a_batch_adds_one_file_to_a_minute_unless_it_is_busy(spark, scratch, monkeypatch):
+    rows = [(k, T0 if k <= 40 else T0 + MINUTE, startup(uid=f"user{k}")) for k in range(1, 45)]
+    land(spark, f"{scratch}/landing", rows)
+    archive_all(spark, scratch)
+    assert {(r.hm, r.files, r.lines) for r in archive.archive_files(spark, f"{scratch}/archive").collect()} == {("0800", 1, 40), ("0801", 1, 4)}
+    monkeypatch.setattr(archive, "LINES_PER_FILE", 10)
+    land(spark, f"{scratch}/busy/landing", rows)
+    archive_all(spark, f"{scratch}/busy")
+    files = {r.hm: r.files for r in archive.archive_files(spark, f"{scratch}/busy/archive").collect()}
+    assert 1 < files["0800"] <= 4 and files["0801"] == 1
+    assert lines(spark, f"{scratch}/busy") == lines(spark, scratch) == expected(rows)
+
+
 def test_compaction_and_erasure_beside_the_archiver(spark, scratch):
     own = [startup(uid="user7"), "{'appVersion': 'cut off', 'userId': 'user7", startup(uid="user3", city="near user7.")]
     other = [startup(uid="user77"), startup(uid="Xuser7"), startup(uid="user8"), startup(uid="user8")]
