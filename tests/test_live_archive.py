@@ -69,6 +69,22 @@ def test_a_batch_adds_one_file_to_a_minute_unless_it_is_busy(spark, scratch, mon
     assert lines(spark, f"{scratch}/busy") == lines(spark, scratch) == expected(rows)
 
 
+def test_folders_are_listed_by_few_tasks(spark, scratch):
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    minutes = spark.range(60).selectExpr("'x' value", "'201703' ym", "'01' dd", "lpad(id, 4, '0') hm")
+    archive.write_archive(minutes, f"{scratch}/archive")
+    spark.sparkContext.setJobGroup("listing", "read the archive")
+    try:
+        archive.read_archive(spark, f"{scratch}/archive")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages if s) <= 4 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get(setting) == before
+
+
 def test_compaction_and_erasure_beside_the_archiver(spark, scratch):
     own = [startup(uid="user7"), "{'appVersion': 'cut off', 'userId': 'user7", startup(uid="user3", city="near user7.")]
     other = [startup(uid="user77"), startup(uid="Xuser7"), startup(uid="user8"), startup(uid="user8")]
