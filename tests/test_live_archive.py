@@ -85,6 +85,15 @@ def test_folders_are_listed_by_few_tasks(spark, scratch):
     assert spark.conf.get(setting) == before
 
 
+def test_offsets_of_a_partition_are_searched_in_stretches(spark, monkeypatch):
+    monkeypatch.setattr(intake, "STRETCH", 10)
+    offsets = [*range(3, 38), 40, 41, 59, 60, 41]
+    bus = spark.createDataFrame([("t", 0, k) for k in offsets], "topic string, kafka_partition int, kafka_offset long")
+    runs = intake._runs(bus)
+    assert runs.count() == 7
+    assert [tuple(x) for x in intake._merged(runs).first().ranges] == [(3, 38), (40, 42), (59, 61)]
+
+
 def test_compaction_and_erasure_beside_the_archiver(spark, scratch):
     own = [startup(uid="user7"), "{'appVersion': 'cut off', 'userId': 'user7", startup(uid="user3", city="near user7.")]
     other = [startup(uid="user77"), startup(uid="Xuser7"), startup(uid="user8"), startup(uid="user8")]
