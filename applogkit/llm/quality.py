@@ -3,7 +3,8 @@
 The ratio compares two multinomials over hashed word unigrams and bigrams, one of
 trusted documents and one of the whole corpus. A document's score is the mean log
 ratio of its n-grams, so length does not matter. A document is kept when the score
-reaches a threshold that nearly all trusted documents outside the fit reach.
+reaches a threshold that nearly all trusted documents reach when each half of them is
+scored by what the other half taught.
 """
 
 from __future__ import annotations
@@ -16,8 +17,6 @@ from pyspark.sql import functions as F
 from applogkit.llm.columns import computed, total
 
 BUCKETS = 2**16
-#: Trusted documents used at most, a quarter of them to set the threshold.
-TRUSTED_ROWS = 20_000
 #: Share of the corpus distribution mixed into the trusted one; bounds the ratio of unseen n-grams.
 CORPUS_SHARE = 0.1
 #: Share of trusted documents that may fall below the threshold, and the slack given below it.
@@ -70,42 +69,41 @@ def _score(ratios: Column) -> Column:
                       / F.nullif(2 * F.size("hashes") - 1, F.lit(-1)), F.lit(0.0))
 
 
-def log_ratios(docs: DataFrame, fitted: DataFrame) -> list[float]:
-    """Log ratio of each n-gram bucket between the ``fitted`` documents and all documents.
+def log_ratios(docs: DataFrame) -> list[list[float]]:
+    """Log ratio of each n-gram bucket between trusted documents and all documents.
 
-    The corpus is counted whole in one pass; only one pair of numbers a bucket
-    reaches the driver.
+    ``half`` is 0 or 1 for trusted documents and null for others. Returns the ratios of
+    each half and of both together. The corpus is counted whole in one pass; only three
+    numbers a bucket reach the driver.
     """
-    flagged = docs.join(F.broadcast(fitted.select("doc_id", F.lit(1).alias("fit"))), "doc_id", "left")
-    grams = _hashed_words(flagged, ["fit"]).select("fit", F.explode(_ngram_buckets("hashes")).alias("bucket"))
-    counts = grams.groupBy("bucket").agg(F.count("*").alias("n"), F.count("fit").alias("fit")).collect()
-    n, fit = sum(r.n for r in counts), sum(r.fit for r in counts)
-    ratios = [0.0] * BUCKETS
-    for r in counts if fit else []:
-        ratios[r.bucket] = math.log((1 - CORPUS_SHARE) * (r.fit / fit) / (r.n / n) + CORPUS_SHARE)
-    return ratios
+    grams = _hashed_words(docs, ["half"]).select("half", F.explode(_ngram_buckets("hashes")).alias("bucket"))
+    counts = grams.groupBy("bucket").agg(F.count("*").alias("n"), *[F.count_if(F.col("half") == k).alias(f"of_{k}") for k in (0, 1)]).collect()
+    n, tables = sum(r.n for r in counts), []
+    for trusted in (lambda r: r.of_0, lambda r: r.of_1, lambda r: r.of_0 + r.of_1):
+        fit, ratios = sum(map(trusted, counts)), [0.0] * BUCKETS
+        for r in counts if fit else []:
+            ratios[r.bucket] = math.log((1 - CORPUS_SHARE) * (trusted(r) / fit) / (r.n / n) + CORPUS_SHARE)
+        tables.append(ratios)
+    return tables
 
 
 def quality_rules(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Judge every document by fixed counts and by its likeness to trusted text.
 
-    ``labels`` (doc_id, quality) names trusted documents by quality 1; at most
-    TRUSTED_ROWS of them are used, chosen by a hash of the id. Returns one row per
-    input row: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed, score and kept.
+    ``labels`` (doc_id, quality) names trusted documents by quality 1; all of them teach
+    the score and set its threshold. Returns one row per input row: doc_id, n_words,
+    word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, score and kept.
 
     * A null or blank text has no words and fails the base rule.
     * Without trusted documents every score is 0 and only the base rule decides.
     * Other columns of either table are not read; repeated rows are judged alike.
     """
     docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    trusted = (labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id")).distinct()
-               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_ROWS))
-    held = F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(4)) == 0
+    trusted = labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id")).distinct()
+    flagged = docs.join(trusted.withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2))), "doc_id", "left")
     # A literal array reaches every task with the plan: 64 K numbers, whatever the corpus.
-    table = F.split(F.lit(",".join(map(repr, log_ratios(docs, trusted.where(~held))))), ",").cast("array<double>")
-    checked = docs.join(F.broadcast(trusted.where(held)), "doc_id", "left_semi")
-    low = (_hashed_words(checked, ["doc_id"]).select(_score(table).alias("score"))
+    of_0, of_1, table = [F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>") for ratios in log_ratios(flagged)]
+    low = (_hashed_words(flagged.where("half is not null"), ["half"]).select(_score(F.when(F.col("half") == 0, of_1).otherwise(of_0)).alias("score"))
            .agg(F.percentile_approx("score", TRUSTED_LOSS, 10_000)).first()[0])
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return (_counts(docs).withColumn("base_failed", failed).withColumn("score", _score(table)).drop("hashes")

@@ -8,6 +8,7 @@ import re
 import time
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from applogkit.llm import language_id, license_scan, pii, quality, reports
 
@@ -106,6 +107,18 @@ def test_quality_tells_trusted_text_from_noise(spark):
     assert kept == set(range(300))
 
 
+def test_every_trusted_document_teaches_quality(spark):
+    """The 200 ids whose hashes come last have words of their own, which only they can teach."""
+    ids = [r.id for r in spark.range(20_200).orderBy(F.xxhash64("id"), "id").collect()]
+    last = ids[20_000:]
+    kind = F.when(F.col("id").isin(last), "late").when(F.col("id") < len(ids), "good").otherwise("junk")
+    words = F.transform(F.sequence(F.lit(1), F.lit(30)), lambda k: F.concat("kind", F.pmod(F.hash("id", k), F.lit(100)).cast("string")))
+    docs = spark.range(len(ids) + 2_000).withColumn("kind", kind).select(F.col("id").alias("doc_id"), F.array_join(words, " ").alias("text"))
+    judged = quality.quality_rules(docs, spark.range(len(ids)).selectExpr("id doc_id", "1 quality"))
+    assert judged.where(F.col("kept") & F.col("doc_id").isin(last)).count() == len(last)
+    assert judged.where(F.col("kept") & (F.col("doc_id") >= len(ids))).count() == 0
+
+
 def test_languages_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text", "lang")
     found = language_id.predict(docs.where("doc_id % 2 = 0"), language_id.train(docs.where("doc_id % 2 = 1"))).collect()
