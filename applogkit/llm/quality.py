@@ -3,8 +3,8 @@
 The ratio compares two multinomials over hashed word unigrams and bigrams, one of
 trusted documents and one of the whole corpus. A document's score is the mean log
 ratio of its n-grams, so length does not matter. A document is kept when the score
-reaches a threshold that nearly all trusted documents reach when each half of them is
-scored by what the other half taught.
+reaches a threshold that nearly all trusted documents reach when each part of them is
+scored by what the other parts taught.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from applogkit.llm.columns import computed, total
 
 BUCKETS = 2**16
+#: Parts of the trusted documents, each scored without what it taught.
+PARTS = 4
 #: Share of the corpus distribution mixed into the trusted one; bounds the ratio of unseen n-grams.
 CORPUS_SHARE = 0.1
 #: Share of trusted documents that may fall below the threshold, and the slack given below it.
@@ -72,17 +74,18 @@ def _score(ratios: Column) -> Column:
 def log_ratios(docs: DataFrame) -> list[list[float]]:
     """Log ratio of each n-gram bucket between trusted documents and all documents.
 
-    ``half`` is 0 or 1 for trusted documents and null for others. Returns the ratios of
-    each half and of both together. The corpus is counted whole in one pass; only three
-    numbers a bucket reach the driver.
+    ``part`` numbers the parts of the trusted documents and is null for others. Returns the
+    ratios without each part and those of all. The corpus is counted whole in one pass;
+    only PARTS + 1 numbers a bucket reach the driver.
     """
-    grams = _hashed_words(docs, ["half"]).select("half", F.explode(_ngram_buckets("hashes")).alias("bucket"))
-    counts = grams.groupBy("bucket").agg(F.count("*").alias("n"), *[F.count_if(F.col("half") == k).alias(f"of_{k}") for k in (0, 1)]).collect()
+    grams = _hashed_words(docs, ["part"]).select("part", F.explode(_ngram_buckets("hashes")).alias("bucket"))
+    counts = grams.groupBy("bucket").agg(F.count("*").alias("n"), F.array(*[F.count_if(F.col("part") == k) for k in range(PARTS)]).alias("of")).collect()
     n, tables = sum(r.n for r in counts), []
-    for trusted in (lambda r: r.of_0, lambda r: r.of_1, lambda r: r.of_0 + r.of_1):
-        fit, ratios = sum(map(trusted, counts)), [0.0] * BUCKETS
-        for r in counts if fit else []:
-            ratios[r.bucket] = math.log((1 - CORPUS_SHARE) * (trusted(r) / fit) / (r.n / n) + CORPUS_SHARE)
+    for without in [*range(PARTS), None]:
+        trusted = [sum(r.of) - (0 if without is None else r.of[without]) for r in counts]
+        fit, ratios = sum(trusted), [0.0] * BUCKETS
+        for r, own in zip(counts, trusted, strict=True) if fit else []:
+            ratios[r.bucket] = math.log((1 - CORPUS_SHARE) * (own / fit) / (r.n / n) + CORPUS_SHARE)
         tables.append(ratios)
     return tables
 
@@ -100,10 +103,11 @@ def quality_rules(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """
     docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     trusted = labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id")).distinct()
-    flagged = docs.join(trusted.withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2))), "doc_id", "left")
+    flagged = docs.join(trusted.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))), "doc_id", "left")
     # A literal array reaches every task with the plan: 64 K numbers, whatever the corpus.
-    of_0, of_1, table = [F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>") for ratios in log_ratios(flagged)]
-    low = (_hashed_words(flagged.where("half is not null"), ["half"]).select(_score(F.when(F.col("half") == 0, of_1).otherwise(of_0)).alias("score"))
+    *others, table = [F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>") for ratios in log_ratios(flagged)]
+    of_others = F.coalesce(*[F.when(F.col("part") == k, ratios) for k, ratios in enumerate(others)])
+    low = (_hashed_words(flagged.where("part is not null"), ["part"]).select(_score(of_others).alias("score"))
            .agg(F.percentile_approx("score", TRUSTED_LOSS, 10_000)).first()[0])
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return (_counts(docs).withColumn("base_failed", failed).withColumn("score", _score(table)).drop("hashes")
