@@ -69,6 +69,21 @@ def test_a_batch_adds_one_file_to_a_minute_unless_it_is_busy(spark, scratch, mon
     assert lines(spark, f"{scratch}/busy") == lines(spark, scratch) == expected(rows)
 
 
+def test_minute_folders_on_a_mounted_disk_hold_only_lines(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame([("é 1", "0800"), ("2", "0800"), ("3", "0801")], "value string, hm string").selectExpr("value", "'201703' ym", "'01' dd", "hm")
+    archive._write(rows.where("hm = '0800'"), f"{scratch}/archive", "again")
+    archive._write(rows.repartition(2, "hm"), f"{scratch}/archive", "again")
+    months = f"{scratch}/archive/lines/write=again/ym=201703"
+    found = {os.path.basename(d): [open(f"{d}/{f}", "rb").read() for f in files] for d, _, files in os.walk(months) if files}
+    assert {k: [sorted(x.split(b"\r\n")) for x in v] for k, v in found.items()} == {
+        "hm=0800": [[b"", b"2", "é 1".encode()]], "hm=0801": [[b"", b"3"]]}
+    assert os.listdir(f"{scratch}/archive/lines") == ["write=again"]
+    # Other file systems get the same lines from Spark's own writer.
+    monkeypatch.setattr(archive, "mounted_path", lambda *_: None)
+    archive._write(rows, f"{scratch}/elsewhere/archive", "again")
+    assert lines(spark, f"{scratch}/elsewhere") == lines(spark, scratch)
+
+
 def test_folders_are_listed_by_few_tasks(spark, scratch):
     setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     before = spark.conf.get(setting)
