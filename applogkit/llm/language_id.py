@@ -13,11 +13,15 @@ everything that is neither a letter nor part of one counts as a blank.
 
 from __future__ import annotations
 
+import os
+import tempfile
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +30,8 @@ from applogkit.llm.shingles import flat_bytes, slices
 UNKNOWN = "und"
 SYMBOLS = 64
 BLANK, RARE = 0, 1
-#: Most labels learned, the commonest first; bounds the model at 1 MB for each.
-MAX_LANGUAGES = 200
+#: Languages whose counts, 2 MB each, are held at once, by a task or the driver.
+LANGUAGES_AT_ONCE = 25
 
 #: Bytes of text that are coded at once; each takes about 50 bytes of memory.
 SLICE_BYTES = 1_000_000
@@ -56,41 +60,58 @@ def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(_LETTER_BYTES), pa.array(seen[_LETTER_BYTES])], names=["byte", "n"])
 
 
-def train(labelled: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Learn from (text, lang): the languages, the symbol of each byte, and bits by (language, context and symbol).
+def _found(seen: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for lang, found in seen.items():
+        code = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(code), lang)), pa.array(code), pa.array(found[code])], names=["lang", "code", "n"])
 
-    All rows with a language and a text are counted, in parallel; the driver
-    receives at most one number for each language, context and symbol.
+
+def train(labelled: DataFrame) -> tuple[list[str], np.ndarray, str]:
+    """Learn from (text, lang): the languages, the symbol of each byte, and a file that Spark gives to every executor.
+
+    The file holds the bits of each (language, context and symbol), 1 MB for a language.
+    It is made and read piece by piece, so any number of languages can be learned. All
+    rows with a language and a text are counted, in parallel; the driver receives at
+    most one number for each language, context and symbol.
     """
     rows = labelled.where("lang is not null and text is not null").select("lang", "text")
-    names = [r.lang for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()]
+    names = sorted(r.lang for r in rows.select("lang").distinct().collect())
     common = (rows.mapInArrow(_count_bytes, "byte bigint, n bigint").groupBy("byte").agg(F.sum("n").alias("n"))
               .where("n > 0").orderBy(F.desc("n"), "byte").collect())
     symbol_of = np.zeros(256, np.uint8)
     symbol_of[128:] = RARE
     for k, r in enumerate(common):
         symbol_of[r.byte] = k + 2 if k + 2 < SYMBOLS else RARE
-    place = {name: k for k, name in enumerate(sorted(names))}
+    place = {name: k for k, name in enumerate(names)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, np.ndarray] = {}
         for batch in batches:
-            row_lang = np.array([place.get(x, -1) for x in batch.column(0).to_pylist()])
+            row_lang = np.array([place[x] for x in batch.column(0).to_pylist()])
             for begin, offsets, codes in _contexts(batch.column(1), symbol_of):
                 own = row_lang[begin:begin + len(offsets) - 1]
-                for lang in np.unique(own[own >= 0]).tolist():
+                for lang in np.unique(own).tolist():
                     found = np.bincount(codes[np.repeat(own == lang, np.diff(offsets))], minlength=SYMBOLS**3)
                     seen[lang] = seen.get(lang, 0) + found
-        for lang, found in seen.items():
-            code = np.flatnonzero(found)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(code), lang)), pa.array(code), pa.array(found[code])], names=["lang", "code", "n"])
-
-    counts = np.zeros((len(place), SYMBOLS**3))
-    summed = rows.mapInArrow(count, "lang bigint, code bigint, n bigint").groupBy("lang", "code").agg(F.sum("n").alias("n"))
-    for batch in summed.toArrow().to_batches():
-        counts[batch.column(0).to_numpy(), batch.column(1).to_numpy()] = batch.column(2).to_numpy()
-    return sorted(place), symbol_of, code_lengths(counts.reshape(-1, SYMBOLS, SYMBOLS, SYMBOLS))
+                    if len(seen) == LANGUAGES_AT_ONCE:
+                        yield from _found(seen)
+                        seen.clear()
+        yield from _found(seen)
+
+    path = os.path.join(tempfile.mkdtemp(prefix="applogkit-"), f"languages-{uuid.uuid4().hex}.npy")
+    bits = np.lib.format.open_memmap(path, "w+", np.float32, (max(len(names), 1), SYMBOLS**3))
+    summed = rows.mapInArrow(count, "lang bigint, code bigint, n bigint").groupBy("lang", "code").agg(F.sum("n").alias("n")).persist()
+    for begin in range(0, len(names), LANGUAGES_AT_ONCE):
+        end = min(begin + LANGUAGES_AT_ONCE, len(names))
+        counts = np.zeros((end - begin, SYMBOLS**3))
+        for batch in summed.where((F.col("lang") >= begin) & (F.col("lang") < end)).toArrow().to_batches():
+            counts[batch.column(0).to_numpy() - begin, batch.column(1).to_numpy()] = batch.column(2).to_numpy()
+        bits[begin:end] = code_lengths(counts.reshape(-1, SYMBOLS, SYMBOLS, SYMBOLS))
+    summed.unpersist()
+    bits.flush()
+    labelled.sparkSession.sparkContext.addFile(path)
+    return names, symbol_of, os.path.basename(path)
 
 
 def code_lengths(counts: np.ndarray) -> np.ndarray:
@@ -103,7 +124,7 @@ def code_lengths(counts: np.ndarray) -> np.ndarray:
     return -np.log2(chance).reshape(len(counts), SYMBOLS**3).astype(np.float32)
 
 
-def predict(documents: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray]) -> DataFrame:
+def predict(documents: DataFrame, model: tuple[list[str], np.ndarray, str]) -> DataFrame:
     """Add to every row the language of its text (lang_pred) and how sure it is (score).
 
     Only the column text is looked at, as a whole. score is the language's share of
@@ -114,7 +135,8 @@ def predict(documents: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> pa.Array:
-        names, symbol_of, bits = shared.value
+        names, symbol_of, file = shared.value
+        bits = np.load(SparkFiles.get(file), mmap_mode="r")
         known = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False) & (len(names) > 0)
         length = np.zeros((len(texts), max(len(names), 1)))
         for begin, offsets, codes in _contexts(texts, symbol_of):

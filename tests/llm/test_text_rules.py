@@ -136,6 +136,14 @@ def test_languages_of_odd_texts(spark):
     assert {r.lang_pred for r in language_id.predict(docs, nothing).collect()} == {"und"}
 
 
+def test_every_language_is_learned(spark):
+    # Made-up languages of one word each.
+    words = {f"l{k:03d}": chr(97 + k // 16) * 2 + chr(97 + k % 16) * 3 + " " for k in range(203)}
+    docs = spark.createDataFrame([(word * 5, lang) for lang, word in words.items()], "text string, lang string").coalesce(2)
+    found = language_id.predict(docs, language_id.train(docs)).collect()
+    assert len(found) == 203 and all(r.lang == r.lang_pred for r in found)
+
+
 def test_code_lengths_are_those_of_a_distribution():
     counts = np.random.default_rng(1).integers(0, 3, size=(1, *[language_id.SYMBOLS] * 3))
     chance = np.exp2(-language_id.code_lengths(counts).reshape(-1, language_id.SYMBOLS).astype(float))
