@@ -144,6 +144,14 @@ def test_every_language_is_learned(spark):
     assert len(found) == 203 and all(r.lang == r.lang_pred for r in found)
 
 
+def test_trusted_documents_are_told_from_others_before_they_are_moved(spark):
+    docs = spark.createDataFrame([(k, f"text {k}") for k in range(50)] + [(None, "no id"), (3, "again")], "doc_id long, text string")
+    trusted = docs.where("doc_id % 10 = 3").select("doc_id").distinct()
+    flagged = quality._in_parts(docs, trusted)
+    assert sorted((r.doc_id or 0, r.text) for r in flagged.collect()) == sorted((r.doc_id or 0, r.text) for r in docs.collect())
+    assert {r.doc_id for r in flagged.where("part is not null").collect()} == {3, 13, 23, 33, 43}
+
+
 def test_code_lengths_are_those_of_a_distribution():
     counts = np.random.default_rng(1).integers(0, 3, size=(1, *[language_id.SYMBOLS] * 3))
     chance = np.exp2(-language_id.code_lengths(counts).reshape(-1, language_id.SYMBOLS).astype(float))
