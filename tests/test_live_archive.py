@@ -160,6 +160,16 @@ def test_an_erasure_stopped_half_way_is_completed(spark, scratch, monkeypatch):
     assert not any(b"user7" in open(os.path.join(d, f), "rb").read() for d, _, fs in os.walk(f"{scratch}/archive/lines") for f in fs if f.endswith(".txt"))
 
 
+def test_a_record_meets_only_the_consumed_ranges_near_it(spark, monkeypatch):
+    monkeypatch.setattr(intake, "PIECE", 10)
+    bus = spark.createDataFrame(bus_rows([(k, T0, "x") for k in range(95)]), BUS_SCHEMA)
+    state = intake._merged(intake._runs(bus.where("kafka_offset % 3 = 0 or kafka_offset between 31 and 58")))
+    pieces, _ = intake._consumed_pieces(bus, state)
+    assert pieces.groupBy("piece").count().agg({"count": "max"}).first()[0] <= 5
+    seen = {r.kafka_offset for r in intake.already_consumed(bus, state).collect()}
+    assert seen == {r.kafka_offset for r in bus.collect() if r.kafka_offset % 3 == 0 or 31 <= r.kafka_offset <= 58}
+
+
 def test_intake_state_stays_flat_and_late_records_count(spark, scratch):
     """Fifteen batches with a gap that is filled late, and every record delivered again at some time."""
     seen = []
