@@ -24,7 +24,7 @@ CORPUS_SHARE = 0.1
 #: Share of trusted documents that may fall below the threshold, and the slack given below it.
 TRUSTED_LOSS, SLACK = 0.002, 0.05
 
-#: Places of the filter that finds the documents to match with the trusted ones; it takes 16 MB at most.
+#: Places of the filter that finds the trusted documents; it takes 16 MB at most.
 FILTER_BITS = 2**27
 
 _BLANKS = r"[\x20\x09-\x0D]+"
@@ -96,17 +96,18 @@ def log_ratios(docs: DataFrame) -> list[list[float]]:
 def _in_parts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Documents with the ``part`` of the trusted ones that each belongs to, null for the others.
 
-    A filter of hashed ids tells most of the others apart where they lie, so their texts are not moved.
+    Texts stay where they lie: a filter of hashed ids finds the trusted documents among
+    them, and the few ids that it takes for trusted ones are named to every task.
     """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
     bits = trusted.groupBy(F.bitmap_bucket_number(place).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     bit = F.bitmap_bit_position(place)
     byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
     near = docs.withColumn("at", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "at", "left").withColumn(
-        "near", F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False)))
-    parts = trusted.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)))
-    return (near.where("near").select("doc_id", "text").join(parts, "doc_id", "left")
-            .unionByName(near.where("not near").select("doc_id", "text", F.lit(None).cast("bigint").alias("part"))))
+        "near", F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False)) & F.col("doc_id").isNotNull())
+    mistaken = (near.where("near").select("doc_id").distinct().join(trusted, "doc_id", "left_anti").withColumn("mistaken", F.lit(True)))
+    return near.join(F.broadcast(mistaken), "doc_id", "left").select("doc_id", "text", F.when(
+        F.col("near") & F.col("mistaken").isNull(), F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))).alias("part"))
 
 
 def quality_rules(documents: DataFrame, labels: DataFrame) -> DataFrame:

@@ -152,6 +152,22 @@ def test_trusted_documents_are_told_from_others_before_they_are_moved(spark):
     assert {r.doc_id for r in flagged.where("part is not null").collect()} == {3, 13, 23, 33, 43}
 
 
+def test_texts_of_trusted_documents_are_not_moved(spark, monkeypatch, capsys):
+    """A filter of 16 places takes many other documents for trusted ones at first."""
+    monkeypatch.setattr(quality, "FILTER_BITS", 16)
+    docs = spark.createDataFrame([(k, f"text {k}") for k in range(50)], "doc_id long, text string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        flagged = quality._in_parts(docs, docs.where("doc_id % 10 = 3").select("doc_id").distinct())
+        assert {r.doc_id for r in flagged.where("part is not null").collect()} == {3, 13, 23, 33, 43}
+        flagged.explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    moved = re.findall(r"\) (?:Broadcast)?Exchange.*\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert moved and not any("text" in columns for columns in moved)
+
+
 def test_code_lengths_are_those_of_a_distribution():
     counts = np.random.default_rng(1).integers(0, 3, size=(1, *[language_id.SYMBOLS] * 3))
     chance = np.exp2(-language_id.code_lengths(counts).reshape(-1, language_id.SYMBOLS).astype(float))
