@@ -102,8 +102,8 @@ def _full_sets(docs: DataFrame, *nodes: DataFrame) -> DataFrame:
     return placed.mapInArrow(run, "node bigint, shingles array<bigint>")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame | None = None) -> DataFrame:
-    """Those pairs (a, b) whose full shingle sets are similar enough; ``sets`` are made from the texts unless given."""
+def _confirmed(pairs: DataFrame, sets: DataFrame | None = None, docs: DataFrame | None = None) -> DataFrame:
+    """Those pairs (a, b) whose full shingle sets are similar enough; ``sets`` are made from the texts ``docs`` unless given."""
     pairs = keep(pairs)
     if pairs.isEmpty():
         return pairs
@@ -150,8 +150,8 @@ def _count_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[part])], names=["place", "n"])
 
 
-def _left_over(placed: DataFrame, docs: DataFrame) -> DataFrame:
-    """Every similar pair of different components among the members of mixed buckets.
+def similar_sets(sets: DataFrame) -> DataFrame:
+    """Every similar pair (a, b) of different components among shingle sets (node, component, shingles).
 
     Sets of a and b members with a similarity of 0.75 have 3(a + b)/7 in common. With
     all shingles in one order, so many members must follow in both sets from the first
@@ -159,14 +159,10 @@ def _left_over(placed: DataFrame, docs: DataFrame) -> DataFrame:
     and those counted once are left out, as no other set has them. On each shingle,
     the members of its commonest component meet the others only, not each other.
     """
-    nodes = placed.select("node", "component").distinct()
-    if nodes.isEmpty():
-        return nodes.select(F.col("node").alias("a"), F.col("node").alias("b"))
-    sets = keep(_full_sets(docs, nodes.select("node")).join(nodes, "node"))
     totals = sets.select("shingles").mapInArrow(_count_places, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(COUNTERS, np.int64)
     counts[totals["place"].to_numpy()] = totals["n"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
 
     def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,7 +192,15 @@ def _left_over(placed: DataFrame, docs: DataFrame) -> DataFrame:
         one.shingle = other.shingle and one.component <> other.component
         and 7 * least(one.size - one.place, other.size - other.place) >= 3 * (one.size + other.size)"""))
     return _confirmed(pairs.select(F.expr("least(one.node, other.node)").alias("a"), F.expr("greatest(one.node, other.node)").alias("b")).distinct(),
-                      docs, sets.select("node", "shingles"))
+                      sets.select("node", "shingles"))
+
+
+def _left_over(placed: DataFrame, docs: DataFrame) -> DataFrame:
+    """Every similar pair of different components among the members of mixed buckets."""
+    nodes = placed.select("node", "component").distinct()
+    if nodes.isEmpty():
+        return nodes.select(F.col("node").alias("a"), F.col("node").alias("b"))
+    return similar_sets(keep(_full_sets(docs, nodes.select("node")).join(nodes, "node")))
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -225,14 +229,14 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     rows = keep(rows.join(shared, "bucket"))
     members = keep(rows.join(rows.groupBy("node").agg(F.sum("size").alias("meetings")), "node"))
-    links = found = _confirmed(_starred(members.withColumn("component", F.col("node")), (F.col("meetings"), 1)), docs)
+    links = found = _confirmed(_starred(members.withColumn("component", F.col("node")), (F.col("meetings"), 1)), docs=docs)
     placed, turn = _mixed(members, links), 0
     while not found.isEmpty():
         turn += 1
         loose = F.struct(F.col("component") == F.col("node"), F.xxhash64("node", "bucket", F.lit(turn)))
         # The same central members would only repeat their comparisons after the first of these passes.
         pairs = _starred(placed, (loose, 1), *[(F.col("meetings"), MORE_CENTRES)] * (turn == 1))
-        found = _confirmed(pairs, docs)
+        found = _confirmed(pairs, docs=docs)
         if not found.isEmpty():
             links = links.unionByName(found)
             placed = _mixed(members, links)

@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from applogkit.llm.components import connected_components
 from applogkit.llm.near_dedup import drop_near_duplicates, near_duplicates
-from applogkit.llm.passage_dedup import repeated_passages
+from applogkit.llm.passage_dedup import paragraphs, repeated_passages
 from applogkit.llm.vector_dedup import near_duplicate_vectors
 
 WORDS = [f"w{k}" for k in range(2000)]
@@ -165,3 +166,26 @@ def test_passages_inside_longer_lines(spark):
     text = dict(rows)
     assert all(len(text[r.doc_id][r.start:r.end].split()) >= 20 and r.removed == (r.doc_id != r.kept_in) for r in found)
     assert any(text[r.doc_id][r.start:r.end] in shared for r in found)
+
+
+def test_no_similar_paragraphs_are_missed(spark):
+    """Made-up texts with shifted, cut and turned copies of one another, some of few different words."""
+    rng = random.Random(31)
+    texts = []
+    for k in range(150):
+        base = prose(rng, 40) if k % 3 else [rng.choice(WORDS[:3 + k % 7]) for _ in range(40)]
+        turn = rng.randrange(1, 20)
+        for copy in (base, base[2:] + prose(rng, 2), prose(rng, 3) + base[:rng.randint(20, 38)] + prose(rng, 12), base[turn:] + base[:turn]):
+            texts.append(" ".join(copy))
+    sets, holders = {}, {}
+    for row, _, _, content, found, *_ in paragraphs(pa.array(texts)):
+        for doc, name, own in zip(row.tolist(), content.tolist(), found.tolist(), strict=True):
+            sets[name] = frozenset(own)
+            holders.setdefault(name, set()).add(doc)
+    linked = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    groups = {}
+    for name, root in components(sets, linked).items():
+        groups.setdefault(root, set()).update(holders[name])
+    expected = {(doc, min(docs)) for docs in groups.values() if len(docs) > 1 for doc in docs}
+    result = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(linked) > 25 and {(r.doc_id, r.kept_in) for r in result} == expected
