@@ -68,9 +68,9 @@ def _counts(docs: DataFrame) -> DataFrame:
                        F.coalesce(covered, F.lit(0)).cast("bigint").alias("n_repeat_words"), "hashes")
 
 
-def _score(ratios: Column) -> Column:
-    """Mean log ratio over the n-grams of the column ``hashes``; 0 without words."""
-    return F.coalesce(total(F.transform(_ngram_buckets("hashes"), lambda b: F.get(ratios, b.cast("int"))), "double")
+def _score() -> Column:
+    """Mean of the column ``ratios`` over the n-grams of the column ``hashes``; 0 without words."""
+    return F.coalesce(total(F.transform(_ngram_buckets("hashes"), lambda b: F.get("ratios", b.cast("int"))), "double")
                       / F.nullif(2 * F.size("hashes") - 1, F.lit(-1)), F.lit(0.0))
 
 
@@ -124,11 +124,11 @@ def quality_rules(documents: DataFrame, labels: DataFrame) -> DataFrame:
     docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     trusted = labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id")).distinct()
     flagged = _in_parts(docs, trusted)
-    # A literal array reaches every task with the plan: 64 K numbers, whatever the corpus.
-    *others, table = [F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>") for ratios in log_ratios(flagged)]
+    # As results of subqueries the ratios reach every task, but are not written out in the plan and each of its descriptions.
+    *others, table = [docs.sparkSession.createDataFrame([(ratios,)], "ratios array<double>").scalar() for ratios in log_ratios(flagged)]
     of_others = F.coalesce(*[F.when(F.col("part") == k, ratios) for k, ratios in enumerate(others)])
-    low = (_hashed_words(flagged.where("part is not null"), ["part"]).select(_score(of_others).alias("score"))
+    low = (_hashed_words(flagged.where("part is not null"), ["part"]).withColumn("ratios", of_others).select(_score().alias("score"))
            .agg(F.percentile_approx("score", TRUSTED_LOSS, 10_000)).first()[0])
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return (_counts(docs).withColumn("base_failed", failed).withColumn("score", _score(table)).drop("hashes")
+    return (_counts(docs).withColumn("base_failed", failed).withColumn("ratios", table).withColumn("score", _score()).drop("hashes", "ratios")
             .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min(low or 0.0, 0.0) - SLACK)))

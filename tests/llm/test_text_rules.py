@@ -119,6 +119,12 @@ def test_every_trusted_document_teaches_quality(spark):
     assert judged.where(F.col("kept") & (F.col("doc_id") >= len(ids))).count() == 0
 
 
+def test_quality_plan_does_not_spell_out_the_ratios(spark):
+    docs = spark.range(40).selectExpr("id doc_id", "concat_ws(' ', transform(sequence(1, 20), k -> concat('w', id * k))) text")
+    judged = quality.quality_rules(docs, spark.range(20).selectExpr("id doc_id", "1 quality"))
+    assert len(judged._jdf.queryExecution().toString()) < 100_000
+
+
 def test_languages_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text", "lang")
     found = language_id.predict(docs.where("doc_id % 2 = 0"), language_id.train(docs.where("doc_id % 2 = 1"))).collect()
