@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from applogkit.config import DEFAULT_TZ
 from applogkit.functions import timecols as T
+from applogkit.session import new_run_dir
 
 DAY_MS = 86_400_000
 #: Days of a release that its uptake covers.
@@ -50,8 +51,12 @@ def release_stability(events: DataFrame) -> DataFrame:
     app_version, is_error. An error belongs to the version its user started last at or
     before its time; without such a startup its version is null. A user's latest startup
     is first sought within the day and then among the latest ones of earlier days, so a
-    busy user's events are never sorted as a whole.
+    busy user's events are never sorted as a whole. The events are stored first, since
+    they are read three times and making them means parsing every message.
     """
+    path = new_run_dir(events.sparkSession, "release-events")
+    events.write.parquet(path)
+    events = events.sparkSession.read.schema(events.schema).parquet(path)
     day, run = F.floor(F.col("at") / DAY_MS), F.when(~F.col("is_error"), F.struct("at", "msg_id", "app_version"))
     events = events.withColumn("day", day).withColumn("run", run)
     keys = ["user_id", "app_id", "day"]

@@ -65,3 +65,7 @@ def test_hour_readback_lists_only_its_folders(spark, small_dir, scratch):
     df = archive.read_archive(spark, f"{scratch}/archive", ym="201703", dd="01", hm_from="1000", hm_to="1059")
     files = df.inputFiles()
     assert files and all("/ym=201703/dd=01/hm=10" in f for f in files)
+
+
+def test_release_stability_parses_messages_once(spark, small_dir):
+    assert "from_json" not in plan_text(messages.release_stability(spark, small_dir))
