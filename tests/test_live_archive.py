@@ -248,3 +248,17 @@ def test_users_are_told_apart_by_whole_ids(spark):
     texts = ['"user7"', "user7", "xuser7", "user77", "user7é", "_user7_", "USER7"]
     found = spark.createDataFrame([(t,) for t in texts], "value string").where(archive.mentions_user("user7")).select(F.collect_set("value")).first()[0]
     assert set(found) == {'"user7"', "user7", "user7é", "_user7_"}
+
+
+def test_a_large_batch_is_taken_in_by_more_tasks(spark, scratch):
+    """Made-up records in 12 input splits, each delivered twice."""
+    bus = spark.range(0, 6_000, 1, 12).selectExpr("id div 2 msg_id", "'t' topic", "0 kafka_partition", "id div 2 kafka_offset")
+    parts = []
+
+    def work(fresh, turn):
+        parts.append(fresh.rdd.getNumPartitions())
+        return fresh.select("topic", "kafka_partition")
+
+    intake.take_in(bus, 0, f"{scratch}/intake", "run", work)
+    report = intake.intake_report(spark, f"{scratch}/intake").first()
+    assert parts[0] >= 12 and (report.records, report.next_offset, report.kept) == (3_000, 3_000, 3_000)
